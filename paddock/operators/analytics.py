@@ -80,10 +80,16 @@ def share_of_parent(df: DataFrame, parent: Sequence[str], child: Sequence[str],
 def drill_across(frames: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
     """Measures of several facts, each aggregated alone, side by side on shared attributes.
 
-    Aggregates are combined with full outer joins, so a member present in any fact is kept and
-    raw facts are never joined to each other.
+    Aggregates are combined with null-safe full outer joins, so a member present in any fact is
+    kept (a null member once) and raw facts are never joined to each other.
     """
     combined = frames[0]
     for frame in frames[1:]:
-        combined = combined.join(frame, list(on), "full_outer")
+        right = frame.select(*[F.col(c).alias(f"_right_{c}") for c in on],
+                             *[c for c in frame.columns if c not in on])
+        cond = [combined[c].eqNullSafe(right[f"_right_{c}"]) for c in on]
+        joined = combined.join(right, cond, "full_outer")
+        keys = [F.coalesce(combined[c], right[f"_right_{c}"]).alias(c) for c in on]
+        rest = [c for c in joined.columns if c not in on and not c.startswith("_right_")]
+        combined = joined.select(*keys, *rest)
     return combined

@@ -45,7 +45,7 @@ def _result_measures():
     ]
 
 
-_RESULT_MEASURES_SQL = """count(*) AS entries, sum(points) AS points, sum(laps) AS laps, sum(is_win) AS wins,
+_RESULT_MEASURE_COLUMNS = """count(*) AS entries, sum(points) AS points, sum(laps) AS laps, sum(is_win) AS wins,
        sum(is_podium) AS podiums, sum(is_finished) AS finishes, min(grid) AS min_grid, min(position) AS min_position,
        min(race_ms) AS min_race_ms, min(fastest_lap_ms) AS min_fastest_lap_ms"""
 
@@ -60,7 +60,7 @@ def result_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 RESULT_MEASURES_SQL = f"""
 WITH f AS ({FACT_RESULT_BASIC_SQL})
-SELECT race_year AS year, {_RESULT_MEASURES_SQL} FROM f GROUP BY 1
+SELECT race_year AS year, {_RESULT_MEASURE_COLUMNS} FROM f GROUP BY 1
 """
 
 
@@ -73,7 +73,7 @@ def process_result_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 PROCESS_RESULT_CUBE_SQL = f"""
 WITH f AS ({FACT_RESULT_BASIC_SQL})
-SELECT date_key, race_id, circuit_id, driver_id, constructor_id, status_id, {_RESULT_MEASURES_SQL}
+SELECT date_key, race_id, circuit_id, driver_id, constructor_id, status_id, {_RESULT_MEASURE_COLUMNS}
 FROM f GROUP BY 1, 2, 3, 4, 5, 6
 """
 
@@ -163,7 +163,8 @@ l AS (SELECT decade, sum(milliseconds) / count(*) / 1000 AS mean_lap_seconds FRO
 p AS (SELECT decade, sum(milliseconds) / count(*) / 1000 AS mean_pit_seconds FROM ({BASIC_PIT_STOPS_SQL}) GROUP BY 1),
 d AS (SELECT decade FROM r UNION SELECT decade FROM l UNION SELECT decade FROM p)
 SELECT d.decade, r.win_rate, r.finish_rate, l.mean_lap_seconds, p.mean_pit_seconds
-FROM d LEFT JOIN r ON d.decade = r.decade LEFT JOIN l ON d.decade = l.decade LEFT JOIN p ON d.decade = p.decade
+FROM d LEFT JOIN r ON d.decade IS NOT DISTINCT FROM r.decade LEFT JOIN l ON d.decade IS NOT DISTINCT FROM l.decade
+LEFT JOIN p ON d.decade IS NOT DISTINCT FROM p.decade
 """
 
 # ---------------------------------------------------------------- hierarchies and cubes
@@ -203,7 +204,7 @@ def rollup_circuit_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("level", "country", "city", "circuit_id", "entries", "wins")
 
 
-_DIM_CIRCUIT_SQL = f"""
+_CIRCUIT_COUNTRY_CITY = f"""
 SELECT circuit_id, coalesce(CASE WHEN {sql_clean('country')} = 'United States' THEN 'USA' ELSE {sql_clean('country')} END,
                             'Unknown') AS country,
        coalesce({sql_clean('location')}, 'Unknown') AS city FROM circuits
@@ -211,7 +212,7 @@ SELECT circuit_id, coalesce(CASE WHEN {sql_clean('country')} = 'United States' T
 
 ROLLUP_CIRCUIT_HIERARCHY_SQL = f"""
 WITH f AS (SELECT c.country, c.city, f.circuit_id, f.is_win FROM ({FACT_RESULT_BASIC_SQL}) f
-           JOIN ({_DIM_CIRCUIT_SQL}) c ON f.circuit_id = c.circuit_id)
+           JOIN ({_CIRCUIT_COUNTRY_CITY}) c ON f.circuit_id = c.circuit_id)
 SELECT CASE grouping(country, city, circuit_id) WHEN 7 THEN 'total' WHEN 3 THEN 'country' WHEN 1 THEN 'city'
             ELSE 'circuit' END AS level,
        country, city, circuit_id, count(*) AS entries, sum(is_win) AS wins
@@ -371,8 +372,8 @@ l AS (SELECT year, count(*) AS laps FROM ({BASIC_LAPS_SQL}) GROUP BY 1),
 p AS (SELECT year, count(*) AS stops FROM ({BASIC_PIT_STOPS_SQL}) GROUP BY 1),
 y AS (SELECT year FROM r UNION SELECT year FROM q UNION SELECT year FROM l UNION SELECT year FROM p)
 SELECT y.year, r.entries, q.qualifying_rows, l.laps, p.stops
-FROM y LEFT JOIN r ON y.year = r.year LEFT JOIN q ON y.year = q.year LEFT JOIN l ON y.year = l.year
-LEFT JOIN p ON y.year = p.year
+FROM y LEFT JOIN r ON y.year IS NOT DISTINCT FROM r.year LEFT JOIN q ON y.year IS NOT DISTINCT FROM q.year
+LEFT JOIN l ON y.year IS NOT DISTINCT FROM l.year LEFT JOIN p ON y.year IS NOT DISTINCT FROM p.year
 """
 
 # ---------------------------------------------------------------- cube queries
@@ -478,13 +479,19 @@ def cube_wins_crosstab(spark: SparkSession, folder: str, names: Sequence[str] |
              .groupBy("constructor_id", F.col("race_decade").alias("decade"))
              .agg(F.sum("is_win").cast("long").alias("wins")))
     # Kept decades become columns (their number is bounded by the calendar), so every member
-    # gets one cell per kept decade without pairing rows.
+    # gets one cell per kept decade without pairing rows. A null decade is a member of its own.
+    cells = cells.withColumn("decade", F.coalesce("decade", F.lit(_NULL_MEMBER)))
     wide = cells.groupBy("constructor_id").pivot("decade").agg(F.first("wins"))
     decade_cols = [c for c in wide.columns if c != "constructor_id"]
     if not decade_cols:
         return cells.select("constructor_id", F.lit(None).cast("string").alias("constructor_name"), "decade", "wins")
     full = members.join(wide, "constructor_id", "left")
-    return full.unpivot(["constructor_id", "constructor_name"], decade_cols, "decade", "wins")
+    long = full.unpivot(["constructor_id", "constructor_name"], decade_cols, "decade", "wins")
+    return long.withColumn("decade", F.when(F.col("decade") != _NULL_MEMBER, F.col("decade")))
+
+
+# Pivot label standing for a null member (decades are always digits followed by 's').
+_NULL_MEMBER = "(null)"
 
 
 CUBE_WINS_CROSSTAB_SQL = f"""
@@ -497,7 +504,7 @@ cells AS (SELECT f.constructor_id, f.race_decade AS decade, sum(is_win) AS wins
           WHERE f.constructor_id IN (SELECT constructor_id FROM mm) GROUP BY 1, 2),
 d AS (SELECT DISTINCT decade FROM cells)
 SELECT mm.constructor_id, mm.constructor_name, d.decade, cells.wins
-FROM mm, d LEFT JOIN cells ON cells.constructor_id = mm.constructor_id AND cells.decade = d.decade
+FROM mm, d LEFT JOIN cells ON cells.constructor_id = mm.constructor_id AND cells.decade IS NOT DISTINCT FROM d.decade
 """
 
 
@@ -518,5 +525,5 @@ WITH p AS (SELECT year, count(*) AS stops, sum(milliseconds) / count(*) / 1000 A
 l AS (SELECT br.year, min(l.milliseconds) AS best_lap_ms FROM lap_times l JOIN ({BASIC_RACES_SQL}) br ON l.race_id = br.race_id
       WHERE l.driver_id IN (SELECT driver_id FROM drivers) AND br.year BETWEEN 2011 AND 2024 GROUP BY 1)
 SELECT coalesce(p.year, l.year) AS year, p.stops, p.mean_pit_seconds, l.best_lap_ms
-FROM p FULL OUTER JOIN l ON p.year = l.year
+FROM p FULL OUTER JOIN l ON p.year IS NOT DISTINCT FROM l.year
 """

@@ -198,7 +198,7 @@ def race_attributes(races: DataFrame, sprint_results: DataFrame) -> DataFrame:
 
 def dim_race(races: DataFrame, sprint_results: DataFrame) -> DataFrame:
     attrs = race_attributes(races, sprint_results)
-    keyed = assign_keys(attrs, ["season", "round", "race_id"], "race_key")
+    keyed = assign_keys(attrs, [F.asc_nulls_last("season"), F.asc_nulls_last("round"), F.asc("race_id")], "race_key")
     return keyed.select(F.col("race_key").cast("int"), *attrs.columns)
 
 
