@@ -48,7 +48,7 @@ def dim_circuit(spark: SparkSession, folder: str) -> DataFrame:
     return dims.dim_circuit(read_sources(spark, folder).circuits)
 
 
-_CONTINENT_CASE = "CASE country " + " ".join(
+CONTINENT_CASE_SQL = "CASE country " + " ".join(
     f"WHEN '{k}' THEN '{v}'" for k, v in CONTINENT_BY_COUNTRY.items()) + " ELSE 'Europe' END"
 
 DIM_CIRCUIT_SQL = f"""
@@ -58,7 +58,7 @@ WITH c AS (
          coalesce(CASE WHEN {sql_clean('country')} = 'United States' THEN 'USA' ELSE {sql_clean('country')} END,
                   'Unknown') AS country, lat AS latitude, lng AS longitude, alt AS altitude FROM circuits)
 SELECT CAST(row_number() OVER (ORDER BY circuit_id) AS INTEGER) AS circuit_key, circuit_id, circuit_ref, circuit_name,
-       city, country, {_CONTINENT_CASE} AS continent, latitude, longitude, altitude
+       city, country, {CONTINENT_CASE_SQL} AS continent, latitude, longitude, altitude
 FROM c
 """
 
@@ -67,7 +67,7 @@ def dim_driver(spark: SparkSession, folder: str) -> DataFrame:
     return dims.dim_driver(read_sources(spark, folder).drivers)
 
 
-_NATIONALITY_CASE = f"CASE {sql_clean('nationality')} " + " ".join(
+NATIONALITY_COUNTRY_CASE_SQL = f"CASE {sql_clean('nationality')} " + " ".join(
     f"WHEN '{k}' THEN '{v}'" for k, v in COUNTRY_BY_NATIONALITY.items()) + " ELSE 'Unknown' END"
 
 DIM_DRIVER_SQL = f"""
@@ -75,7 +75,7 @@ SELECT CAST(row_number() OVER (ORDER BY driver_id) AS INTEGER) AS driver_key, dr
        {sql_clean('driver_ref')} AS driver_ref, {sql_clean('code')} AS driver_code, number AS permanent_number,
        {sql_clean('forename')} AS first_name, {sql_clean('surname')} AS last_name,
        {sql_full_name('forename', 'surname')} AS full_name, dob AS date_of_birth,
-       {sql_clean('nationality')} AS nationality, {_NATIONALITY_CASE} AS nationality_country
+       {sql_clean('nationality')} AS nationality, {NATIONALITY_COUNTRY_CASE_SQL} AS nationality_country
 FROM drivers
 """
 
@@ -164,7 +164,7 @@ def unknown_members(spark: SparkSession, folder: str) -> DataFrame:
 UNKNOWN_MEMBERS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY driver_id) AS INTEGER) AS driver_key, driver_id,
        {sql_full_name('forename', 'surname')} AS full_name, {sql_clean('nationality')} AS nationality,
-       {_NATIONALITY_CASE} AS nationality_country
+       {NATIONALITY_COUNTRY_CASE_SQL} AS nationality_country
 FROM drivers
 UNION ALL SELECT -1, NULL, 'Unknown', 'Unknown', 'Unknown'
 """
@@ -190,7 +190,7 @@ WITH s AS (SELECT 1 AS session_type, result_id, race_id, driver_id, constructor_
            UNION ALL
            SELECT 2, result_id, race_id, driver_id, constructor_id, status_id, grid, position, position_order, points,
                   laps, milliseconds, fastest_lap, NULL, fastest_lap_time, NULL FROM sprint_results),
-d AS (SELECT driver_id, dob, {_NATIONALITY_CASE} AS nat_country FROM drivers),
+d AS (SELECT driver_id, dob, {NATIONALITY_COUNTRY_CASE_SQL} AS nat_country FROM drivers),
 c AS (SELECT circuit_id, coalesce(CASE WHEN {sql_clean('country')} = 'United States' THEN 'USA'
                                        ELSE {sql_clean('country')} END, 'Unknown') AS country FROM circuits),
 st AS (SELECT status_id, CASE WHEN lower(trim(status)) = 'finished' OR lower(trim(status)) LIKE '+% lap%'
