@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from paddock.functions import clean_text
 from paddock.plans import loads
+from paddock.plans.facts import BASIC_LAPS_SQL, BASIC_PIT_STOPS_SQL, BASIC_QUALIFYING_SQL, FACT_RESULT_BASIC_SQL
 from paddock.session import new_work_dir
-from paddock.sources import SOURCE_TABLES, read_sources
-from paddock.sources.files import export_csv
+from paddock.sources import SOURCE_SCHEMAS, SOURCE_TABLES, read_sources
+from paddock.sources.files import stage_csv as stage_csv_text
 from paddock.sources.jdbc import read_partitioned
 
 # Batch start used when a run is not given one.
@@ -125,3 +126,132 @@ def clean_source_tables(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_BASIC_STANDINGS_SQL = """SELECT s.* FROM driver_standings s JOIN races ra ON s.race_id = ra.race_id
+WHERE s.driver_id IN (SELECT driver_id FROM drivers)"""
+
+_BASIC_FACT_COUNTS = {
+    "fact_race_result": f"SELECT count(*) FROM ({FACT_RESULT_BASIC_SQL})",
+    "fact_qualifying": f"SELECT count(*) FROM ({BASIC_QUALIFYING_SQL})",
+    "fact_lap_time": f"SELECT count(*) FROM ({BASIC_LAPS_SQL})",
+    "fact_pit_stop": f"SELECT count(*) FROM ({BASIC_PIT_STOPS_SQL})",
+    "fact_driver_standing": f"SELECT count(*) FROM ({_BASIC_STANDINGS_SQL})",
+}
+
+LOAD_BASIC_STAR_SQL = "\nUNION ALL\n".join([
+    "SELECT 'dim_date' AS table_name, CAST(DATE '2024-12-31' - DATE '1950-01-01' + 1 AS BIGINT) AS rows",
+    "SELECT 'dim_race', count(*) FROM races",
+    "SELECT 'dim_circuit', count(*) FROM circuits",
+    "SELECT 'dim_driver', count(*) FROM drivers",
+    "SELECT 'dim_constructor', count(*) FROM constructors",
+    "SELECT 'dim_status', count(*) FROM finish_statuses",
+    *[f"SELECT '{name}', ({sql})" for name, sql in _BASIC_FACT_COUNTS.items()],
+])
+
+RECONCILE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{fact}' AS fact_table, '{source}' AS source_table, (SELECT count(*) FROM {source}) AS source_rows, "
+    f"({_BASIC_FACT_COUNTS[fact]}) AS loaded_rows, "
+    f"CASE WHEN (SELECT count(*) FROM {source}) = ({_BASIC_FACT_COUNTS[fact]}) THEN 'OK' ELSE 'MISMATCH' END AS verdict"
+    for fact, source in loads.RECONCILE_PAIRS)
+
+_ENRICHED_COUNTS = [
+    ("dim_date", "SELECT CAST(make_date(year(max(date)), 12, 31) - make_date(year(min(date)), 1, 1) + 1 AS BIGINT) "
+                 "FROM races"),
+    ("dim_circuit", "SELECT count(*) FROM circuits"),
+    ("dim_race", "SELECT count(*) FROM races"),
+    ("dim_driver", "SELECT count(*) FROM drivers"),
+    ("dim_constructor", "SELECT count(*) FROM constructors"),
+    ("dim_status", "SELECT count(*) FROM finish_statuses"),
+    ("dim_session_type", "SELECT 2"),
+    ("fact_result", "SELECT (SELECT count(*) FROM results) + (SELECT count(*) FROM sprint_results)"),
+    ("fact_qualifying", "SELECT count(*) FROM qualifying"),
+    ("fact_lap_time", "SELECT count(*) FROM (SELECT DISTINCT * FROM lap_times)"),
+    ("fact_pit_stop", "SELECT count(*) FROM (SELECT DISTINCT * FROM pit_stops)"),
+    ("fact_driver_standing", "SELECT count(*) FROM driver_standings"),
+    ("fact_constructor_standing", "SELECT count(*) FROM constructor_standings"),
+]
+
+LOAD_ENRICHED_STAR_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, CAST(({q}) AS BIGINT) AS rows" for n, q in _ENRICHED_COUNTS)
+EXPORT_WAREHOUSE_CSV_SQL = LOAD_ENRICHED_STAR_SQL.replace("AS rows", "AS rows_written")
+WRITE_WAREHOUSE_DATABASE_SQL = LOAD_ENRICHED_STAR_SQL.replace("AS rows", "AS rows_read_back")
+
+LOAD_REPORT_SQL = "\nUNION ALL\n".join([
+    "SELECT 'dim_date' AS table_name, CAST(DATE '2030-12-31' - DATE '1950-01-01' + 1 AS BIGINT) AS rows",
+    "SELECT 'dim_circuit', count(*) + 1 FROM circuits",
+    "SELECT 'dim_race', count(*) + 1 FROM races",
+    "SELECT 'dim_driver', count(*) + 1 FROM drivers",
+    "SELECT 'dim_constructor', count(*) + 1 FROM constructors",
+    "SELECT 'dim_status', count(*) + 1 FROM finish_statuses",
+    "SELECT 'fact_race_result', (SELECT count(*) FROM results) + (SELECT count(*) FROM sprint_results)",
+    "SELECT 'fact_qualifying', count(*) FROM qualifying",
+    "SELECT 'fact_lap_time', count(*) FROM (SELECT DISTINCT * FROM lap_times)",
+    "SELECT 'fact_pit_stop', count(*) FROM (SELECT DISTINCT * FROM pit_stops)",
+    "SELECT 'fact_driver_standing', count(*) FROM driver_standings",
+    "SELECT 'fact_constructor_standing', count(*) FROM constructor_standings",
+    "SELECT 'fact_race_weekend', count(*) FROM races",
+])
+
+
+def _null_sql(table: str, column: str, text: bool) -> str:
+    cond = (f"{column} IS NULL OR trim({column}) IN ('\\N', '')" if text else f"{column} IS NULL")
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {cond}) AS nulls FROM {table}")
+
+
+def _columns(table: str) -> list[tuple[str, bool]]:
+    """(column, is text) pairs of a source table's declared schema, in order."""
+    out = []
+    for part in SOURCE_SCHEMAS[table].replace("decimal(9,5)", "decimal").replace("decimal(6,2)", "decimal").replace(
+            "decimal(7,3)", "decimal").split(","):
+        name, kind = part.split()
+        out.append((name, kind == "string"))
+    return out
+
+
+CLEAN_SOURCE_TABLES_SQL = "\nUNION ALL\n".join(
+    _null_sql(t, c, text) for t in SOURCE_TABLES for c, text in _columns(t))
+
+
+# ---------------------------------------------------------------- landing and extracts
+
+
+def stage_source_files(spark: SparkSession, csv_folder: str, staging_root: str) -> DataFrame:
+    """Land every source CSV file (``<csv_folder>/<table>``) as an all-text staging table.
+
+    Values are kept exactly as written; a file whose header differs from the table's declared
+    columns fails the job. Returns rows and columns staged per table.
+    """
+    rows = []
+    for name in SOURCE_TABLES:
+        columns = [c for c, _ in _columns(name)]
+        staged = stage_csv_text(spark, f"{csv_folder}/{name}", columns)
+        staged.write.mode("overwrite").parquet(f"{staging_root}/{name}")
+        rows.append((name, spark.read.parquet(f"{staging_root}/{name}").count(), len(columns)))
+    return spark.createDataFrame(rows, "table_name string, rows_staged bigint, columns int")
+
+
+def extract_sources(spark: SparkSession, url: str, extract_root: str,
+                    queries: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Extract every source table, and each named source query, from a database with parallel
+    range reads on a numeric column; land them as Parquet and report the rows read.
+
+    ``queries`` maps a name to (SQL text, numeric column to split on).
+    """
+    parallel = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sources = [(name, name, _columns(name)[0][0]) for name in SOURCE_TABLES]
+    sources += [(name, f"({sql})", column) for name, (sql, column) in (queries or {}).items()]
+    rows = []
+    for name, source, column in sources:
+        read_partitioned(spark, url, source, column, parallel).write.mode("overwrite").parquet(
+            f"{extract_root}/{name}")
+        rows.append((name, spark.read.parquet(f"{extract_root}/{name}").count()))
+    return spark.createDataFrame(rows, "source_name string, rows_read bigint")
+
+
+# Results of races from 2000 on, as the source system's query.
+RESULTS_SINCE_2000 = ('SELECT r.* FROM results r JOIN races ra ON r."race_id" = ra."race_id" '
+                      'WHERE ra."year" >= 2000')
