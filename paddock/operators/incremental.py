@@ -78,7 +78,7 @@ def scd1_merge(dim: DataFrame | None, src: DataFrame, key: str, attrs: Sequence[
     added = missing_rows(new, dim, [key]).withColumn(inserted, ts).withColumn(updated, ts)
     if surrogate:
         added = assign_keys(added, [key], surrogate, start_after=_max_key(dim, surrogate))
-    return kept.unionByName(added.select(*dim.columns))
+    return kept.unionByName(added, allowMissingColumns=True).select(*dim.columns)
 
 
 def scd2_merge(dim: DataFrame | None, src: DataFrame, key: str, type1: Sequence[str], type2: Sequence[str],
@@ -118,7 +118,7 @@ def scd2_merge(dim: DataFrame | None, src: DataFrame, key: str, type1: Sequence[
     added = open_version(successors, today).unionByName(open_version(missing_rows(new, dim, [key]), OPEN_START))
     if surrogate:
         added = assign_keys(added, [key, effective], surrogate, start_after=_max_key(dim, surrogate))
-    return old_versions.unionByName(added.select(*dim.columns))
+    return old_versions.unionByName(added, allowMissingColumns=True).select(*dim.columns)
 
 
 def lookup_as_of(facts: DataFrame, versions: DataFrame, key: str, on_date: str,

@@ -31,13 +31,15 @@ from paddock.plans.facts import (
 )
 from paddock.sources import read_sources
 
-_count = F.count(F.lit(1))
+def _rows():
+    """Row count of a group."""
+    return F.count(F.lit(1))
 
 
 def _result_measures():
     """The ten stored race-result measures."""
     return [
-        _count.alias("entries"), F.sum("points").alias("points"), F.sum("laps").cast("long").alias("laps"),
+        _rows().alias("entries"), F.sum("points").alias("points"), F.sum("laps").cast("long").alias("laps"),
         F.sum("is_win").cast("long").alias("wins"), F.sum("is_podium").cast("long").alias("podiums"),
         F.sum("is_finished").cast("long").alias("finishes"), F.min("grid").alias("min_grid"),
         F.min("position").alias("min_position"), F.min("race_ms").alias("min_race_ms"),
@@ -82,7 +84,7 @@ def qualifying_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The six stored qualifying measures by race year."""
     src = read_sources(spark, folder)
     return facts.basic_qualifying(src).groupBy("year").agg(
-        _count.alias("entries"), F.min("position").alias("min_position"), F.min("q1_ms").alias("min_q1_ms"),
+        _rows().alias("entries"), F.min("position").alias("min_position"), F.min("q1_ms").alias("min_q1_ms"),
         F.min("q2_ms").alias("min_q2_ms"), F.min("q3_ms").alias("min_q3_ms"),
         F.min("best_lap_ms").alias("min_best_lap_ms"))
 
@@ -99,7 +101,7 @@ def lap_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The four stored lap measures per circuit; total time is a 64-bit sum."""
     src = read_sources(spark, folder)
     return facts.basic_laps(src).groupBy("circuit_id").agg(
-        _count.alias("laps"), F.sum("milliseconds").cast("long").alias("total_ms"),
+        _rows().alias("laps"), F.sum("milliseconds").cast("long").alias("total_ms"),
         F.min("milliseconds").alias("min_ms"), F.min("position").alias("min_position"))
 
 
@@ -115,7 +117,7 @@ def pit_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The four stored pit-stop measures per race year (outliers included)."""
     src = read_sources(spark, folder)
     return facts.basic_pit_stops(src).groupBy("year").agg(
-        _count.alias("stops"), F.sum("milliseconds").cast("long").alias("total_ms"),
+        _rows().alias("stops"), F.sum("milliseconds").cast("long").alias("total_ms"),
         F.min("milliseconds").alias("min_ms"), F.min("lap").alias("min_lap"))
 
 
@@ -130,7 +132,7 @@ def standing_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The four stored standing measures per driver; cumulative values use max, never sum."""
     src = read_sources(spark, folder)
     return facts.basic_driver_standings(src).groupBy("driver_id").agg(
-        _count.alias("snapshots"), F.min("position").alias("best_position"),
+        _rows().alias("snapshots"), F.min("position").alias("best_position"),
         F.max("points").alias("max_points"), F.max("wins").alias("max_wins"))
 
 
@@ -147,11 +149,11 @@ def calculated_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Win rate, finish rate, mean lap seconds and mean pit seconds per decade, after aggregation."""
     src = read_sources(spark, folder)
     results = facts.fact_result_basic(src).groupBy(F.col("race_decade").alias("decade")).agg(
-        (F.sum("is_win") / _count).alias("win_rate"), (F.sum("is_finished") / _count).alias("finish_rate"))
+        (F.sum("is_win") / _rows()).alias("win_rate"), (F.sum("is_finished") / _rows()).alias("finish_rate"))
     laps = facts.basic_laps(src).groupBy("decade").agg(
-        (F.sum("milliseconds") / _count / 1000).alias("mean_lap_seconds"))
+        (F.sum("milliseconds") / _rows() / 1000).alias("mean_lap_seconds"))
     pits = facts.basic_pit_stops(src).groupBy("decade").agg(
-        (F.sum("milliseconds") / _count / 1000).alias("mean_pit_seconds"))
+        (F.sum("milliseconds") / _rows() / 1000).alias("mean_pit_seconds"))
     return combine_facts([results, laps, pits], ["decade"]).select(
         "decade", "win_rate", "finish_rate", "mean_lap_seconds", "mean_pit_seconds")
 
@@ -178,7 +180,7 @@ def rollup_date_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
         decade_of_year(F.year(d)).alias("decade"), F.year(d).alias("year"), F.quarter(d).alias("quarter"),
         F.month(d).alias("month"), d.alias("full_date"), "points")
     out = olap.rollup_hierarchy(rows, ["decade", "year", "quarter", "month", "full_date"],
-                                [_count.alias("entries"), F.sum("points").alias("points")],
+                                [_rows().alias("entries"), F.sum("points").alias("points")],
                                 ["decade", "year", "quarter", "month", "date"])
     return out.select("level", "decade", "year", "quarter", "month", "full_date", "entries", "points")
 
@@ -199,7 +201,7 @@ def rollup_circuit_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     circuits = circuit_attributes(src.circuits).select("circuit_id", "country", "city")
     rows = facts.fact_result_basic(src).join(circuits, "circuit_id")
     out = olap.rollup_hierarchy(rows, ["country", "city", "circuit_id"],
-                                [_count.alias("entries"), F.sum("is_win").cast("long").alias("wins")],
+                                [_rows().alias("entries"), F.sum("is_win").cast("long").alias("wins")],
                                 ["country", "city", "circuit"])
     return out.select("level", "country", "city", "circuit_id", "entries", "wins")
 
@@ -228,7 +230,7 @@ def cube_attributes(spark: SparkSession, folder: str) -> DataFrame:
     rows = (facts.fact_result_basic(src).join(statuses, "status_id").join(teams, "constructor_id")
             .withColumnRenamed("race_decade", "decade"))
     out = olap.cube_attributes(rows, ["decade", "status_group", "nationality"],
-                               [_count.alias("entries"), F.sum("is_win").cast("long").alias("wins")])
+                               [_rows().alias("entries"), F.sum("is_win").cast("long").alias("wins")])
     return out.select("grouping_id", "decade", "status_group", "nationality", "entries", "wins")
 
 
@@ -259,7 +261,7 @@ FROM drivers d LEFT JOIN (SELECT driver_id, sum(is_win) AS wins FROM ({FACT_RESU
 
 
 def _busiest_year(races: DataFrame) -> DataFrame:
-    per_year = races.where(F.col("year").isNotNull()).groupBy("year").agg(_count.alias("_races"))
+    per_year = races.where(F.col("year").isNotNull()).groupBy("year").agg(_rows().alias("_races"))
     return top_n(per_year, [F.desc("_races"), F.asc("year")], 1).select("year")
 
 
@@ -270,7 +272,7 @@ def drill_down(spark: SparkSession, folder: str, year: int | None = None) -> Dat
               else spark.createDataFrame([(year,)], "year int"))
     members = src.races.join(chosen, "year", "left_semi").select("race_id", clean_text("name").alias("race_name"))
     return olap.level_members(members, facts.fact_result_basic(src), "race_id",
-                              [_count.alias("entries"), F.sum("is_win").cast("long").alias("wins")])
+                              [_rows().alias("entries"), F.sum("is_win").cast("long").alias("wins")])
 
 
 DRILL_DOWN_SQL = f"""
@@ -294,7 +296,7 @@ def slice_dice(spark: SparkSession, folder: str, year: int | None = None,
         where = F.col("status_group").isin(*groups)
     else:
         where = (F.col("race_year") == year) & F.col("status_group").isin(*groups)
-    return olap.slice_dice(rows, where, ["status_group"], [_count.alias("entries"), F.sum("points").alias("points")])
+    return olap.slice_dice(rows, where, ["status_group"], [_rows().alias("entries"), F.sum("points").alias("points")])
 
 
 SLICE_DICE_SQL = f"""
@@ -325,7 +327,7 @@ def select_members(spark: SparkSession, folder: str, first: int = 2011, last: in
     members = olap.select_range(src.races.select("year").distinct(), "year", first, last)
     rows = facts.fact_result_basic(src).withColumnRenamed("race_year", "year")
     return olap.level_members(members, rows, "year",
-                              [_count.alias("entries"), F.sum("is_win").cast("long").alias("wins")])
+                              [_rows().alias("entries"), F.sum("is_win").cast("long").alias("wins")])
 
 
 SELECT_MEMBERS_SQL = f"""
@@ -341,7 +343,7 @@ def crosstab(spark: SparkSession, folder: str) -> DataFrame:
     src = read_sources(spark, folder)
     rows = facts.fact_result_basic(src).join(
         status_coarse_attributes(src.finish_statuses).select("status_id", "status_group"), "status_id")
-    return olap.crosstab(rows, ["race_decade"], "status_group", COARSE_GROUPS, _count
+    return olap.crosstab(rows, ["race_decade"], "status_group", COARSE_GROUPS, _rows()
                          ).withColumnRenamed("race_decade", "decade")
 
 
@@ -357,10 +359,10 @@ FROM ({FACT_RESULT_BASIC_SQL}) GROUP BY 1
 def drill_across(spark: SparkSession, folder: str) -> DataFrame:
     """Result entries, qualifying rows, laps and pit stops per race year, each fact counted alone."""
     src = read_sources(spark, folder)
-    results = facts.fact_result_basic(src).groupBy(F.col("race_year").alias("year")).agg(_count.alias("entries"))
-    quali = facts.basic_qualifying(src).groupBy("year").agg(_count.alias("qualifying_rows"))
-    laps = facts.basic_laps(src).groupBy("year").agg(_count.alias("laps"))
-    stops = facts.basic_pit_stops(src).groupBy("year").agg(_count.alias("stops"))
+    results = facts.fact_result_basic(src).groupBy(F.col("race_year").alias("year")).agg(_rows().alias("entries"))
+    quali = facts.basic_qualifying(src).groupBy("year").agg(_rows().alias("qualifying_rows"))
+    laps = facts.basic_laps(src).groupBy("year").agg(_rows().alias("laps"))
+    stops = facts.basic_pit_stops(src).groupBy("year").agg(_rows().alias("stops"))
     return combine_facts([results, quali, laps, stops], ["year"]).select(
         "year", "entries", "qualifying_rows", "laps", "stops")
 
@@ -384,7 +386,7 @@ def cube_top_drivers(spark: SparkSession, folder: str, n: int = 10) -> DataFrame
     src = read_sources(spark, folder)
     agg = facts.fact_result_basic(src).groupBy("driver_id").agg(
         F.sum("is_win").cast("long").alias("wins"), F.sum("is_podium").cast("long").alias("podiums"),
-        F.sum("points").alias("points"), (F.sum("is_win") / _count).alias("win_rate"))
+        F.sum("points").alias("points"), (F.sum("is_win") / _rows()).alias("win_rate"))
     return top_n(agg, [F.desc("wins"), F.asc("driver_id")], n)
 
 
@@ -400,7 +402,7 @@ def cube_finish_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     src = read_sources(spark, folder)
     rows = facts.fact_result_basic(src).where(F.col("race_date").between("1950-01-01", "2024-12-31"))
     out = rows.groupBy(F.col("race_decade").alias("decade")).agg(
-        _count.alias("entries"), F.sum("is_finished").cast("long").alias("finishes"))
+        _rows().alias("entries"), F.sum("is_finished").cast("long").alias("finishes"))
     return out.withColumn("finish_rate", F.col("finishes") / F.col("entries"))
 
 
@@ -417,7 +419,7 @@ def cube_finish_by_year(spark: SparkSession, folder: str, decade: str = "1980s")
     years = spark.range(first, first + 10).select(F.col("id").cast("int").alias("year"))
     rows = facts.fact_result_basic(src).withColumn("year", F.year("race_date"))
     out = olap.level_members(years, rows, "year",
-                             [_count.alias("entries"), F.sum("is_finished").alias("_finishes")])
+                             [_rows().alias("entries"), F.sum("is_finished").alias("_finishes")])
     return out.select("year", "entries", (F.col("_finishes") / F.col("entries")).alias("finish_rate"))
 
 
@@ -452,7 +454,7 @@ def cube_retirements(spark: SparkSession, folder: str, year: int = 2024) -> Data
     src = read_sources(spark, folder)
     statuses = status_coarse_attributes(src.finish_statuses).where(F.col("status_group") == DID_NOT_FINISH)
     rows = facts.fact_result_basic(src).where(F.col("race_year") == year)
-    agg = rows.groupBy("status_id").agg(_count.alias("entries"))
+    agg = rows.groupBy("status_id").agg(_rows().alias("entries"))
     return (agg.join(statuses.select("status_id", "status_name"), "status_id")
             .select("status_id", "status_name", "entries").orderBy(F.desc("entries"), "status_id"))
 
@@ -512,7 +514,7 @@ def cube_pit_and_lap(spark: SparkSession, folder: str, first: int = 2011, last:
     """Per season year in a range: stops, mean pit seconds (pit fact) and best lap (lap fact)."""
     src = read_sources(spark, folder)
     pits = (facts.basic_pit_stops(src).where(F.col("year").between(first, last)).groupBy("year")
-            .agg(_count.alias("stops"), F.sum("milliseconds").alias("_total")))
+            .agg(_rows().alias("stops"), F.sum("milliseconds").alias("_total")))
     pits = pits.select("year", "stops", (F.col("_total") / F.col("stops") / 1000).alias("mean_pit_seconds"))
     laps = (facts.basic_laps(src, distinct=False).where(F.col("year").between(first, last)).groupBy("year")
             .agg(F.min("milliseconds").alias("best_lap_ms")))
