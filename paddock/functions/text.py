@@ -15,8 +15,7 @@ def _col(c: Column | str) -> Column:
 
 def clean_text(c: Column | str) -> Column:
     """Trim spaces; the null token ``\\N`` and empty text become null."""
-    trimmed = F.trim(_col(c))
-    return F.when(trimmed.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(trimmed)
+    return F.nullif(F.nullif(F.trim(_col(c)), F.lit(NULL_TOKENS[1])), F.lit(NULL_TOKENS[0]))
 
 
 def full_name(first: Column | str, last: Column | str) -> Column:
@@ -29,13 +28,22 @@ def map_values(c: Column | str, mapping: dict[str, str], default: str | None = N
 
     Values without an entry, and nulls, give ``default``.
     """
-    pairs = []
-    for key, value in mapping.items():
-        pairs.extend([F.lit(key), F.lit(value)])
-    looked_up = F.try_element_at(F.create_map(*pairs), _col(c))
+    looked_up = F.try_element_at(map_literal(mapping), _col(c))
     return looked_up if default is None else F.coalesce(looked_up, F.lit(default))
 
 
+def sql_string(value: str) -> str:
+    """A SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def map_literal(mapping: dict[str, str]) -> Column:
+    """A constant string map, built as one literal expression."""
+    if not mapping:
+        return F.create_map()
+    return F.expr("map(" + ", ".join(f"{sql_string(k)}, {sql_string(v)}" for k, v in mapping.items()) + ")")
+
+
 def standardize_values(c: Column | str, aliases: dict[str, str]) -> Column:
     """Replace known alternative spellings; other values pass through unchanged."""
     return F.coalesce(map_values(c, aliases), _col(c))

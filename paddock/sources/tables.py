@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -84,35 +84,44 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The twelve typed source tables of one load, as lazy DataFrames."""
-
-    circuits: DataFrame
-    constructors: DataFrame
-    finish_statuses: DataFrame
-    drivers: DataFrame
-    races: DataFrame
-    results: DataFrame
-    sprint_results: DataFrame
-    qualifying: DataFrame
-    lap_times: DataFrame
-    pit_stops: DataFrame
-    driver_standings: DataFrame
-    constructor_standings: DataFrame
+    """The twelve typed source tables of one load, opened lazily on first use.
+
+    Only the tables a job touches are opened, so a query over three tables never lists or
+    reads the other nine. ``replace`` returns a copy with some tables swapped.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(SOURCE_TABLES)
+        if unknown:
+            raise ValueError(f"unknown source tables {sorted(unknown)}")
+        self._loader = loader
+        self._frames: dict[str, DataFrame] = dict(frames)
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._frames:
+            if self._loader is None or name not in SOURCE_SCHEMAS:
+                raise KeyError(name)
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
 
     def replace(self, **frames: DataFrame) -> "Sources":
-        values = {name: self.table(name) for name in SOURCE_TABLES}
-        values.update(frames)
-        return Sources(**values)
+        copy = Sources(self._loader, **self._frames)
+        copy._frames.update(frames)
+        return copy
 
     def items(self):
         return [(name, self.table(name)) for name in SOURCE_TABLES]
 
 
+def _table_property(name: str) -> property:
+    return property(lambda self: self.table(name), doc=f"The {name} source table.")
+
+
+for _name in SOURCE_TABLES:
+    setattr(Sources, _name, _table_property(_name))
+
+
 def read_sources(spark: SparkSession, folder: str) -> Sources:
-    """All twelve source tables of a folder."""
-    return Sources(**{name: read_table(spark, folder, name) for name in SOURCE_TABLES})
+    """The twelve source tables of a folder, each opened when first used."""
+    return Sources(lambda name: read_table(spark, folder, name))
