@@ -95,3 +95,19 @@ def test_lap_feed_restart_does_not_repeat(spark):
     out = append_lap_feed(spark, f"{root}/feed", f"{root}/laps", f"{root}/ckpt", 1)
     assert out.count() == 20
     assert out.agg(F.count_distinct("lap")).first()[0] == 20
+
+
+def test_typed_read_of_staged_text(spark):
+    from pyspark.sql import types as T
+
+    from paddock.sources.files import read_csv
+
+    # Made-up rows: padded numbers, the null token, a blank and a malformed date.
+    text = spark.createDataFrame([(" 7 ", "2024-03-02", " x "), ("\\N", "not a date", ""), ("8", None, "NA")],
+                                 "n string, d string, s string")
+    root = tempfile.mkdtemp(prefix="typed-")
+    write_source_csv(text, f"{root}/t")
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("d", T.DateType()),
+                           T.StructField("s", T.StringType())])
+    got = sorted(read_csv(spark, f"{root}/t", schema).collect(), key=lambda r: (r.n is None, r.n or 0))
+    assert [tuple(r) for r in got] == [(7, dt.date(2024, 3, 2), "x"), (8, None, "NA"), (None, None, None)]
