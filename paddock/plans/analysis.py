@@ -326,8 +326,10 @@ GROUP BY 1, 2
 def circuit_best_laps(spark: SparkSession, folder: str) -> DataFrame:
     """Best lap in seconds for every circuit name (circuits sharing a name merge), alphabetical."""
     src = read_sources(spark, folder)
-    laps = facts.fact_lap_time(src)
-    per_circuit = laps.groupBy("circuit_id").agg(F.min("lap_ms").alias("_best"))
+    # The fastest lap is the same with or without exact resends, so the lap rows are not
+    # de-duplicated and no team is looked up: one partial aggregation per circuit suffices.
+    laps = src.lap_times.join(src.races.select("race_id", "circuit_id"), "race_id")
+    per_circuit = laps.groupBy("circuit_id").agg(F.min("milliseconds").alias("_best"))
     names = circuit_attributes(src.circuits).select("circuit_id", "circuit_name")
     out = per_circuit.join(names, "circuit_id").groupBy("circuit_name").agg(F.min("_best").alias("_best"))
     return out.select("circuit_name",

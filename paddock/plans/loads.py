@@ -173,7 +173,9 @@ INCREMENTAL_TABLES = ["dim_date", "dim_circuit", "dim_race", "dim_driver", "dim_
 FACT_GRAINS = {
     "fact_race_result": ["session_type", "result_id"],
     "fact_qualifying": ["qualify_id"],
-    "fact_lap_time": ["race_id", "driver_id", "lap", "position", "lap_ms", "received_at"],
+    # race_year is the table's partition column: matching on it lets Spark prune the target to
+    # the seasons present in the batch (dynamic partition pruning).
+    "fact_lap_time": ["race_year", "race_id", "driver_id", "lap", "position", "lap_ms", "received_at"],
     "fact_pit_stop": ["race_id", "driver_id", "stop", "lap", "stop_time_of_day", "duration_ms"],
     "fact_driver_standing": ["driver_standings_id"],
     "fact_constructor_standing": ["constructor_standings_id"],
