@@ -7,6 +7,7 @@ append-only folders. Paths are whatever the caller passes; nothing is ever delet
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,6 +26,17 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``; None when only empty batches were ever written there
+    (Spark then leaves no data file to take a schema from)."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -54,14 +66,14 @@ class VersionedTable:
         v = self.current_version() if version is None else version
         if v is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/version={v}")
+        return read_parquet_or_none(self.spark, f"{self.root}/version={v}")
 
     def commit(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version and return it read back from storage."""
         v = (self.current_version() or 0) + 1
         path = f"{self.root}/version={v}"
         df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return read_parquet_or_none(self.spark, path)
 
 
 class AppendOnlyTable:
@@ -76,7 +88,7 @@ class AppendOnlyTable:
         return is_complete(self.spark, self.root)
 
     def read(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.root) if self.exists() else None
+        return read_parquet_or_none(self.spark, self.root) if self.exists() else None
 
     def append(self, df: DataFrame) -> None:
         writer = df.write.mode("append")
