@@ -29,6 +29,7 @@ from paddock.plans.facts import (
     sql_decade,
     sql_full_name,
 )
+from paddock.plans.tables import stored
 from paddock.sources import read_sources
 
 def _rows():
@@ -70,7 +71,8 @@ def process_result_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The result partition of the cube: the ten measures for every non-empty cell of its six keys."""
     src = read_sources(spark, folder)
     keys = ["date_key", "race_id", "circuit_id", "driver_id", "constructor_id", "status_id"]
-    return facts.fact_result_basic(src).groupBy(*keys).agg(*_result_measures())
+    cells = facts.fact_result_basic(src).groupBy(*keys).agg(*_result_measures())
+    return stored(cells, "result_cube_partition")
 
 
 PROCESS_RESULT_CUBE_SQL = f"""

@@ -23,14 +23,34 @@ from paddock.plans.facts import (
     sql_full_name,
     sql_ms,
 )
+from paddock.session import new_work_dir
 from paddock.sources import read_sources
 
+
+def stored(df: DataFrame, name: str, partition_by: dict[str, object] | None = None) -> DataFrame:
+    """Write a table to a fresh folder on shared storage and return it read back.
+
+    ``partition_by`` maps partition column names to their expressions; they are dropped again
+    when reading back, so the returned columns are the table's own.
+    """
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, name)}/{name}"
+    columns = df.columns
+    writer_df = df
+    for col_name, expr in (partition_by or {}).items():
+        writer_df = writer_df.withColumn(col_name, expr)
+    writer = writer_df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path).select(*columns)
+
 # ---------------------------------------------------------------- dimensions
 
 
 def calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Date dimension over the whole years spanned by race dates."""
-    return dims.race_calendar(read_sources(spark, folder).races)
+    return stored(dims.race_calendar(read_sources(spark, folder).races), "calendar_dimension")
 
 
 CALENDAR_DIMENSION_SQL = f"""
@@ -45,7 +65,7 @@ FROM d
 
 
 def dim_circuit(spark: SparkSession, folder: str) -> DataFrame:
-    return dims.dim_circuit(read_sources(spark, folder).circuits)
+    return stored(dims.dim_circuit(read_sources(spark, folder).circuits), "dim_circuit")
 
 
 CONTINENT_CASE_SQL = "CASE country " + " ".join(
@@ -64,7 +84,7 @@ FROM c
 
 
 def dim_driver(spark: SparkSession, folder: str) -> DataFrame:
-    return dims.dim_driver(read_sources(spark, folder).drivers)
+    return stored(dims.dim_driver(read_sources(spark, folder).drivers), "dim_driver")
 
 
 NATIONALITY_COUNTRY_CASE_SQL = f"CASE {sql_clean('nationality')} " + " ".join(
@@ -81,7 +101,7 @@ FROM drivers
 
 
 def dim_constructor(spark: SparkSession, folder: str) -> DataFrame:
-    return dims.dim_constructor(read_sources(spark, folder).constructors)
+    return stored(dims.dim_constructor(read_sources(spark, folder).constructors), "dim_constructor")
 
 
 DIM_CONSTRUCTOR_SQL = f"""
@@ -94,7 +114,7 @@ FROM constructors
 
 def dim_race(spark: SparkSession, folder: str) -> DataFrame:
     src = read_sources(spark, folder)
-    return dims.dim_race(src.races, src.sprint_results)
+    return stored(dims.dim_race(src.races, src.sprint_results), "dim_race")
 
 
 DIM_RACE_SQL = f"""
@@ -110,7 +130,7 @@ FROM races ra LEFT JOIN last l ON ra.series_id = l.series_id AND ra.year = l.yea
 
 
 def dim_status_coarse(spark: SparkSession, folder: str) -> DataFrame:
-    return dims.dim_status_coarse(read_sources(spark, folder).finish_statuses)
+    return stored(dims.dim_status_coarse(read_sources(spark, folder).finish_statuses), "dim_status_coarse")
 
 
 DIM_STATUS_COARSE_SQL = f"""
@@ -122,7 +142,7 @@ FROM finish_statuses
 
 
 def dim_status_groups(spark: SparkSession, folder: str) -> DataFrame:
-    return dims.dim_status_groups(read_sources(spark, folder).finish_statuses)
+    return stored(dims.dim_status_groups(read_sources(spark, folder).finish_statuses), "dim_status_groups")
 
 
 def _sql_any(s: str, words) -> str:
@@ -151,14 +171,14 @@ FROM g
 
 
 def dim_status_groups_keyword(spark: SparkSession, folder: str) -> DataFrame:
-    return dims.dim_status_groups_keyword(read_sources(spark, folder).finish_statuses)
+    return stored(dims.dim_status_groups_keyword(read_sources(spark, folder).finish_statuses), "dim_status_groups_keyword")
 
 
 def unknown_members(spark: SparkSession, folder: str) -> DataFrame:
     """The driver dimension plus exactly one unknown member with key -1."""
     base = dims.dim_driver(read_sources(spark, folder).drivers).select(
         "driver_key", "driver_id", "full_name", "nationality", "nationality_country")
-    return dims.with_unknown_driver(base)
+    return stored(dims.with_unknown_driver(base), "dim_driver_with_unknown")
 
 
 UNKNOWN_MEMBERS_SQL = f"""
@@ -173,14 +193,15 @@ UNION ALL SELECT -1, NULL, 'Unknown', 'Unknown', 'Unknown'
 
 
 def fact_result_basic(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.fact_result_basic(read_sources(spark, folder)).select(*FACT_RESULT_BASIC_COLUMNS)
+    return stored(facts.fact_result_basic(read_sources(spark, folder)).select(*FACT_RESULT_BASIC_COLUMNS),
+                  "fact_race_result")
 
 
 FACT_RESULT_BASIC_TABLE_SQL = f"SELECT {', '.join(FACT_RESULT_BASIC_COLUMNS)} FROM ({FACT_RESULT_BASIC_SQL})"
 
 
 def fact_result(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.fact_result(read_sources(spark, folder)).select(*FACT_RESULT_COLUMNS)
+    return stored(facts.fact_result(read_sources(spark, folder)).select(*FACT_RESULT_COLUMNS), "fact_result")
 
 
 FACT_RESULT_SQL = f"""
@@ -211,14 +232,15 @@ LEFT JOIN c ON ra.circuit_id = c.circuit_id LEFT JOIN st ON s.status_id = st.sta
 
 
 def fact_qualifying(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.fact_qualifying(read_sources(spark, folder))
+    return stored(facts.fact_qualifying(read_sources(spark, folder)), "fact_qualifying")
 
 
 FACT_QUALIFYING_SQL = facts.FACT_QUALIFYING_SQL
 
 
 def fact_lap_time(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.fact_lap_time(read_sources(spark, folder))
+    laps = facts.fact_lap_time(read_sources(spark, folder))
+    return stored(laps, "fact_lap_time", {"race_year": (F.col("date_key") / 10000).cast("int")})
 
 
 _TEAM_SQL = facts.TEAM_OF_DRIVER_SQL
@@ -232,7 +254,7 @@ LEFT JOIN ({_TEAM_SQL}) t ON l.race_id = t.race_id AND l.driver_id = t.driver_id
 
 
 def fact_pit_stop(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.fact_pit_stop(read_sources(spark, folder))
+    return stored(facts.fact_pit_stop(read_sources(spark, folder)), "fact_pit_stop")
 
 
 FACT_PIT_STOP_SQL = f"""
@@ -245,7 +267,7 @@ LEFT JOIN ({_TEAM_SQL}) t ON p.race_id = t.race_id AND p.driver_id = t.driver_id
 
 
 def fact_driver_standing(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.fact_driver_standing(read_sources(spark, folder))
+    return stored(facts.fact_driver_standing(read_sources(spark, folder)), "fact_driver_standing")
 
 
 _FINAL_SQL = """SELECT ra.race_id, ra.date, CASE WHEN ra.round = l.m THEN 1 ELSE 0 END AS is_final FROM races ra
@@ -260,7 +282,7 @@ FROM driver_standings s LEFT JOIN ({_FINAL_SQL}) f ON s.race_id = f.race_id
 
 
 def fact_constructor_standing(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.fact_constructor_standing(read_sources(spark, folder))
+    return stored(facts.fact_constructor_standing(read_sources(spark, folder)), "fact_constructor_standing")
 
 
 FACT_CONSTRUCTOR_STANDING_SQL = f"""
@@ -272,7 +294,7 @@ FROM constructor_standings s LEFT JOIN ({_FINAL_SQL}) f ON s.race_id = f.race_id
 
 
 def fact_race_weekend(spark: SparkSession, folder: str) -> DataFrame:
-    return snapshot.fact_race_weekend(read_sources(spark, folder))
+    return stored(snapshot.fact_race_weekend(read_sources(spark, folder)), "fact_race_weekend")
 
 
 FACT_RACE_WEEKEND_SQL = snapshot.FACT_RACE_WEEKEND_SQL_TEMPLATE.format(
