@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.incremental import append_new, scd1_merge, scd2_merge, upsert_changed
+from paddock.operators.parallel import run_all
 from paddock.operators.storage import AppendOnlyTable, VersionedTable
 from paddock.plans import dimensions as dims
 from paddock.plans import facts, history
 from paddock.plans.snapshot import SNAPSHOT_COLUMNS, race_weekend_from_facts
+from paddock.session import checkpoint_root
 from paddock.sources import Sources
 from paddock.sources.files import export_csv
 from paddock.sources.jdbc import write_table
@@ -50,13 +52,16 @@ def _counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
 def load_basic_star(spark: SparkSession, src: Sources, root: str) -> dict[str, DataFrame]:
     """Full reload of the basic star: six dimensions, then five facts whose rows must match
     every dimension (inner lookups); every table is replaced and keys restart at 1."""
-    out: dict[str, DataFrame] = {}
-    out["dim_date"] = _replace(dims.calendar(spark, dt.date(1950, 1, 1), dt.date(2024, 12, 31)), f"{root}/dim_date")
-    out["dim_race"] = _replace(dims.dim_race(src.races, src.sprint_results), f"{root}/dim_race")
-    out["dim_circuit"] = _replace(dims.dim_circuit(src.circuits), f"{root}/dim_circuit")
-    out["dim_driver"] = _replace(dims.dim_driver(src.drivers), f"{root}/dim_driver")
-    out["dim_constructor"] = _replace(dims.dim_constructor(src.constructors), f"{root}/dim_constructor")
-    out["dim_status"] = _replace(dims.dim_status_coarse(src.finish_statuses), f"{root}/dim_status")
+    checkpoint_root(spark)
+    out: dict[str, DataFrame] = run_all({
+        "dim_date": lambda: _replace(dims.calendar(spark, dt.date(1950, 1, 1), dt.date(2024, 12, 31)),
+                                     f"{root}/dim_date"),
+        "dim_race": lambda: _replace(dims.dim_race(src.races, src.sprint_results), f"{root}/dim_race"),
+        "dim_circuit": lambda: _replace(dims.dim_circuit(src.circuits), f"{root}/dim_circuit"),
+        "dim_driver": lambda: _replace(dims.dim_driver(src.drivers), f"{root}/dim_driver"),
+        "dim_constructor": lambda: _replace(dims.dim_constructor(src.constructors), f"{root}/dim_constructor"),
+        "dim_status": lambda: _replace(dims.dim_status_coarse(src.finish_statuses), f"{root}/dim_status"),
+    })
 
     race_k = _keys(out["dim_race"], "race_id", "race_key")
     circuit_k = _keys(out["dim_circuit"], "circuit_id", "circuit_key")
@@ -67,22 +72,20 @@ def load_basic_star(spark: SparkSession, src: Sources, root: str) -> dict[str, D
     results = (facts.fact_result_basic(src).select(*facts.FACT_RESULT_BASIC_COLUMNS)
                .join(race_k, "race_id").join(circuit_k, "circuit_id").join(driver_k, "driver_id")
                .join(team_k, "constructor_id").join(status_k, "status_id"))
-    out["fact_race_result"] = _replace(results, f"{root}/fact_race_result")
-
     quali = facts.basic_qualifying(src).drop("year", "decade").join(race_k, "race_id").join(
         driver_k, "driver_id").join(team_k, "constructor_id")
-    out["fact_qualifying"] = _replace(quali, f"{root}/fact_qualifying")
-
     laps = facts.basic_laps(src).join(race_k, "race_id").join(circuit_k, "circuit_id").join(driver_k, "driver_id")
-    out["fact_lap_time"] = _replace(laps.withColumnRenamed("year", "race_year"), f"{root}/fact_lap_time",
-                                    ("race_year",))
-
     stops = facts.basic_pit_stops(src).join(race_k, "race_id").join(driver_k, "driver_id").join(
         team_k, "constructor_id")
-    out["fact_pit_stop"] = _replace(stops, f"{root}/fact_pit_stop")
-
     standings = facts.basic_driver_standings(src).join(race_k, "race_id").join(driver_k, "driver_id")
-    out["fact_driver_standing"] = _replace(standings, f"{root}/fact_driver_standing")
+    out.update(run_all({
+        "fact_race_result": lambda: _replace(results, f"{root}/fact_race_result"),
+        "fact_qualifying": lambda: _replace(quali, f"{root}/fact_qualifying"),
+        "fact_lap_time": lambda: _replace(laps.withColumnRenamed("year", "race_year"), f"{root}/fact_lap_time",
+                                          ("race_year",)),
+        "fact_pit_stop": lambda: _replace(stops, f"{root}/fact_pit_stop"),
+        "fact_driver_standing": lambda: _replace(standings, f"{root}/fact_driver_standing"),
+    }))
     return out
 
 
@@ -108,14 +111,16 @@ def reconcile_counts(spark: SparkSession, src: Sources, loaded: dict[str, DataFr
 def load_enriched_star(spark: SparkSession, src: Sources, root: str) -> dict[str, DataFrame]:
     """Full rebuild of the enriched star: seven dimensions, then six facts that keep every row
     (failed lookups leave null keys)."""
-    out: dict[str, DataFrame] = {}
-    out["dim_date"] = _replace(dims.race_calendar(src.races), f"{root}/dim_date")
-    out["dim_circuit"] = _replace(dims.dim_circuit(src.circuits), f"{root}/dim_circuit")
-    out["dim_race"] = _replace(dims.dim_race(src.races, src.sprint_results), f"{root}/dim_race")
-    out["dim_driver"] = _replace(dims.dim_driver(src.drivers), f"{root}/dim_driver")
-    out["dim_constructor"] = _replace(dims.dim_constructor(src.constructors), f"{root}/dim_constructor")
-    out["dim_status"] = _replace(dims.dim_status_groups_keyword(src.finish_statuses), f"{root}/dim_status")
-    out["dim_session_type"] = _replace(dims.dim_session_type(spark), f"{root}/dim_session_type")
+    checkpoint_root(spark)
+    out: dict[str, DataFrame] = run_all({
+        "dim_date": lambda: _replace(dims.race_calendar(src.races), f"{root}/dim_date"),
+        "dim_circuit": lambda: _replace(dims.dim_circuit(src.circuits), f"{root}/dim_circuit"),
+        "dim_race": lambda: _replace(dims.dim_race(src.races, src.sprint_results), f"{root}/dim_race"),
+        "dim_driver": lambda: _replace(dims.dim_driver(src.drivers), f"{root}/dim_driver"),
+        "dim_constructor": lambda: _replace(dims.dim_constructor(src.constructors), f"{root}/dim_constructor"),
+        "dim_status": lambda: _replace(dims.dim_status_groups_keyword(src.finish_statuses), f"{root}/dim_status"),
+        "dim_session_type": lambda: _replace(dims.dim_session_type(spark), f"{root}/dim_session_type"),
+    })
 
     race_k = _keys(out["dim_race"], "race_id", "race_key")
     circuit_k = _keys(out["dim_circuit"], "circuit_id", "circuit_key")
@@ -128,37 +133,38 @@ def load_enriched_star(spark: SparkSession, src: Sources, root: str) -> dict[str
             df = df.join(frame, on, "left")
         return df
 
-    results = facts.fact_result(src).select(*facts.FACT_RESULT_COLUMNS)
-    out["fact_result"] = _replace(keyed(results, (race_k, "race_id"), (circuit_k, "circuit_id"),
-                                        (driver_k, "driver_id"), (team_k, "constructor_id"),
-                                        (status_k, "status_id")), f"{root}/fact_result")
-    out["fact_qualifying"] = _replace(keyed(facts.fact_qualifying(src), (race_k, "race_id"), (driver_k, "driver_id"),
-                                            (team_k, "constructor_id")), f"{root}/fact_qualifying")
+    results = keyed(facts.fact_result(src).select(*facts.FACT_RESULT_COLUMNS), (race_k, "race_id"),
+                    (circuit_k, "circuit_id"), (driver_k, "driver_id"), (team_k, "constructor_id"),
+                    (status_k, "status_id"))
+    quali = keyed(facts.fact_qualifying(src), (race_k, "race_id"), (driver_k, "driver_id"), (team_k, "constructor_id"))
     laps = keyed(facts.fact_lap_time(src), (race_k, "race_id"), (circuit_k, "circuit_id"), (driver_k, "driver_id"),
                  (team_k, "constructor_id")).withColumn("race_year", (F.col("date_key") / 10000).cast("int"))
-    out["fact_lap_time"] = _replace(laps, f"{root}/fact_lap_time", ("race_year",))
-    out["fact_pit_stop"] = _replace(keyed(facts.fact_pit_stop(src), (race_k, "race_id"), (circuit_k, "circuit_id"),
-                                          (driver_k, "driver_id"), (team_k, "constructor_id")),
-                                    f"{root}/fact_pit_stop")
-    out["fact_driver_standing"] = _replace(keyed(facts.fact_driver_standing(src), (race_k, "race_id"),
-                                                 (driver_k, "driver_id")), f"{root}/fact_driver_standing")
-    out["fact_constructor_standing"] = _replace(keyed(facts.fact_constructor_standing(src), (race_k, "race_id"),
-                                                      (team_k, "constructor_id")),
-                                                f"{root}/fact_constructor_standing")
+    stops = keyed(facts.fact_pit_stop(src), (race_k, "race_id"), (circuit_k, "circuit_id"), (driver_k, "driver_id"),
+                  (team_k, "constructor_id"))
+    driver_standings = keyed(facts.fact_driver_standing(src), (race_k, "race_id"), (driver_k, "driver_id"))
+    team_standings = keyed(facts.fact_constructor_standing(src), (race_k, "race_id"), (team_k, "constructor_id"))
+    out.update(run_all({
+        "fact_result": lambda: _replace(results, f"{root}/fact_result"),
+        "fact_qualifying": lambda: _replace(quali, f"{root}/fact_qualifying"),
+        "fact_lap_time": lambda: _replace(laps, f"{root}/fact_lap_time", ("race_year",)),
+        "fact_pit_stop": lambda: _replace(stops, f"{root}/fact_pit_stop"),
+        "fact_driver_standing": lambda: _replace(driver_standings, f"{root}/fact_driver_standing"),
+        "fact_constructor_standing": lambda: _replace(team_standings, f"{root}/fact_constructor_standing"),
+    }))
     return out
 
 
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
     """Each table as its own CSV folder with a header; rows written per table."""
-    rows = [(name, export_csv(df, f"{folder}/{name}")) for name, df in tables.items()]
-    return spark.createDataFrame(rows, "table_name string, rows_written bigint")
+    written = run_all({name: (lambda df=df, name=name: export_csv(df, f"{folder}/{name}"))
+                       for name, df in tables.items()})
+    return spark.createDataFrame([(name, written[name]) for name in tables], "table_name string, rows_written bigint")
 
 
 def bulk_load(spark: SparkSession, tables: dict[str, DataFrame], url: str, batch_size: int = 20000) -> None:
     """Insert every table into a database, dimensions before facts, in batches."""
-    ordered = sorted(tables, key=lambda n: (not n.startswith("dim_"), n))
-    for name in ordered:
-        write_table(tables[name], url, name, batch_size)
+    for group in ([n for n in tables if n.startswith("dim_")], [n for n in tables if not n.startswith("dim_")]):
+        run_all({name: (lambda name=name: write_table(tables[name], url, name, batch_size)) for name in group})
 
 
 # ---------------------------------------------------------------- incremental warehouse
@@ -260,34 +266,41 @@ def _known(dim: DataFrame | None, key: str) -> DataFrame | None:
 def load_dimensions(wh: Warehouse, src: Sources, now: dt.datetime) -> dict[str, DataFrame]:
     """Type 1 merges (date, circuit, race, status) and Type 2 merges (driver, constructor)."""
     spark = wh.spark
-    out = {}
-    dates = wh.versioned("dim_date")
-    wanted = dims.calendar(spark, dt.date(1950, 1, 1), dt.date(2030, 12, 31))
-    existing = dates.read()
-    if existing is None:
-        out["dim_date"] = dates.commit(wanted)
-    else:
+    checkpoint_root(spark)
+
+    def calendar_days() -> DataFrame:
+        dates = wh.versioned("dim_date")
+        wanted = dims.calendar(spark, dt.date(1950, 1, 1), dt.date(2030, 12, 31))
+        existing = dates.read()
+        if existing is None:
+            return dates.commit(wanted)
         missing = dims.add_missing_days(existing, wanted)
-        out["dim_date"] = dates.commit(existing.unionByName(missing)) if missing.limit(1).count() else existing
-    t1 = [
-        ("dim_circuit", dims.circuit_attributes(src.circuits), "circuit_id", "circuit_key"),
-        ("dim_race", dims.race_attributes(src.races, src.sprint_results), "race_id", "race_key"),
-        ("dim_status", dims.dim_status_groups(src.finish_statuses), "status_id", "status_key"),
-    ]
-    for name, attrs, natural, key in t1:
+        return dates.commit(existing.unionByName(missing)) if missing.limit(1).count() else existing
+
+    def type1(name: str, attrs: DataFrame, natural: str, key: str) -> DataFrame:
         cols = [c for c in attrs.columns if c != natural]
         merged = scd1_merge(_known(wh.table(name), key), attrs, natural, cols, now, surrogate=key)
-        out[name] = _merge_dimension(wh, name, merged, key, now, versioned=False)
-    t2 = [
-        ("dim_driver", history.driver_versioned_attributes(src.drivers), "driver_id", "driver_key",
-         history.DRIVER_TYPE1, history.DRIVER_TYPE2),
-        ("dim_constructor", history.constructor_versioned_attributes(src.constructors), "constructor_id",
-         "constructor_key", history.CONSTRUCTOR_TYPE1, history.CONSTRUCTOR_TYPE2),
-    ]
-    for name, attrs, natural, key, type1, type2 in t2:
-        merged = scd2_merge(_known(wh.table(name), key), attrs, natural, type1, type2, now, surrogate=key)
-        out[name] = _merge_dimension(wh, name, merged, key, now, versioned=True)
-    return out
+        return _merge_dimension(wh, name, merged, key, now, versioned=False)
+
+    def type2(name: str, attrs: DataFrame, natural: str, key: str, t1: list[str], t2: list[str]) -> DataFrame:
+        merged = scd2_merge(_known(wh.table(name), key), attrs, natural, t1, t2, now, surrogate=key)
+        return _merge_dimension(wh, name, merged, key, now, versioned=True)
+
+    # The six dimensions are independent of each other, so their merges run side by side.
+    return run_all({
+        "dim_date": calendar_days,
+        "dim_circuit": lambda: type1("dim_circuit", dims.circuit_attributes(src.circuits), "circuit_id",
+                                     "circuit_key"),
+        "dim_race": lambda: type1("dim_race", dims.race_attributes(src.races, src.sprint_results), "race_id",
+                                  "race_key"),
+        "dim_status": lambda: type1("dim_status", dims.dim_status_groups(src.finish_statuses), "status_id",
+                                    "status_key"),
+        "dim_driver": lambda: type2("dim_driver", history.driver_versioned_attributes(src.drivers), "driver_id",
+                                    "driver_key", history.DRIVER_TYPE1, history.DRIVER_TYPE2),
+        "dim_constructor": lambda: type2("dim_constructor", history.constructor_versioned_attributes(src.constructors),
+                                         "constructor_id", "constructor_key", history.CONSTRUCTOR_TYPE1,
+                                         history.CONSTRUCTOR_TYPE2),
+    })
 
 
 def _as_of_key(df: DataFrame, versions: DataFrame, natural: str, key: str) -> DataFrame:
