@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions import clean_text
+from paddock.operators.parallel import run_all
 from paddock.plans import loads
 from paddock.plans.facts import BASIC_LAPS_SQL, BASIC_PIT_STOPS_SQL, BASIC_QUALIFYING_SQL, FACT_RESULT_BASIC_SQL
 from paddock.session import new_work_dir
@@ -69,12 +70,11 @@ def write_warehouse_database(spark: SparkSession, folder: str, database_url: str
     url = database_url or embedded_database_url(f"star_{uuid.uuid4().hex[:8]}")
     loads.bulk_load(spark, tables, url)
     parallel = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = []
-    for name, df in tables.items():
-        key = df.columns[0]
-        back = read_partitioned(spark, url.replace(";create=true", ""), name, key, parallel)
-        rows.append((name, back.count()))
-    return spark.createDataFrame(rows, "table_name string, rows_read_back bigint")
+    read_url = url.replace(";create=true", "")
+    counts = run_all({name: (lambda name=name, df=df: read_partitioned(spark, read_url, name, df.columns[0],
+                                                                       parallel).count())
+                      for name, df in tables.items()})
+    return spark.createDataFrame([(name, counts[name]) for name in tables], "table_name string, rows_read_back bigint")
 
 
 def load_incremental_warehouse(spark: SparkSession, folder: str,
@@ -115,14 +115,16 @@ def clean_source_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write one cleaned, typed table per source and report nulls per column."""
     src = read_sources(spark, folder)
     root = new_work_dir(spark, "typed-sources")
-    reports = []
-    for name in SOURCE_TABLES:
+
+    def clean(name: str) -> DataFrame:
         path = f"{root}/{name}"
         clean_table(src.table(name)).write.parquet(path)
-        reports.append(null_profile(spark.read.parquet(path), name))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
+        return null_profile(spark.read.parquet(path), name)
+
+    reports = run_all({name: (lambda name=name: clean(name)) for name in SOURCE_TABLES})
+    out = reports[SOURCE_TABLES[0]]
+    for name in SOURCE_TABLES[1:]:
+        out = out.unionByName(reports[name])
     return out
 
 
@@ -225,13 +227,15 @@ def stage_source_files(spark: SparkSession, csv_folder: str, staging_root: str)
     Values are kept exactly as written; a file whose header differs from the table's declared
     columns fails the job. Returns rows and columns staged per table.
     """
-    rows = []
-    for name in SOURCE_TABLES:
+    def stage(name: str) -> tuple[str, int, int]:
         columns = [c for c, _ in _columns(name)]
         staged = stage_csv_text(spark, f"{csv_folder}/{name}", columns)
         staged.write.mode("overwrite").parquet(f"{staging_root}/{name}")
-        rows.append((name, spark.read.parquet(f"{staging_root}/{name}").count(), len(columns)))
-    return spark.createDataFrame(rows, "table_name string, rows_staged bigint, columns int")
+        return name, spark.read.parquet(f"{staging_root}/{name}").count(), len(columns)
+
+    staged = run_all({name: (lambda name=name: stage(name)) for name in SOURCE_TABLES})
+    return spark.createDataFrame([staged[n] for n in SOURCE_TABLES],
+                                 "table_name string, rows_staged bigint, columns int")
 
 
 def extract_sources(spark: SparkSession, url: str, extract_root: str,
@@ -244,12 +248,13 @@ def extract_sources(spark: SparkSession, url: str, extract_root: str,
     parallel = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sources = [(name, name, _columns(name)[0][0]) for name in SOURCE_TABLES]
     sources += [(name, f"({sql})", column) for name, (sql, column) in (queries or {}).items()]
-    rows = []
-    for name, source, column in sources:
+    def extract(name: str, source: str, column: str) -> tuple[str, int]:
         read_partitioned(spark, url, source, column, parallel).write.mode("overwrite").parquet(
             f"{extract_root}/{name}")
-        rows.append((name, spark.read.parquet(f"{extract_root}/{name}").count()))
-    return spark.createDataFrame(rows, "source_name string, rows_read bigint")
+        return name, spark.read.parquet(f"{extract_root}/{name}").count()
+
+    done = run_all({name: (lambda n=name, s=source, c=column: extract(n, s, c)) for name, source, column in sources})
+    return spark.createDataFrame([done[name] for name, _, _ in sources], "source_name string, rows_read bigint")
 
 
 # Results of races from 2000 on, as the source system's query.
