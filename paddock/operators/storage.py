@@ -68,11 +68,17 @@ class VersionedTable:
             return None
         return read_parquet_or_none(self.spark, f"{self.root}/version={v}")
 
-    def commit(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return it read back from storage."""
+    def commit(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Write ``df`` as the next version and return it read back from storage.
+
+        Earlier versions stay where they are; nothing is overwritten or deleted.
+        """
         v = (self.current_version() or 0) + 1
         path = f"{self.root}/version={v}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return read_parquet_or_none(self.spark, path)
 
 

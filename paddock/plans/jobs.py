@@ -230,7 +230,7 @@ def stage_source_files(spark: SparkSession, csv_folder: str, staging_root: str)
     def stage(name: str) -> tuple[str, int, int]:
         columns = [c for c, _ in _columns(name)]
         staged = stage_csv_text(spark, f"{csv_folder}/{name}", columns)
-        staged.write.mode("overwrite").parquet(f"{staging_root}/{name}")
+        staged.write.mode("errorifexists").parquet(f"{staging_root}/{name}")
         return name, spark.read.parquet(f"{staging_root}/{name}").count(), len(columns)
 
     staged = run_all({name: (lambda name=name: stage(name)) for name in SOURCE_TABLES})
@@ -249,7 +249,7 @@ def extract_sources(spark: SparkSession, url: str, extract_root: str,
     sources = [(name, name, _columns(name)[0][0]) for name in SOURCE_TABLES]
     sources += [(name, f"({sql})", column) for name, (sql, column) in (queries or {}).items()]
     def extract(name: str, source: str, column: str) -> tuple[str, int]:
-        read_partitioned(spark, url, source, column, parallel).write.mode("overwrite").parquet(
+        read_partitioned(spark, url, source, column, parallel).write.mode("errorifexists").parquet(
             f"{extract_root}/{name}")
         return name, spark.read.parquet(f"{extract_root}/{name}").count()
 

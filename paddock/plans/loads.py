@@ -29,11 +29,9 @@ ENRICHED_FACTS = ["fact_result", "fact_qualifying", "fact_lap_time", "fact_pit_s
 
 
 def _replace(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Replace a table by writing it as the table's next version (readers take the newest
+    complete version), so a full reload never deletes or overwrites files in place."""
+    return VersionedTable(df.sparkSession, path).commit(df, partition_by)
 
 
 def _keys(dim: DataFrame, natural: str, surrogate: str) -> DataFrame:
