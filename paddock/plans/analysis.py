@@ -1,7 +1,7 @@
 """Analytical queries over the basic and enriched racing stars.
 
 Every function takes a session and the folder holding the source tables and returns a lazy
-DataFrame; the reference SQL beside each one states the same result over the raw tables for
+DataFrame; the equivalent SQL beside each one states the same result over the raw tables for
 DuckDB, so tests can compare the two.
 """
 
@@ -37,8 +37,9 @@ from paddock.sources import read_sources
 DECADES = ("1950s", "1960s", "1970s", "1980s", "1990s", "2000s", "2010s", "2020s")
 
 
-def _driver_names(spark_src) -> DataFrame:
-    return spark_src.drivers.select("driver_id", full_name("forename", "surname").alias("full_name"))
+def _driver_names(src) -> DataFrame:
+    """driver_id with the cleaned full name."""
+    return src.drivers.select("driver_id", full_name("forename", "surname").alias("full_name"))
 
 
 def _winners_by_name(rows: DataFrame, src, n: int) -> DataFrame:

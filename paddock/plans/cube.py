@@ -1,7 +1,7 @@
 """The racing cube as DataFrame queries: stored measures, ratios, roll-ups and member queries.
 
 Facts are aggregated on their own and meet only after aggregation, on the attributes each
-fact actually has. Ratios are taken after aggregation. Reference SQL for DuckDB sits beside
+fact actually has. Ratios are taken after aggregation. Equivalent SQL for DuckDB sits beside
 each query.
 """
 

@@ -277,7 +277,7 @@ def basic_driver_standings(src: Sources) -> DataFrame:
             .join(src.drivers.select("driver_id"), "driver_id", "left_semi"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 # The same facts written as SQL over the source tables, used by the tests as an
 # independent statement of what the Spark builders return.
 

@@ -130,7 +130,7 @@ def clean_source_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _BASIC_STANDINGS_SQL = """SELECT s.* FROM driver_standings s JOIN races ra ON s.race_id = ra.race_id
 WHERE s.driver_id IN (SELECT driver_id FROM drivers)"""

@@ -106,7 +106,7 @@ def check_hierarchies(spark: SparkSession, folder: str) -> DataFrame:
         check_captions(drivers, "driver", "driver_id", "full_name"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 
 def _unique_sql(table: str, keys) -> str:

@@ -1,7 +1,7 @@
 """Warehouse tables as jobs over a folder of source tables: dimensions, facts and the snapshot.
 
 Each function reads the typed sources and returns the table's rows; the load jobs in
-``paddock.plans.loads`` write them. Reference SQL beside each states the same rows for DuckDB.
+``paddock.plans.loads`` write them. Equivalent SQL beside each states the same rows for DuckDB.
 """
 
 from __future__ import annotations

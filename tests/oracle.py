@@ -1,4 +1,4 @@
-"""Comparison of Spark query results with reference SQL run in DuckDB over the same tables."""
+"""Comparison of Spark query results with equivalent SQL run in DuckDB over the same tables."""
 
 from __future__ import annotations
 

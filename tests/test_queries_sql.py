@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every query with equivalent SQL returns the same rows as DuckDB over the same tables."""
 
 import pytest
 
