@@ -146,3 +146,19 @@ def test_check_unique_flags_nulls_and_repeats(spark):
     df = spark.createDataFrame([(1, 1), (1, 1), (2, None), (3, 1)], "a bigint, b bigint")
     got = rows(check_unique(df, "t", ["a", "b"]).select("key_value", "rows"), "key_value")
     assert got == [("1,1", 2), ("2,null", 1)]
+
+
+def test_versions_never_overlap(spark):
+    versions = None
+    sources = [[(1, "A", "X"), (2, "B", "Y")], [(1, "A", "Z"), (2, "B", "Y")], [(1, "A", "X"), (2, "C", None)]]
+    days = [D1, D2, dt.datetime(2024, 3, 5)]
+    for data, day in zip(sources, days):
+        versions = scd2_merge(versions, drivers(spark, data), "driver_id", ["first_name"], ["code"], day,
+                              surrogate="driver_key")
+    a = versions.alias("a")
+    b = versions.alias("b")
+    overlaps = a.join(b, (F.col("a.driver_id") == F.col("b.driver_id")) & (F.col("a.driver_key") < F.col("b.driver_key"))
+                      & (F.col("a.effective_date") <= F.col("b.expiration_date"))
+                      & (F.col("b.effective_date") <= F.col("a.expiration_date")))
+    assert overlaps.count() == 0
+    assert versions.where("is_current = 'Current'").groupBy("driver_id").count().where("count <> 1").count() == 0

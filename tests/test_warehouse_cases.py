@@ -121,3 +121,19 @@ def test_failed_load_is_audited_and_raised(spark):
         raise AssertionError("the error was swallowed")
     audit = loads.Warehouse(spark, root).audit().first()
     assert (audit.batch_status, audit.error_message, audit.rows_inserted) == ("Failed", "disk full", None)
+
+
+def test_split_loads_equal_one_load(spark):
+    src = small_sources(spark)
+    one = tempfile.mkdtemp(prefix="warehouse-")
+    loads.load_incremental(spark, src, one, dt.datetime(2024, 1, 1))
+    split = tempfile.mkdtemp(prefix="warehouse-")
+    # Each batch must be self-consistent: a stop borrows its team from the driver's result, and
+    # appended rows are never revisited, so the results arrive with the first batch of stops.
+    first = src.replace(pit_stops=src.pit_stops.where("stop <= 5"))
+    loads.load_incremental(spark, first, split, dt.datetime(2024, 1, 1))
+    loads.load_incremental(spark, src, split, dt.datetime(2024, 1, 1))
+    for name in ("fact_race_result", "fact_pit_stop", "fact_race_weekend"):
+        a = loads.Warehouse(spark, one).table(name).drop("audit_key")
+        b = loads.Warehouse(spark, split).table(name).drop("audit_key")
+        assert sorted(a.collect()) == sorted(b.collect()), name
