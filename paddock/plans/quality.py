@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import clean_text
@@ -149,3 +149,56 @@ SELECT 'driver', CAST(driver_id AS VARCHAR), 'null_caption', NULL FROM drivers
 WHERE (CASE WHEN trim(forename) IN ('\\N', '') THEN NULL ELSE trim(forename) END) IS NULL
    OR (CASE WHEN trim(surname) IN ('\\N', '') THEN NULL ELSE trim(surname) END) IS NULL
 """
+
+
+# ---------------------------------------------------------------- standings reconciliation
+
+
+def season_points_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute each standing's cumulative points from Grand Prix and sprint results.
+
+    Points are first summed per (season, round, driver) with a partial aggregation, so a hot
+    driver (the placeholder races everywhere) is one row per round before any window; the
+    running sum then runs per (season, driver) over at most one row per round and standing.
+    One row per driver_standings row whose race exists: the given points, the recomputed
+    points (results of the season's races with a round up to this one) and their difference.
+    """
+    src = read_sources(spark, folder)
+    races = src.races.select("race_id", "series_id", "year", "round")
+    gp = src.results.select("race_id", "driver_id", "points")
+    sprint = src.sprint_results.select("race_id", "driver_id", "points")
+    # Results without a driver belong to nobody's standing; races without a season (series and
+    # year) or round cannot be placed in a season's order.
+    per_round = (gp.unionByName(sprint).where(F.col("driver_id").isNotNull()).join(races, "race_id")
+                 .where(F.col("series_id").isNotNull() & F.col("year").isNotNull() & F.col("round").isNotNull())
+                 .groupBy("series_id", "year", "round", "driver_id")
+                 .agg(F.sum("points").alias("_points"), F.lit(None).cast("long").alias("_standing_id")))
+    standings = (src.driver_standings.join(races, "race_id")
+                 .select("series_id", "year", "round", "driver_id", F.lit(0).cast("decimal(16,2)").alias("_points"),
+                         F.col("driver_standings_id").alias("_standing_id")))
+    running = Window.partitionBy("series_id", "year", "driver_id").orderBy("round").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    totals = (per_round.unionByName(standings)
+              .withColumn("computed_points", F.coalesce(F.sum("_points").over(running), F.lit(0)))
+              .where(F.col("_standing_id").isNotNull())
+              .select(F.col("_standing_id").alias("driver_standings_id"), "computed_points"))
+    given = src.driver_standings.join(races, "race_id").select(
+        "driver_standings_id", "series_id", F.col("year").alias("season"), "round", "race_id", "driver_id",
+        F.col("points").alias("standing_points"))
+    out = given.join(totals, "driver_standings_id")
+    return out.withColumn("difference", (F.col("standing_points") - F.col("computed_points")).cast("decimal(17,2)"))
+
+
+SEASON_POINTS_CHECK_SQL = """
+WITH pts AS (
+  SELECT ra.series_id, ra.year, ra.round, p.driver_id, sum(p.points) AS points
+  FROM (SELECT race_id, driver_id, points FROM results UNION ALL SELECT race_id, driver_id, points FROM sprint_results) p
+  JOIN races ra ON p.race_id = ra.race_id GROUP BY 1, 2, 3, 4)
+SELECT s.driver_standings_id, ra.series_id, ra.year AS season, ra.round, s.race_id, s.driver_id,
+       s.points AS standing_points,
+       coalesce((SELECT sum(pts.points) FROM pts WHERE pts.series_id = ra.series_id AND pts.year = ra.year
+                 AND pts.driver_id = s.driver_id AND pts.round <= ra.round), 0) AS computed_points,
+       s.points - coalesce((SELECT sum(pts.points) FROM pts WHERE pts.series_id = ra.series_id AND pts.year = ra.year
+                 AND pts.driver_id = s.driver_id AND pts.round <= ra.round), 0) AS difference
+FROM driver_standings s JOIN races ra ON s.race_id = ra.race_id
+"""

@@ -18,7 +18,8 @@ CASES = [
                 "pole_conversion", "fastest_pit_team", "lap_records", "wins_by_decade", "top_winners_gp",
                 "champions", "fastest_pit_team_flagged", "pole_to_win", "home_advantage", "wins_by_continent",
                 "circuit_best_laps", "qualifying_gap", "title_race"]),
-    (quality, ["check_unique_keys", "check_foreign_keys", "check_column_rules", "check_hierarchies"]),
+    (quality, ["check_unique_keys", "check_foreign_keys", "check_column_rules", "check_hierarchies",
+               "season_points_check"]),
 ]
 
 PARAMS = [(mod, name) for mod, names in CASES for name in names]
