@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions import clean_text, decade_of_year, full_name, keyword_status_group
+from paddock.functions import cause_status_group, clean_text, decade_of_year, full_name, keyword_status_group
 from paddock.functions.mappings import CONTINENTS, COUNTRY_BY_NATIONALITY
 from paddock.operators.analytics import (
     best_per_group,
@@ -531,3 +531,53 @@ FROM driver_standings ds JOIN sr ON ds.race_id = sr.race_id JOIN drivers d ON ds
 WHERE {sql_clean('d.driver_ref')} IN (SELECT ref FROM refs)
 ORDER BY 1, 2, 4
 """
+
+
+# ---------------------------------------------------------------- reliability
+
+
+def constructor_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-finishes per team and season split by cause: mechanical, accident and other.
+
+    Grand Prix results whose race and team exist; causes follow the eight ordered status rules,
+    and a status missing from the status table counts as a non-finish of other cause.
+    """
+    src = read_sources(spark, folder)
+    statuses = src.finish_statuses.select("status_id", cause_status_group("status").alias("_group"))
+    rows = (src.results.join(src.races.select("race_id", "series_id", F.col("year").alias("season")), "race_id")
+            .join(src.constructors.select("constructor_id", clean_text("name").alias("constructor_name")),
+                  "constructor_id")
+            .join(statuses, "status_id", "left"))
+    dnf = ~F.coalesce(F.col("_group").isin("Finished", "Finished (lapped)"), F.lit(False))
+    out = rows.groupBy("series_id", "season", "constructor_id", "constructor_name").agg(
+        F.count(F.lit(1)).alias("entries"), F.count_if(dnf).alias("dnfs"),
+        F.count_if(F.col("_group") == "Mechanical / Technical").alias("mechanical_dnfs"),
+        F.count_if(F.col("_group") == "Accident / Collision").alias("accident_dnfs"))
+    return out.select(
+        "series_id", "season", "constructor_id", "constructor_name", "entries", "dnfs", "mechanical_dnfs",
+        "accident_dnfs", (F.col("dnfs") - F.col("mechanical_dnfs") - F.col("accident_dnfs")).alias("other_dnfs"),
+        half_up_percent(F.col("dnfs"), F.col("entries"), 1).alias("dnf_pct"))
+
+
+CONSTRUCTOR_RELIABILITY_SQL = f"""
+WITH g AS (SELECT status_id, CASE
+  WHEN lower(trim(status)) = 'finished' OR lower(trim(status)) LIKE '+% lap%' THEN 'classified'
+  WHEN lower(trim(status)) IN ('disqualified', 'excluded', 'underweight', 'did not qualify', 'did not prequalify',
+       '107% rule', 'withdrew', 'not restarted', 'not classified') THEN 'other'
+  WHEN regexp_matches(lower(trim(status)), 'accident|collision|spun off|damage|debris|fire')
+       AND NOT regexp_matches(lower(trim(status)), 'heat shield|engine fire') THEN 'accident'
+  WHEN regexp_matches(lower(trim(status)), 'injur|illness|unwell|physical|eye') THEN 'other'
+  WHEN lower(trim(status)) IN ('retired', 'safety', 'safety concerns') THEN 'other'
+  ELSE 'mechanical' END AS cause FROM finish_statuses),
+r AS (SELECT ra.series_id, ra.year AS season, c.constructor_id, {sql_clean('c.name')} AS constructor_name,
+             coalesce(g.cause, 'other') AS cause
+      FROM results x JOIN races ra ON x.race_id = ra.race_id JOIN constructors c ON x.constructor_id = c.constructor_id
+      LEFT JOIN g ON x.status_id = g.status_id)
+SELECT series_id, season, constructor_id, constructor_name, count(*) AS entries,
+       count(*) FILTER (WHERE cause <> 'classified') AS dnfs,
+       count(*) FILTER (WHERE cause = 'mechanical') AS mechanical_dnfs,
+       count(*) FILTER (WHERE cause = 'accident') AS accident_dnfs,
+       count(*) FILTER (WHERE cause = 'other') AS other_dnfs,
+       {_sql_pct("count(*) FILTER (WHERE cause <> 'classified')", 'count(*)', 1)} AS dnf_pct
+FROM r GROUP BY 1, 2, 3, 4
+"""
