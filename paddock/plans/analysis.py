@@ -581,3 +581,39 @@ SELECT series_id, season, constructor_id, constructor_name, count(*) AS entries,
        {_sql_pct("count(*) FILTER (WHERE cause <> 'classified')", 'count(*)', 1)} AS dnf_pct
 FROM r GROUP BY 1, 2, 3, 4
 """
+
+
+# ---------------------------------------------------------------- stints
+
+
+def lap_pace_by_stint(spark: SparkSession, folder: str) -> DataFrame:
+    """Laps, mean and best lap time per driver and stint of each race.
+
+    A stint is the run of laps between pit stops: stint k holds the laps after k - 1 distinct
+    stop laps (a stop's own lap closes its stint). Each driver's stop laps in a race are
+    collected into one small sorted array by a partial aggregation and joined to the distinct
+    lap rows on (race, driver); the stint number is then an array filter in generated code,
+    so no window gathers a driver's laps into one task.
+    """
+    src = read_sources(spark, folder)
+    stop_laps = (src.pit_stops.where(F.col("lap").isNotNull())
+                 .groupBy("race_id", "driver_id").agg(F.array_sort(F.collect_set("lap")).alias("_stop_laps")))
+    laps = facts.distinct_laps(src.lap_times).join(stop_laps, ["race_id", "driver_id"], "left")
+    lap = F.col("lap")
+    earlier_stops = F.size(F.filter(F.coalesce("_stop_laps", F.array().cast("array<int>")), lambda x: x < lap))
+    staged = laps.withColumn("stint", (earlier_stops + 1).cast("int"))
+    return staged.groupBy("race_id", "driver_id", "stint").agg(
+        F.count(F.lit(1)).alias("laps"), F.avg("milliseconds").alias("mean_lap_ms"),
+        F.min("milliseconds").alias("best_lap_ms"))
+
+
+LAP_PACE_BY_STINT_SQL = """
+WITH l AS (SELECT DISTINCT * FROM lap_times),
+s AS (SELECT DISTINCT race_id, driver_id, lap FROM pit_stops WHERE lap IS NOT NULL),
+k AS (SELECT l.race_id, l.driver_id, l.milliseconds,
+             CAST(1 + (SELECT count(*) FROM s WHERE s.race_id = l.race_id AND s.driver_id = l.driver_id
+                       AND s.lap < l.lap) AS INTEGER) AS stint
+      FROM l)
+SELECT race_id, driver_id, stint, count(*) AS laps, avg(milliseconds) AS mean_lap_ms, min(milliseconds) AS best_lap_ms
+FROM k GROUP BY 1, 2, 3
+"""

@@ -17,7 +17,8 @@ CASES = [
     (analysis, ["top_winners", "champions_by_last_round", "dnf_rate_by_decade", "status_breakdown", "team_points",
                 "pole_conversion", "fastest_pit_team", "lap_records", "wins_by_decade", "top_winners_gp",
                 "champions", "fastest_pit_team_flagged", "pole_to_win", "home_advantage", "wins_by_continent",
-                "circuit_best_laps", "qualifying_gap", "title_race", "constructor_reliability"]),
+                "circuit_best_laps", "qualifying_gap", "title_race", "constructor_reliability",
+                "lap_pace_by_stint"]),
     (quality, ["check_unique_keys", "check_foreign_keys", "check_column_rules", "check_hierarchies",
                "season_points_check"]),
 ]
