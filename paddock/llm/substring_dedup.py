@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.prefilter import mark_candidates
 from paddock.llm.words import BASE, Words, mix, slices, words_of
 from paddock.session import new_work_dir
 
@@ -177,15 +178,17 @@ def find_repeats(documents: DataFrame, work: str) -> DataFrame:
     several = lambda df, key: df.groupBy(key).agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").drop("last")
     shared = table(several(ranges, "symbol").drop("first"), "symbols")
-    wanted = ranges.join(shared, "symbol").groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("ranges"))
-    windows = table(texts.join(wanted, "doc_id").mapInPandas(
+    wanted = table(ranges.join(shared, "symbol").groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "count")).alias("ranges")), "ranges")
+    asked = mark_candidates(texts, wanted).filter("_candidate").drop("_candidate").join(wanted, "doc_id")
+    windows = table(asked.mapInPandas(
         _fingerprint, "doc_id long, text_key long, print long, start int"), "windows")
     repeated = table(several(windows, "print"), "repeated")
     found = windows.join(repeated, "print").filter("first < doc_id").select("doc_id", "text_key", "start")
     found = found.groupBy("doc_id", "text_key").agg(F.collect_list("start").alias("window_starts"))
     copies = parsed.join(firsts, "doc_id", "left_anti").select("doc_id", "text_key", F.sequence(
         F.lit(0), F.col("n_words").cast("int") - WINDOW).alias("window_starts")).distinct()
-    return found.union(copies)
+    return table(found.union(copies), "found")
 
 
 def remove_repeats(documents: DataFrame, work: str) -> DataFrame:
@@ -201,10 +204,14 @@ def remove_repeats(documents: DataFrame, work: str) -> DataFrame:
         rows = [(t, 0) if s is None else _remove(t, s) for t, s in zip(texts, starts)]
         return pd.DataFrame(rows, columns=["text", "n_removed"])
 
-    joined = documents.join(repeats, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
+    marked = mark_candidates(documents, repeats.select(F.col("_id").alias("doc_id")))
+    joined = marked.filter("_candidate").join(
+        repeats, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
     joined = joined.withColumn("_short", shorten("text", "window_starts"))
-    return joined.withColumns({"text": F.col("_short.text"), "n_removed": F.col("_short.n_removed")}).drop(
-        "_id", "_key", "window_starts", "_short")
+    joined = joined.withColumns({"text": F.col("_short.text"), "n_removed": F.col("_short.n_removed")})
+    whole = marked.filter("not _candidate").withColumn("n_removed", F.lit(0).cast("long"))
+    columns = [*documents.columns, "n_removed"]
+    return joined.select(columns).union(whole.select(columns))
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
