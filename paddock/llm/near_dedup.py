@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.graph import components
+from paddock.llm.prefilter import mark_candidates
 from paddock.llm.words import BASE, mix, slices, words_of
 from paddock.session import new_work_dir
 
@@ -210,8 +211,9 @@ def near_duplicates(documents: DataFrame, work: str, percent: int = 80) -> DataF
             yield frame[["group", "doc_id"]].assign(
                 items=[s.view(np.int64) for s in shingle_sets([t or "" for t in frame["text"]])])
 
-    members = documents.select("doc_id", "text").join(
-        clusters.select(F.col("node").alias("doc_id"), F.col("root").alias("group")), "doc_id")
+    clusters = clusters.select(F.col("node").alias("doc_id"), F.col("root").alias("group"))
+    members = mark_candidates(documents.select("doc_id", "text"), clusters).filter("_candidate").drop("_candidate")
+    members = members.join(clusters, "doc_id")
     sets = members.mapInPandas(full_sets, "group long, doc_id long, items array<long>").filter(F.size("items") > 0)
     links = linked(sets, percent, False, f"{work}/sets")
     roots = components(links, f"{work}/components").withColumnRenamed("node", "first_id")
@@ -223,9 +225,12 @@ def near_duplicates(documents: DataFrame, work: str, percent: int = 80) -> DataF
 
 def drop_near_duplicates(documents: DataFrame, work: str, percent: int = 80) -> DataFrame:
     """One document of each group of near-duplicates: that with the smallest id."""
-    found = near_duplicates(documents, work, percent)
-    return documents.join(found.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(
-        documents.columns)
+    dropped = near_duplicates(documents, work, percent).filter("doc_id <> component_id").select("doc_id")
+    dropped.write.parquet(f"{work}/dropped")
+    dropped = documents.sparkSession.read.schema(dropped.schema).parquet(f"{work}/dropped")
+    marked = mark_candidates(documents, dropped)
+    left = marked.filter("_candidate").join(dropped, "doc_id", "left_anti").select(documents.columns)
+    return left.union(marked.filter("not _candidate").select(documents.columns))
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
