@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 BLOCK_DOCUMENTS = 512
 BLOCK_TOKENS = 1 << 20
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 

@@ -96,9 +96,9 @@ def _design(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             n = np.diff(first)
             row = np.repeat(np.arange(len(n)), n)
             cell, times = np.unique(row * BUCKETS + bucket[first[0] : first[-1]], return_counts=True)
-            rows.append(cell // BUCKETS + part.start)
+            rows.append((cell // BUCKETS + part.start).astype(np.int32))
             features.append((cell % BUCKETS + family * BUCKETS).astype(np.int32))
-            shares.append(times / n[cell // BUCKETS])
+            shares.append((times / n[cell // BUCKETS]).astype(np.float32))
     return np.concatenate(rows), np.concatenate(features), np.concatenate(shares)
 
 
@@ -135,7 +135,7 @@ def _fit(texts: list[str], label: np.ndarray, steps: int = 80, penalty: float =
     return QualityModel(weights.reshape(FAMILIES, BUCKETS).astype(np.float32), intercept, float(a), float(b))
 
 
-def quality_model(documents: DataFrame, labels: DataFrame, train_rows: int = 3000) -> QualityModel:
+def quality_model(documents: DataFrame, labels: DataFrame, train_rows: int = 2000) -> QualityModel:
     """Fit the classifier on at most ``train_rows`` labelled documents, chosen by a hash of the id.
 
     Rows with a null ``quality`` or text do not take part. Without labels of both kinds the model

@@ -22,7 +22,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(texts: Sequence[str], most: int = 1_000_000) -> Iterator[slice]:
+def slices(texts: Sequence[str], most: int = 300_000) -> Iterator[slice]:
     """Consecutive texts of at most ``most`` characters together; a longer text stands alone.
 
     This bounds the arrays below without cutting any text.
