@@ -79,7 +79,7 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return read_parquet_or_none(self.spark, path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 class AppendOnlyTable:

@@ -399,17 +399,26 @@ FROM ({FACT_RESULT_BASIC_SQL}) GROUP BY 1 ORDER BY wins DESC, driver_id LIMIT 10
 """
 
 
+def _date_decade():
+    """Decade of the race date, such as '1980s'; a race's year column may differ or be missing."""
+    return F.concat((F.floor(F.year("race_date") / 10) * 10).cast("string"), F.lit("s"))
+
+
+_DATE_DECADE_SQL = "CAST(year(race_date) // 10 * 10 AS VARCHAR) || 's'"
+
+
 def cube_finish_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     """Entries, finishes and finish rate for every decade with entries inside the 1950-2024 calendar."""
     src = read_sources(spark, folder)
     rows = facts.fact_result_basic(src).where(F.col("race_date").between("1950-01-01", "2024-12-31"))
-    out = rows.groupBy(F.col("race_decade").alias("decade")).agg(
+    out = rows.groupBy(_date_decade().alias("decade")).agg(
         _rows().alias("entries"), F.sum("is_finished").cast("long").alias("finishes"))
     return out.withColumn("finish_rate", F.col("finishes") / F.col("entries"))
 
 
 CUBE_FINISH_BY_DECADE_SQL = f"""
-SELECT race_decade AS decade, count(*) AS entries, sum(is_finished) AS finishes, sum(is_finished) / count(*) AS finish_rate
+SELECT {_DATE_DECADE_SQL} AS decade, count(*) AS entries, sum(is_finished) AS finishes,
+  sum(is_finished) / count(*) AS finish_rate
 FROM ({FACT_RESULT_BASIC_SQL}) WHERE race_date BETWEEN DATE '1950-01-01' AND DATE '2024-12-31' GROUP BY 1
 """
 
@@ -480,7 +489,7 @@ def cube_wins_crosstab(spark: SparkSession, folder: str, names: Sequence[str] |
         chosen = spark.createDataFrame([(x,) for x in names], "constructor_name string")
     members = members.join(chosen, "constructor_name", "left_semi")
     cells = (rows.join(members.select("constructor_id"), "constructor_id", "left_semi")
-             .groupBy("constructor_id", F.col("race_decade").alias("decade"))
+             .groupBy("constructor_id", _date_decade().alias("decade"))
              .agg(F.sum("is_win").cast("long").alias("wins")))
     # Kept decades become columns (their number is bounded by the calendar), so every member
     # gets one cell per kept decade without pairing rows. A null decade is a member of its own.
@@ -504,7 +513,7 @@ m AS (SELECT constructor_id, {sql_clean('name')} AS constructor_name FROM constr
 top AS (SELECT m.constructor_name FROM f JOIN m ON f.constructor_id = m.constructor_id GROUP BY 1
         ORDER BY sum(is_win) DESC, constructor_name ASC NULLS LAST LIMIT 5),
 mm AS (SELECT * FROM m WHERE constructor_name IN (SELECT constructor_name FROM top)),
-cells AS (SELECT f.constructor_id, f.race_decade AS decade, sum(is_win) AS wins FROM f
+cells AS (SELECT f.constructor_id, {_DATE_DECADE_SQL} AS decade, sum(is_win) AS wins FROM f
           WHERE f.constructor_id IN (SELECT constructor_id FROM mm) GROUP BY 1, 2),
 d AS (SELECT DISTINCT decade FROM cells)
 SELECT mm.constructor_id, mm.constructor_name, d.decade, cells.wins

@@ -177,9 +177,8 @@ INCREMENTAL_TABLES = ["dim_date", "dim_circuit", "dim_race", "dim_driver", "dim_
 FACT_GRAINS = {
     "fact_race_result": ["session_type", "result_id"],
     "fact_qualifying": ["qualify_id"],
-    # race_year is the table's partition column: matching on it lets Spark prune the target to
-    # the seasons present in the batch (dynamic partition pruning).
-    "fact_lap_time": ["race_year", "race_id", "driver_id", "lap", "position", "lap_ms", "received_at"],
+    # Source columns only: a race's date, and with it the derived year, may be filled in later.
+    "fact_lap_time": ["race_id", "driver_id", "lap", "position", "lap_ms", "received_at"],
     "fact_pit_stop": ["race_id", "driver_id", "stop", "lap", "stop_time_of_day", "duration_ms"],
     "fact_driver_standing": ["driver_standings_id"],
     "fact_constructor_standing": ["constructor_standings_id"],
@@ -253,7 +252,12 @@ def _unknown_row(spark: SparkSession, dim: DataFrame, key: str, now: dt.datetime
 
 def _merge_dimension(wh: Warehouse, name: str, merged: DataFrame, key: str, now: dt.datetime,
                      versioned: bool) -> DataFrame:
-    with_unknown = dims.with_unknown_member(merged, _unknown_row(wh.spark, merged, key, now, versioned), key)
+    """Commit the merged members with the unknown one, which stays as it was first written."""
+    stored = wh.table(name)
+    unknown = _unknown_row(wh.spark, merged, key, now, versioned)
+    if stored is not None and not (kept := stored.where(F.col(key) == -1)).isEmpty():
+        unknown = kept.select(unknown.columns)
+    with_unknown = dims.with_unknown_member(merged, unknown, key)
     return wh.versioned(name).commit(with_unknown)
 
 
@@ -375,9 +379,12 @@ def load_incremental(spark: SparkSession, src: Sources, root: str, now: dt.datet
             if after_step:
                 after_step(name)
         snapshot = wh.versioned("fact_race_weekend")
-        gp = batches["fact_race_result"].where(F.col("session_type") == 1)
-        weekend = race_weekend_from_facts(src.races, src.circuits, gp, batches["fact_qualifying"],
-                                          batches["fact_pit_stop"])
+        # From the stored facts: an extract may hold only rows that are new.
+        loaded = {name: wh.table(name) for name in ("fact_race_result", "fact_qualifying", "fact_pit_stop")}
+        loaded = {name: batches[name] if rows is None else rows for name, rows in loaded.items()}
+        gp = loaded["fact_race_result"].where(F.col("session_type") == 1)
+        weekend = race_weekend_from_facts(src.races, src.circuits, gp, loaded["fact_qualifying"],
+                                          loaded["fact_pit_stop"])
         current = snapshot.read()
         new_table, _ = upsert_changed(current, weekend, ["race_id"], [c for c in SNAPSHOT_COLUMNS if c != "race_id"],
                                       {"audit_key": F.lit(audit_key)})

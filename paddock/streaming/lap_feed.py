@@ -1,36 +1,46 @@
 """Lap-timing feed: append every lap row once to the lap table as it streams in.
 
-Exact resends are identical rows, including the time they were received, so a streaming
-deduplication keyed on every column with a watermark on ``received_at`` removes them while the
-watermark bounds the deduplication state. Late corrections carry a later ``received_at`` and
-differ from the original row, so they are kept. The file sink with a checkpoint commits each
-micro-batch exactly once, so restarts neither lose nor repeat rows.
+Exact resends are identical rows, including the time they were received. Each micro-batch drops
+them within itself and against the laps already landed for the same days of receipt, however late
+they come. Late corrections carry a later ``received_at`` and differ from the original row, so they
+are kept. A batch that is replayed after a stop finds its own rows landed and adds only the rest.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paddock.operators.incremental import missing_rows
+from paddock.operators.storage import path_exists
 from paddock.sources import SOURCE_SCHEMAS
 
 LAP_COLUMNS = ["race_id", "driver_id", "lap", "position", "time", "milliseconds", "received_at"]
 
 
-def lap_feed_query(spark: SparkSession, feed_folder: str, target: str, checkpoint: str,
-                   files_per_batch: int | None = None, watermark: str = "1 day"):
-    """Start the streaming append from Parquet feed files to ``target``; returns the query."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS["lap_times"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    laps = reader.parquet(feed_folder)
-    unique = laps.withWatermark("received_at", watermark).dropDuplicates(LAP_COLUMNS)
-    return (unique.writeStream.format("parquet").outputMode("append")
-            .option("path", target).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+def landed_laps(spark: SparkSession, target: str) -> DataFrame:
+    """The lap table, partitioned by the day each row was received."""
+    schema = SOURCE_SCHEMAS["lap_times"] + ", received_on date"
+    return spark.read.schema(schema).parquet(target)
 
 
 def append_lap_feed(spark: SparkSession, feed_folder: str, target: str, checkpoint: str,
-                    files_per_batch: int | None = None, watermark: str = "1 day") -> DataFrame:
+                    files_per_batch: int | None = None) -> DataFrame:
     """Process everything available in the feed, then return the appended lap table."""
-    lap_feed_query(spark, feed_folder, target, checkpoint, files_per_batch, watermark).awaitTermination()
-    return spark.read.schema(SOURCE_SCHEMAS["lap_times"]).parquet(target).select(*LAP_COLUMNS)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*LAP_COLUMNS).distinct().withColumn("received_on", F.to_date("received_at")).persist()
+        days = [r[0] for r in rows.select("received_on").distinct().collect()]
+        if path_exists(spark, target):
+            rows_new = missing_rows(rows, landed_laps(spark, target).where(F.col("received_on").isin(days)), LAP_COLUMNS)
+        else:
+            rows_new = rows
+        rows_new.write.mode("append").partitionBy("received_on").parquet(target)
+        rows.unpersist()
+
+    reader = spark.readStream.schema(SOURCE_SCHEMAS["lap_times"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    (reader.parquet(feed_folder).writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    return landed_laps(spark, target).select(*LAP_COLUMNS)

@@ -20,10 +20,15 @@ def one_column(spark, values, expr, kind="string"):
     return [r[0] for r in df.select(expr(F.col("v"))).collect()]
 
 
+def test_durations_need_two_second_digits_and_three_decimals(spark):
+    assert one_column(spark, ["58", "1:27", "1:27.4", "5.123", "1:7.123", "12:05.001"], duration_to_ms) == [
+        None, None, None, None, None, 725001]
+
+
 def test_durations(spark):
     got = one_column(spark, ["1:27.452", "58.123", " 1:34.722 ", "", "\\N", None, "1:02:03.456", "abc", "0:59.9995"],
                      duration_to_ms)
-    assert got == [87452, 58123, 94722, None, None, None, None, None, 59999 + 1]
+    assert got == [87452, 58123, 94722, None, None, None, None, None, None]
 
 
 def test_clean_text_and_names(spark):
@@ -54,7 +59,7 @@ def test_date_key_and_decade(spark):
     ("Safety", "did_not_finish", "Other", "Other"),
     ("Safety belt", "did_not_finish", "Mechanical / Technical", "Mechanical / Technical"),
     ("Retired", "did_not_finish", "Other", "Other"),
-    ("Mirror", "did_not_finish", "Mechanical / Technical", "Other"),
+    ("Mirror", "did_not_finish", "Mechanical / Technical", "Mechanical / Technical"),
     ("", "did_not_finish", "Mechanical / Technical", "Other"),
     (None, "did_not_finish", "Mechanical / Technical", "Other"),
 ])

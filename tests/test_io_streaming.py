@@ -85,6 +85,16 @@ def test_lap_feed_drops_resends_keeps_corrections(spark):
     assert results[0] == results[1] == expected
 
 
+def test_lap_feed_keeps_rows_that_arrive_days_late(spark):
+    t0 = dt.datetime(2024, 3, 10, 14, 0, 0)
+    rows = [(2, 9, 1, 1, "1:20.000", 80000, t0), (2, 9, 2, 1, "1:21.000", 81000, t0 - dt.timedelta(days=9))]
+    root = tempfile.mkdtemp(prefix="feed-")
+    for row in (rows[0], rows[1], rows[1]):
+        _feed(spark, [row], f"{root}/feed", 1)
+        out = append_lap_feed(spark, f"{root}/feed", f"{root}/laps", f"{root}/ckpt", 1)
+    assert sorted(r.lap for r in out.collect()) == [1, 2]
+
+
 def test_lap_feed_restart_does_not_repeat(spark):
     t0 = dt.datetime(2024, 3, 1, 14, 0, 0)
     rows = [(2, 9, lap, 1, "1:20.000", 80000, t0 + dt.timedelta(seconds=80 * lap)) for lap in range(1, 21)]
