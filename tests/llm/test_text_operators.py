@@ -1,6 +1,5 @@
 """Quality rules, passage removal, near-duplicates and packing against brute force on made-up texts."""
 
-import hashlib
 import itertools
 import os
 import random
@@ -9,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.llm import near_dedup, packing, quality_rules, substring_dedup
-from paddock.llm.near_dedup import group_near_duplicates, near_duplicates
+from paddock.llm import near_dedup, quality_rules
+from paddock.llm.near_dedup import near_duplicates
 from paddock.llm.packing import WordTokens, default_tokenizer, difference_partition, pack_documents, pack_lengths
 from paddock.llm.substring_dedup import remove_repeats
 from paddock.session import new_work_dir
