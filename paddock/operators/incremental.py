@@ -45,6 +45,20 @@ def missing_rows(src: DataFrame, target: DataFrame | None, keys: Sequence[str])
     return src.join(t, cond, "left_anti")
 
 
+def reload_members(stored: DataFrame | None, src: DataFrame, key: str, surrogate: str | None = None,
+                   order: Sequence[str | Column] | None = None) -> DataFrame:
+    """Reload a dimension: known ids take the new attributes and keep their surrogate key, new ones
+    get keys after the highest, in ``order``; ids missing from the source stay as they are."""
+    added = missing_rows(src, stored, [key])
+    if surrogate:
+        added = assign_keys(added, list(order or [key]), surrogate, start_after=_max_key(stored, surrogate))
+        added = added.select(F.col(surrogate).cast("int"), *src.columns)
+    if stored is None:
+        return added
+    known = src.join(stored.select(key, *([surrogate] if surrogate else [])), key).select(added.columns)
+    return known.unionByName(added).unionByName(missing_rows(stored, src, [key]))
+
+
 def _max_key(df: DataFrame | None, key: str) -> int:
     if df is None:
         return 0
@@ -54,18 +68,20 @@ def _max_key(df: DataFrame | None, key: str) -> int:
 
 def scd1_merge(dim: DataFrame | None, src: DataFrame, key: str, attrs: Sequence[str], now: dt.datetime,
                surrogate: str | None = None, inserted: str = "row_inserted_at",
-               updated: str = "row_updated_at") -> DataFrame:
+               updated: str = "row_updated_at", order: Sequence[str | Column] | None = None) -> DataFrame:
     """Type 1 merge: insert new ids, overwrite changed attributes, never delete.
 
     Surrogate keys and insert times stay; the update time moves only when an attribute
-    changes (compared null-safely). New members get keys after the highest existing one.
+    changes (compared null-safely). New members get keys after the highest existing one, in
+    ``order`` (by default that of their ids).
     """
+    order = list(order or [key])
     ts = F.lit(now).cast("timestamp")
     new = src.select(key, *attrs)
     if dim is None:
         rows = new.withColumn(inserted, ts).withColumn(updated, ts)
         if surrogate:
-            rows = assign_keys(rows, [key], surrogate)
+            rows = assign_keys(rows, order, surrogate)
         return rows
     s = new.select(key, *[F.col(c).alias(f"_new_{c}") for c in attrs]).withColumn("_in_src", F.lit(True))
     joined = dim.join(s, key, "left")
@@ -77,7 +93,7 @@ def scd1_merge(dim: DataFrame | None, src: DataFrame, key: str, attrs: Sequence[
     ).select(*dim.columns)
     added = missing_rows(new, dim, [key]).withColumn(inserted, ts).withColumn(updated, ts)
     if surrogate:
-        added = assign_keys(added, [key], surrogate, start_after=_max_key(dim, surrogate))
+        added = assign_keys(added, order, surrogate, start_after=_max_key(dim, surrogate))
     return kept.unionByName(added, allowMissingColumns=True).select(*dim.columns)
 
 

@@ -44,6 +44,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match a glob pattern and whose write has ended."""
+    fs, p = _fs(spark, f"{pattern}/_SUCCESS")
+    return sorted(str(s.getPath().getParent()) for s in fs.globStatus(p) or [])
+
+
 class VersionedTable:
     """A table kept as ``<root>/version=<n>`` folders; the highest complete version is current."""
 

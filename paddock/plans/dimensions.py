@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions import (
@@ -196,9 +196,14 @@ def race_attributes(races: DataFrame, sprint_results: DataFrame) -> DataFrame:
     )
 
 
+def race_order() -> list[Column]:
+    """Races are numbered by season and round."""
+    return [F.asc_nulls_last("season"), F.asc_nulls_last("round"), F.asc("race_id")]
+
+
 def dim_race(races: DataFrame, sprint_results: DataFrame) -> DataFrame:
     attrs = race_attributes(races, sprint_results)
-    keyed = assign_keys(attrs, [F.asc_nulls_last("season"), F.asc_nulls_last("round"), F.asc("race_id")], "race_key")
+    keyed = assign_keys(attrs, race_order(), "race_key")
     return keyed.select(F.col("race_key").cast("int"), *attrs.columns)
 
 

@@ -17,7 +17,7 @@ from paddock.plans import dimensions as dims
 from paddock.plans import facts, history
 from paddock.plans.snapshot import SNAPSHOT_COLUMNS, race_weekend_from_facts
 from paddock.session import checkpoint_root
-from paddock.sources import Sources
+from paddock.sources import SOURCE_TABLES, Sources
 from paddock.sources.files import export_csv
 from paddock.sources.jdbc import write_table
 
@@ -279,9 +279,9 @@ def load_dimensions(wh: Warehouse, src: Sources, now: dt.datetime) -> dict[str,
         missing = dims.add_missing_days(existing, wanted)
         return dates.commit(existing.unionByName(missing)) if missing.limit(1).count() else existing
 
-    def type1(name: str, attrs: DataFrame, natural: str, key: str) -> DataFrame:
+    def type1(name: str, attrs: DataFrame, natural: str, key: str, order=None) -> DataFrame:
         cols = [c for c in attrs.columns if c != natural]
-        merged = scd1_merge(_known(wh.table(name), key), attrs, natural, cols, now, surrogate=key)
+        merged = scd1_merge(_known(wh.table(name), key), attrs, natural, cols, now, surrogate=key, order=order)
         return _merge_dimension(wh, name, merged, key, now, versioned=False)
 
     def type2(name: str, attrs: DataFrame, natural: str, key: str, t1: list[str], t2: list[str]) -> DataFrame:
@@ -294,7 +294,7 @@ def load_dimensions(wh: Warehouse, src: Sources, now: dt.datetime) -> dict[str,
         "dim_circuit": lambda: type1("dim_circuit", dims.circuit_attributes(src.circuits), "circuit_id",
                                      "circuit_key"),
         "dim_race": lambda: type1("dim_race", dims.race_attributes(src.races, src.sprint_results), "race_id",
-                                  "race_key"),
+                                  "race_key", dims.race_order()),
         "dim_status": lambda: type1("dim_status", dims.dim_status_groups(src.finish_statuses), "status_id",
                                     "status_key"),
         "dim_driver": lambda: type2("dim_driver", history.driver_versioned_attributes(src.drivers), "driver_id",
@@ -351,12 +351,29 @@ def fact_batches(src: Sources, dimensions: dict[str, DataFrame]) -> dict[str, Da
     }
 
 
+def check_source_keys(src: Sources) -> None:
+    """Raise unless the first column of every source table is filled and holds no value twice.
+
+    Laps and stops have no such key: their resends are dropped while loading.
+    """
+    def broken(name: str) -> str | None:
+        key = src.table(name).columns[0]
+        counts = src.table(name).groupBy(key).count()
+        return None if counts.where((F.col("count") > 1) | F.col(key).isNull()).isEmpty() else f"{name}.{key}"
+
+    keyed = [name for name in SOURCE_TABLES if name not in ("lap_times", "pit_stops")]
+    found = [b for b in run_all({name: (lambda name=name: broken(name)) for name in keyed}).values() if b]
+    if found:
+        raise ValueError(f"repeated or missing source keys: {', '.join(found)}")
+
+
 def load_incremental(spark: SparkSession, src: Sources, root: str, now: dt.datetime,
                      after_step: Callable[[str], None] | None = None,
                      clock: Callable[[], dt.datetime] | None = None) -> DataFrame:
     """Audited incremental load; returns the run's audit row.
 
-    The audit row is written 'Running' first; dimensions are merged, facts append the rows whose
+    The audit row is written 'Running' first. A delivery with a repeated or missing source key is
+    refused before any table changes. Then dimensions are merged, facts append the rows whose
     grain is absent (with the run's audit key), then the race-weekend snapshot is upserted.
     The row ends 'Succeeded' with the rows inserted, or 'Failed' with the error message, and the
     error is raised again. A failed run is repaired by running it again: rows already appended
@@ -369,6 +386,7 @@ def load_incremental(spark: SparkSession, src: Sources, root: str, now: dt.datet
     wh.record(audit_key, now, None, "Running", None, None, 1)
     ended = clock or dt.datetime.now
     try:
+        check_source_keys(src)
         dimensions = load_dimensions(wh, src, now)
         inserted = 0
         batches = fact_batches(src, dimensions)

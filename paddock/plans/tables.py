@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.mappings import CONTINENT_BY_COUNTRY, COUNTRY_BY_NATIONALITY
+from paddock.operators.incremental import reload_members
+from paddock.operators.storage import VersionedTable
 from paddock.plans import dimensions as dims
 from paddock.plans import facts, snapshot
 from paddock.plans.facts import (
@@ -23,7 +25,7 @@ from paddock.plans.facts import (
     sql_full_name,
     sql_ms,
 )
-from paddock.session import new_work_dir
+from paddock.session import checkpoint_root, new_work_dir
 from paddock.sources import read_sources
 
 
@@ -45,12 +47,23 @@ def stored(df: DataFrame, name: str, partition_by: dict[str, object] | None = No
     writer.parquet(path)
     return spark.read.parquet(path).select(*columns)
 
+
+def reloaded(spark: SparkSession, name: str, root: str | None, merge) -> DataFrame:
+    """Write the next version of the table at ``root`` (a fresh one by default) as ``merge`` makes
+    it from the stored rows, and return it read back."""
+    table = VersionedTable(spark, root or f"{new_work_dir(spark, name)}/{name}")
+    checkpoint_root(spark)
+    return table.commit(merge(table.read()))
+
+
 # ---------------------------------------------------------------- dimensions
 
 
-def calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Date dimension over the whole years spanned by race dates."""
-    return stored(dims.race_calendar(read_sources(spark, folder).races), "calendar_dimension")
+def calendar_dimension(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Date dimension over the whole years spanned by race dates; a later run adds only new days."""
+    days = dims.race_calendar(read_sources(spark, folder).races)
+    return reloaded(spark, "calendar_dimension", root,
+                    lambda old: days if old is None else old.unionByName(dims.add_missing_days(old, days)))
 
 
 CALENDAR_DIMENSION_SQL = f"""
@@ -112,9 +125,12 @@ FROM constructors
 """
 
 
-def dim_race(spark: SparkSession, folder: str) -> DataFrame:
+def dim_race(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Race dimension; a reload of the table at ``root`` keeps the keys of its races."""
     src = read_sources(spark, folder)
-    return stored(dims.dim_race(src.races, src.sprint_results), "dim_race")
+    races = dims.race_attributes(src.races, src.sprint_results)
+    return reloaded(spark, "dim_race", root,
+                    lambda old: reload_members(old, races, "race_id", "race_key", dims.race_order()))
 
 
 DIM_RACE_SQL = f"""
@@ -141,8 +157,10 @@ FROM finish_statuses
 """
 
 
-def dim_status_groups(spark: SparkSession, folder: str) -> DataFrame:
-    return stored(dims.dim_status_groups(read_sources(spark, folder).finish_statuses), "dim_status_groups")
+def dim_status_groups(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Status dimension; a reload adds new ids, overwrites changed ones and deletes none."""
+    statuses = dims.dim_status_groups(read_sources(spark, folder).finish_statuses)
+    return reloaded(spark, "dim_status_groups", root, lambda old: reload_members(old, statuses, "status_id"))
 
 
 def _sql_any(s: str, words) -> str:

@@ -19,7 +19,7 @@ def data_dir(scale: str) -> str:
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in SOURCE_TABLES:
+    for name in [*SOURCE_TABLES, "constructor_results"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 

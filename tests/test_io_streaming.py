@@ -121,3 +121,32 @@ def test_typed_read_of_staged_text(spark):
                            T.StructField("s", T.StringType())])
     got = sorted(read_csv(spark, f"{root}/t", schema).collect(), key=lambda r: (r.n is None, r.n or 0))
     assert [tuple(r) for r in got] == [(7, dt.date(2024, 3, 2), "x"), (8, None, "NA"), (None, None, None)]
+
+
+def test_race_weekend_stream_survives_an_interrupted_batch_and_a_restart(spark):
+    from oracle import data_dir
+    from paddock.plans.snapshot import fact_race_weekend
+    from paddock.sources import read_sources
+    from paddock.streaming.race_weekend import STREAMED, keep_race_weekend_current
+
+    src = read_sources(spark, data_dir("sf0.001"))
+    root = tempfile.mkdtemp(prefix="weekend-")
+    folders = {name: f"{root}/feed/{name}" for name in STREAMED}
+    half = {name: src.table(name).where("race_id % 2 = 0") for name in STREAMED}
+    for name in STREAMED:
+        half[name].coalesce(1).write.parquet(folders[name])
+    # What an interrupted write leaves: some rows of the first batch, without the mark of a finished write.
+    (src.results.limit(5).withColumn("race_bucket", F.lit(0)).write.partitionBy("race_bucket")
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .parquet(f"{root}/state/landed/results/batch_id=0/attempt=0"))
+
+    def run():
+        return sorted(keep_race_weekend_current(spark, src, folders, f"{root}/state", f"{root}/ckpt").collect(), key=str)
+
+    empty = {"sprint_results": src.sprint_results.limit(0)}
+    assert run() == sorted(fact_race_weekend(src.replace(**half, **empty)).collect(), key=str)
+    for name in STREAMED:
+        src.table(name).where("race_id is null or race_id % 2 <> 0").coalesce(1).write.mode("append").parquet(folders[name])
+    whole = sorted(fact_race_weekend(src).collect(), key=str)
+    assert run() == whole
+    assert run() == whole

@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import assert_same, data_dir
-from paddock.plans import analysis, cube, jobs, quality, tables
+from paddock.plans import analysis, cube, jobs, quality, racecraft, tables
 
 CASES = [
     (tables, ["calendar_dimension", "dim_race", "dim_circuit", "dim_driver", "dim_constructor", "dim_status_coarse",
@@ -19,6 +19,7 @@ CASES = [
                 "champions", "fastest_pit_team_flagged", "pole_to_win", "home_advantage", "wins_by_continent",
                 "circuit_best_laps", "qualifying_gap", "title_race", "constructor_reliability",
                 "lap_pace_by_stint"]),
+    (racecraft, ["overtaking_by_circuit", "teammate_qualifying_duel", "race_lap_chart", "reconcile_team_points"]),
     (quality, ["check_unique_keys", "check_foreign_keys", "check_column_rules", "check_hierarchies",
                "season_points_check"]),
 ]

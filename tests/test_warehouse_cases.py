@@ -2,10 +2,12 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import data_dir
-from paddock.plans import analysis, facts, loads, snapshot
+from paddock.operators.incremental import reload_members
+from paddock.plans import analysis, facts, loads, snapshot, tables
 from paddock.sources import SOURCE_SCHEMAS, Sources, read_sources
 
 
@@ -137,3 +139,28 @@ def test_split_loads_equal_one_load(spark):
         a = loads.Warehouse(spark, one).table(name).drop("audit_key")
         b = loads.Warehouse(spark, split).table(name).drop("audit_key")
         assert sorted(a.collect()) == sorted(b.collect()), name
+
+
+def test_load_with_a_repeated_key_changes_nothing(spark):
+    src = small_sources(spark)
+    root = tempfile.mkdtemp(prefix="warehouse-")
+    loads.load_incremental(spark, src, root, dt.datetime(2024, 1, 1))
+    before = loads.Warehouse(spark, root).counts().collect()
+    with pytest.raises(ValueError, match="results.result_id"):
+        loads.load_incremental(spark, src.replace(results=src.results.union(src.results)), root, dt.datetime(2024, 1, 2))
+    assert loads.Warehouse(spark, root).counts().collect() == before
+    statuses = [r.batch_status for r in loads.Warehouse(spark, root).audit().collect()]
+    assert statuses == ["Succeeded", "Failed"]
+
+
+def test_reload_keeps_keys_and_members(spark):
+    old = spark.createDataFrame([(1, 10, "a"), (2, 20, "b")], "k int, id int, name string")
+    src = spark.createDataFrame([(5, "e"), (20, "B"), (3, "c")], "id int, name string")
+    got = reload_members(old, src, "id", "k", [F.desc("id")])
+    assert sorted(map(tuple, got.collect())) == [(1, 10, "a"), (2, 20, "B"), (3, 5, "e"), (4, 3, "c")]
+
+
+def test_race_keys_survive_a_reload(spark):
+    root = tempfile.mkdtemp(prefix="dim-race-")
+    first = tables.dim_race(spark, data_dir("sf0.001"), root).collect()
+    assert sorted(tables.dim_race(spark, data_dir("sf0.001"), root).collect(), key=str) == sorted(first, key=str)
