@@ -7,6 +7,8 @@ append-only folders. Paths are whatever the caller passes; nothing is ever delet
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +52,12 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().getParent()) for s in fs.globStatus(p) or [])
 
 
+def by_partition(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring the rows of each table partition together before a write, so that not every task
+    writes a file for every partition; large partitions are split over tasks."""
+    return df.hint("rebalance", *columns) if columns else df
+
+
 class VersionedTable:
     """A table kept as ``<root>/version=<n>`` folders; the highest complete version is current."""
 
@@ -81,7 +89,7 @@ class VersionedTable:
         """
         v = (self.current_version() or 0) + 1
         path = f"{self.root}/version={v}"
-        writer = df.write.mode("errorifexists")
+        writer = by_partition(df, partition_by).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

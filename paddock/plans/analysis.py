@@ -18,7 +18,6 @@ from paddock.operators.analytics import (
     best_per_group,
     conditional_rate,
     half_up_percent,
-    pivot_measure,
     rank_within,
     share_of_parent,
     top_n,
@@ -348,29 +347,28 @@ GROUP BY 1
 # ---------------------------------------------------------------- cross-tabs
 
 
-def _top_names(rows: DataFrame, constructors: DataFrame, n: int, trimmed: bool) -> DataFrame:
-    """The ``n`` constructor names with the most wins (ties by name), as a one-column frame."""
-    name = clean_text("name") if trimmed else F.col("name")
-    named = rows.join(constructors.select("constructor_id", name.alias("constructor_name")), "constructor_id")
-    wins = named.groupBy("constructor_name").agg(F.sum("is_win").alias("_wins"))
-    return top_n(wins, [F.desc("_wins"), F.asc_nulls_last("constructor_name")], n).select("constructor_name")
+def _wins_across(rows: DataFrame, constructors: DataFrame, column: str, names: dict[str, str],
+                 teams: Sequence[str] | None) -> DataFrame:
+    """Wins per team name with a column for each value of ``column``, as ``names`` calls it.
 
-
-def _chosen_names(spark: SparkSession, teams: Sequence[str] | None, default: DataFrame) -> DataFrame:
+    Every name is summed in one pass; the teams (default: the five with most wins) are then taken
+    from that small result.
+    """
+    named = rows.join(constructors.select("constructor_id", F.col("name").alias("constructor_name")), "constructor_id")
+    wins = named.groupBy("constructor_name").agg(F.sum("is_win").alias("_wins"), *[
+        F.sum(F.when(F.col(column) == value, F.col("is_win"))).alias(name) for value, name in names.items()])
     if teams is None:
-        return default
-    return spark.createDataFrame([(t,) for t in teams], "constructor_name string")
+        wins = top_n(wins, [F.desc("_wins"), F.asc_nulls_last("constructor_name")], 5)
+    else:
+        wins = wins.where(F.col("constructor_name").isin(list(teams)))
+    return wins.where(F.col("constructor_name").isNotNull()).drop("_wins")
 
 
 def wins_by_decade(spark: SparkSession, folder: str, teams: Sequence[str] | None = None) -> DataFrame:
     """Grand Prix wins of chosen teams (default: the five with most wins) by decade."""
     src = read_sources(spark, folder)
-    rows = facts.fact_result_basic(src)
-    chosen = _chosen_names(spark, teams, _top_names(rows, src.constructors, 5, trimmed=False))
-    named = rows.join(src.constructors.select("constructor_id", F.col("name").alias("constructor_name")),
-                      "constructor_id").join(chosen, "constructor_name", "left_semi")
-    return pivot_measure(named, ["constructor_name"], "race_decade", DECADES, F.sum("is_win"),
-                         [f"w_{d}" for d in DECADES]).orderBy("constructor_name")
+    return _wins_across(facts.fact_result_basic(src), src.constructors, "race_decade",
+                        {d: f"w_{d}" for d in DECADES}, teams).orderBy("constructor_name")
 
 
 WINS_BY_DECADE_SQL = f"""
@@ -388,15 +386,10 @@ def wins_by_continent(spark: SparkSession, folder: str, teams: Sequence[str] | N
     """Grand Prix wins of chosen teams by circuit continent, most European wins first."""
     src = read_sources(spark, folder)
     gp = facts.fact_result(src).where(F.col("session_type") == 1)
-    chosen = _chosen_names(spark, teams, _top_names(gp, src.constructors, 5, trimmed=False))
     continents = circuit_attributes(src.circuits).select("circuit_id", "continent")
-    named = (gp.join(src.constructors.select("constructor_id", F.col("name").alias("constructor_name")),
-                     "constructor_id")
-             .join(chosen, "constructor_name", "left_semi")
-             .join(continents, "circuit_id"))
-    names = [c.lower().replace(" ", "_") for c in CONTINENTS]
-    out = pivot_measure(named, ["constructor_name"], "continent", CONTINENTS, F.sum("is_win"), names)
-    return out.orderBy(F.desc_nulls_last("europe"), "constructor_name")
+    names = {c: c.lower().replace(" ", "_") for c in CONTINENTS}
+    out = _wins_across(gp.join(continents, "circuit_id", "left"), src.constructors, "continent", names, teams)
+    return out.where(F.coalesce(*names.values()).isNotNull()).orderBy(F.desc_nulls_last("europe"), "constructor_name")
 
 
 WINS_BY_CONTINENT_SQL = """
@@ -435,8 +428,8 @@ GROUP BY 1 ORDER BY europe DESC NULLS LAST, constructor_name
 def qualifying_gap(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
     """Mean gap to the race's fastest qualifier in percent per team name for one year."""
     src = read_sources(spark, folder)
-    rows = (facts.fact_qualifying(src)
-            .join(src.races.where(F.col("year") == year).select("race_id"), "race_id", "left_semi")
+    season = src.races.where(F.col("year") == year).select("race_id")
+    rows = (facts.fact_qualifying(src.replace(qualifying=src.qualifying.join(season, "race_id", "left_semi")))
             .join(src.constructors.select("constructor_id", F.col("name").alias("constructor_name")),
                   "constructor_id"))
     out = rows.groupBy("constructor_name").agg(F.avg("gap_to_pole_pct").alias("_avg"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.mappings import CONTINENT_BY_COUNTRY, COUNTRY_BY_NATIONALITY
 from paddock.operators.incremental import reload_members
-from paddock.operators.storage import VersionedTable
+from paddock.operators.storage import VersionedTable, by_partition
 from paddock.plans import dimensions as dims
 from paddock.plans import facts, snapshot
 from paddock.plans.facts import (
@@ -41,7 +41,7 @@ def stored(df: DataFrame, name: str, partition_by: dict[str, object] | None = No
     writer_df = df
     for col_name, expr in (partition_by or {}).items():
         writer_df = writer_df.withColumn(col_name, expr)
-    writer = writer_df.write.mode("errorifexists")
+    writer = by_partition(writer_df, list(partition_by or {})).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
