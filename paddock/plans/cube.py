@@ -8,8 +8,9 @@ each query.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions import clean_text, decade_of_year, full_name
@@ -17,6 +18,8 @@ from paddock.functions.status import COARSE_GROUPS, DID_NOT_FINISH, FINISHED, LA
 from paddock.operators import olap
 from paddock.operators.analytics import drill_across as combine_facts
 from paddock.operators.analytics import top_n
+from paddock.operators.parallel import run_all
+from paddock.operators.storage import VersionedTable
 from paddock.plans import facts
 from paddock.plans.dimensions import circuit_attributes, constructor_attributes, status_coarse_attributes
 from paddock.plans.facts import (
@@ -29,7 +32,9 @@ from paddock.plans.facts import (
     sql_decade,
     sql_full_name,
 )
+from paddock.plans.loads import basic_dimensions
 from paddock.plans.tables import stored
+from paddock.session import new_work_dir
 from paddock.sources import read_sources
 
 def _rows():
@@ -37,15 +42,45 @@ def _rows():
     return F.count(F.lit(1))
 
 
-def _result_measures():
-    """The ten stored race-result measures."""
-    return [
-        _rows().alias("entries"), F.sum("points").alias("points"), F.sum("laps").cast("long").alias("laps"),
-        F.sum("is_win").cast("long").alias("wins"), F.sum("is_podium").cast("long").alias("podiums"),
-        F.sum("is_finished").cast("long").alias("finishes"), F.min("grid").alias("min_grid"),
-        F.min("position").alias("min_position"), F.min("race_ms").alias("min_race_ms"),
-        F.min("fastest_lap_ms").alias("min_fastest_lap_ms"),
-    ]
+# How each stored measure is made from the columns of its fact; "count" counts fact rows.
+MEASURES: dict[str, dict[str, tuple[str, str | None]]] = {
+    "result": {
+        "entries": ("count", None), "points": ("sum", "points"), "laps": ("sum", "laps"), "wins": ("sum", "is_win"),
+        "podiums": ("sum", "is_podium"), "finishes": ("sum", "is_finished"), "min_grid": ("min", "grid"),
+        "min_position": ("min", "position"), "min_race_ms": ("min", "race_ms"),
+        "min_fastest_lap_ms": ("min", "fastest_lap_ms"),
+    },
+    "qualifying": {
+        "entries": ("count", None), "min_position": ("min", "position"), "min_q1_ms": ("min", "q1_ms"),
+        "min_q2_ms": ("min", "q2_ms"), "min_q3_ms": ("min", "q3_ms"), "min_best_lap_ms": ("min", "best_lap_ms"),
+    },
+    "lap": {
+        "laps": ("count", None), "total_ms": ("sum", "milliseconds"), "min_ms": ("min", "milliseconds"),
+        "min_position": ("min", "position"),
+    },
+    "pit_stop": {
+        "stops": ("count", None), "total_ms": ("sum", "milliseconds"), "min_ms": ("min", "milliseconds"),
+        "min_lap": ("min", "lap"),
+    },
+    # Standings are cumulative over a season, so they are never summed.
+    "driver_standing": {
+        "snapshots": ("count", None), "best_position": ("min", "position"), "max_points": ("max", "points"),
+        "max_wins": ("max", "wins"),
+    },
+}
+AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
+
+
+def _measures(group: str) -> list[Column]:
+    """The stored measures of a group, computed from fact rows."""
+    return [(_rows() if how == "count" else AGGREGATES[how](column)).alias(name)
+            for name, (how, column) in MEASURES[group].items()]
+
+
+def _rolled_up(group: str) -> list[Column]:
+    """The same measures, computed from stored cells: counts add up like sums."""
+    return [AGGREGATES["sum" if how == "count" else how](name).alias(name)
+            for name, (how, _) in MEASURES[group].items()]
 
 
 _RESULT_MEASURE_COLUMNS = """count(*) AS entries, sum(points) AS points, sum(laps) AS laps, sum(is_win) AS wins,
@@ -58,7 +93,7 @@ _RESULT_MEASURE_COLUMNS = """count(*) AS entries, sum(points) AS points, sum(lap
 def result_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The ten stored race-result measures by race year."""
     src = read_sources(spark, folder)
-    return facts.fact_result_basic(src).groupBy(F.col("race_year").alias("year")).agg(*_result_measures())
+    return facts.fact_result_basic(src).groupBy(F.col("race_year").alias("year")).agg(*_measures("result"))
 
 
 RESULT_MEASURES_SQL = f"""
@@ -71,7 +106,7 @@ def process_result_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The result partition of the cube: the ten measures for every non-empty cell of its six keys."""
     src = read_sources(spark, folder)
     keys = ["date_key", "race_id", "circuit_id", "driver_id", "constructor_id", "status_id"]
-    cells = facts.fact_result_basic(src).groupBy(*keys).agg(*_result_measures())
+    cells = facts.fact_result_basic(src).groupBy(*keys).agg(*_measures("result"))
     return stored(cells, "result_cube_partition")
 
 
@@ -82,13 +117,61 @@ FROM f GROUP BY 1, 2, 3, 4, 5, 6
 """
 
 
+def process_whole_cube(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store all five measure groups as partitions and read every measure by race year from them.
+
+    The dimensions are written first. A partition has a cell for each combination of its dimension
+    keys that has rows. Processing again writes the next version of every table at ``root``.
+    """
+    src = read_sources(spark, folder)
+    root = root or new_work_dir(spark, "cube")
+    races = basic_dimensions(spark, src, root)["dim_race"].select("race_id", F.col("season").alias("year"))
+    partitions = {
+        "result": (facts.fact_result_basic(src), ["race_id", "circuit_id", "driver_id", "constructor_id", "status_id"]),
+        "qualifying": (facts.basic_qualifying(src), ["race_id", "driver_id", "constructor_id"]),
+        "lap": (facts.basic_laps(src), ["race_id", "circuit_id", "driver_id"]),
+        "pit_stop": (facts.basic_pit_stops(src), ["race_id", "driver_id", "constructor_id"]),
+        "driver_standing": (facts.basic_driver_standings(src), ["race_id", "driver_id"]),
+    }
+
+    def process(group: str) -> DataFrame:
+        rows, keys = partitions[group]
+        return VersionedTable(spark, f"{root}/{group}_partition").commit(rows.groupBy(*keys).agg(*_measures(group)))
+
+    stored_cells = run_all({group: (lambda group=group: process(group)) for group in partitions})
+
+    def by_year(group: str) -> DataFrame:
+        names = list(MEASURES[group])
+        totals = stored_cells[group].join(races, "race_id").groupBy("year").agg(*_rolled_up(group))
+        values = totals.select("year", *(F.col(name).cast("decimal(24,2)").alias(name) for name in names))
+        return values.unpivot("year", names, "measure", "value").select(
+            F.lit(group).alias("measure_group"), "year", "measure", "value")
+
+    return reduce(DataFrame.unionByName, map(by_year, partitions))
+
+
+def _by_year_sql(group: str, rows: str) -> str:
+    """Each measure of a group by race year, straight from its fact rows."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{group}' AS measure_group, year, '{name}' AS measure, "
+        f"CAST({'count(*)' if how == 'count' else f'{how}({column})'} AS DECIMAL(24,2)) AS value FROM ({rows}) GROUP BY year"
+        for name, (how, column) in MEASURES[group].items())
+
+
+PROCESS_WHOLE_CUBE_SQL = "\nUNION ALL\n".join(_by_year_sql(group, rows) for group, rows in {
+    "result": f"SELECT *, race_year AS year FROM ({FACT_RESULT_BASIC_SQL})",
+    "qualifying": BASIC_QUALIFYING_SQL,
+    "lap": BASIC_LAPS_SQL,
+    "pit_stop": BASIC_PIT_STOPS_SQL,
+    "driver_standing": """SELECT s.*, ra.year FROM driver_standings s JOIN races ra ON s.race_id = ra.race_id
+                          WHERE s.driver_id IN (SELECT driver_id FROM drivers)""",
+}.items())
+
+
 def qualifying_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The six stored qualifying measures by race year."""
     src = read_sources(spark, folder)
-    return facts.basic_qualifying(src).groupBy("year").agg(
-        _rows().alias("entries"), F.min("position").alias("min_position"), F.min("q1_ms").alias("min_q1_ms"),
-        F.min("q2_ms").alias("min_q2_ms"), F.min("q3_ms").alias("min_q3_ms"),
-        F.min("best_lap_ms").alias("min_best_lap_ms"))
+    return facts.basic_qualifying(src).groupBy("year").agg(*_measures("qualifying"))
 
 
 QUALIFYING_MEASURES_SQL = f"""
@@ -102,9 +185,7 @@ FROM q GROUP BY 1
 def lap_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The four stored lap measures per circuit; total time is a 64-bit sum."""
     src = read_sources(spark, folder)
-    return facts.basic_laps(src).groupBy("circuit_id").agg(
-        _rows().alias("laps"), F.sum("milliseconds").cast("long").alias("total_ms"),
-        F.min("milliseconds").alias("min_ms"), F.min("position").alias("min_position"))
+    return facts.basic_laps(src).groupBy("circuit_id").agg(*_measures("lap"))
 
 
 LAP_MEASURES_SQL = f"""
@@ -118,9 +199,7 @@ FROM l GROUP BY 1
 def pit_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The four stored pit-stop measures per race year (outliers included)."""
     src = read_sources(spark, folder)
-    return facts.basic_pit_stops(src).groupBy("year").agg(
-        _rows().alias("stops"), F.sum("milliseconds").cast("long").alias("total_ms"),
-        F.min("milliseconds").alias("min_ms"), F.min("lap").alias("min_lap"))
+    return facts.basic_pit_stops(src).groupBy("year").agg(*_measures("pit_stop"))
 
 
 PIT_MEASURES_SQL = f"""
@@ -133,9 +212,7 @@ FROM p GROUP BY 1
 def standing_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The four stored standing measures per driver; cumulative values use max, never sum."""
     src = read_sources(spark, folder)
-    return facts.basic_driver_standings(src).groupBy("driver_id").agg(
-        _rows().alias("snapshots"), F.min("position").alias("best_position"),
-        F.max("points").alias("max_points"), F.max("wins").alias("max_wins"))
+    return facts.basic_driver_standings(src).groupBy("driver_id").agg(*_measures("driver_standing"))
 
 
 STANDING_MEASURES_SQL = """

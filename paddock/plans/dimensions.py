@@ -131,15 +131,6 @@ def dim_driver(drivers: DataFrame) -> DataFrame:
     return keyed.select(F.col("driver_key").cast("int"), *attrs.columns)
 
 
-def with_unknown_driver(dim: DataFrame) -> DataFrame:
-    """The driver dimension plus the single unknown member, key -1, that failed lookups use."""
-    spark = dim.sparkSession
-    unknown = spark.createDataFrame(
-        [(-1, None, UNKNOWN, UNKNOWN, UNKNOWN)],
-        "driver_key int, driver_id bigint, full_name string, nationality string, nationality_country string")
-    return with_unknown_member(dim, unknown, "driver_key")
-
-
 def with_unknown_member(dim: DataFrame, unknown_row: DataFrame, key: str) -> DataFrame:
     """Add the -1 row once: an existing -1 row is kept and no second one is added."""
     known = dim.where(F.col(key) != -1)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from paddock.functions import clean_text
 from paddock.operators.parallel import run_all
 from paddock.plans import loads
 from paddock.plans.facts import BASIC_LAPS_SQL, BASIC_PIT_STOPS_SQL, BASIC_QUALIFYING_SQL, FACT_RESULT_BASIC_SQL
+from paddock.plans.quality import reference_violations, unique_key_violations
 from paddock.session import new_work_dir
 from paddock.sources import SOURCE_SCHEMAS, SOURCE_TABLES, read_sources
 from paddock.sources.files import stage_csv as stage_csv_text
@@ -111,23 +113,27 @@ def null_profile(df: DataFrame, table: str) -> DataFrame:
                       F.explode(cells).alias("c")).select("table_name", "c.column_name", "rows", "c.nulls")
 
 
-def clean_source_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Write one cleaned, typed table per source and report nulls per column."""
+def clean_source_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write one cleaned, typed table per source and report nulls per column.
+
+    Keys are checked on the typed tables; what breaks them is written beside the tables, as
+    ``repeated_keys`` and ``orphan_references``.
+    """
     src = read_sources(spark, folder)
-    root = new_work_dir(spark, "typed-sources")
+    root = root or new_work_dir(spark, "typed-sources")
 
     def clean(name: str) -> DataFrame:
         path = f"{root}/{name}"
         clean_table(src.table(name)).write.parquet(path)
-        return null_profile(spark.read.parquet(path), name)
-
-    reports = run_all({name: (lambda name=name: clean(name)) for name in SOURCE_TABLES})
-    out = reports[SOURCE_TABLES[0]]
-    for name in SOURCE_TABLES[1:]:
-        out = out.unionByName(reports[name])
-    return out
-
-
+        return spark.read.parquet(path)
+
+    typed = run_all({name: (lambda name=name: clean(name)) for name in SOURCE_TABLES})
+    cleaned = src.replace(**typed)
+    run_all({
+        "repeated_keys": lambda: unique_key_violations(cleaned).write.parquet(f"{root}/repeated_keys"),
+        "orphan_references": lambda: reference_violations(cleaned).write.parquet(f"{root}/orphan_references"),
+    })
+    return reduce(DataFrame.unionByName, (null_profile(typed[name], name) for name in SOURCE_TABLES))
 
 
 # ---------------------------------------------------------------- equivalent SQL (DuckDB)

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.incremental import append_new, scd1_merge, scd2_merge, upsert_changed
+from paddock.operators.incremental import append_new, reload_members, scd1_merge, scd2_merge, upsert_changed
 from paddock.operators.parallel import run_all
 from paddock.operators.storage import AppendOnlyTable, VersionedTable
 from paddock.plans import dimensions as dims
@@ -47,11 +47,10 @@ def _counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- basic star
 
 
-def load_basic_star(spark: SparkSession, src: Sources, root: str) -> dict[str, DataFrame]:
-    """Full reload of the basic star: six dimensions, then five facts whose rows must match
-    every dimension (inner lookups); every table is replaced and keys restart at 1."""
+def basic_dimensions(spark: SparkSession, src: Sources, root: str) -> dict[str, DataFrame]:
+    """Write the six dimensions of the basic star; keys restart at 1."""
     checkpoint_root(spark)
-    out: dict[str, DataFrame] = run_all({
+    return run_all({
         "dim_date": lambda: _replace(dims.calendar(spark, dt.date(1950, 1, 1), dt.date(2024, 12, 31)),
                                      f"{root}/dim_date"),
         "dim_race": lambda: _replace(dims.dim_race(src.races, src.sprint_results), f"{root}/dim_race"),
@@ -61,15 +60,23 @@ def load_basic_star(spark: SparkSession, src: Sources, root: str) -> dict[str, D
         "dim_status": lambda: _replace(dims.dim_status_coarse(src.finish_statuses), f"{root}/dim_status"),
     })
 
+
+def basic_results(src: Sources, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Grand Prix results that match every dimension, with the surrogate keys of all five."""
+    results = facts.fact_result_basic(src).select(*facts.FACT_RESULT_BASIC_COLUMNS)
+    for member in ("race", "circuit", "driver", "constructor", "status"):
+        results = results.join(_keys(dimensions[f"dim_{member}"], f"{member}_id", f"{member}_key"), f"{member}_id")
+    return results
+
+
+def load_basic_star(spark: SparkSession, src: Sources, root: str) -> dict[str, DataFrame]:
+    """Full reload of the basic star: six dimensions, then five facts whose rows must match
+    every dimension (inner lookups); every table is replaced."""
+    out = basic_dimensions(spark, src, root)
     race_k = _keys(out["dim_race"], "race_id", "race_key")
     circuit_k = _keys(out["dim_circuit"], "circuit_id", "circuit_key")
     driver_k = _keys(out["dim_driver"], "driver_id", "driver_key")
     team_k = _keys(out["dim_constructor"], "constructor_id", "constructor_key")
-    status_k = _keys(out["dim_status"], "status_id", "status_key")
-
-    results = (facts.fact_result_basic(src).select(*facts.FACT_RESULT_BASIC_COLUMNS)
-               .join(race_k, "race_id").join(circuit_k, "circuit_id").join(driver_k, "driver_id")
-               .join(team_k, "constructor_id").join(status_k, "status_id"))
     quali = facts.basic_qualifying(src).drop("year", "decade").join(race_k, "race_id").join(
         driver_k, "driver_id").join(team_k, "constructor_id")
     laps = facts.basic_laps(src).join(race_k, "race_id").join(circuit_k, "circuit_id").join(driver_k, "driver_id")
@@ -77,7 +84,7 @@ def load_basic_star(spark: SparkSession, src: Sources, root: str) -> dict[str, D
         team_k, "constructor_id")
     standings = facts.basic_driver_standings(src).join(race_k, "race_id").join(driver_k, "driver_id")
     out.update(run_all({
-        "fact_race_result": lambda: _replace(results, f"{root}/fact_race_result"),
+        "fact_race_result": lambda: _replace(basic_results(src, out), f"{root}/fact_race_result"),
         "fact_qualifying": lambda: _replace(quali, f"{root}/fact_qualifying"),
         "fact_lap_time": lambda: _replace(laps.withColumnRenamed("year", "race_year"), f"{root}/fact_lap_time",
                                           ("race_year",)),
@@ -229,7 +236,7 @@ class Warehouse:
         return self.spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
-def _unknown_row(spark: SparkSession, dim: DataFrame, key: str, now: dt.datetime, versioned: bool) -> DataFrame:
+def _unknown_row(spark: SparkSession, dim: DataFrame, key: str, now: dt.datetime | None, versioned: bool) -> DataFrame:
     """The -1 member of a dimension: key -1, 'Unknown' text, other attributes null."""
     values = {}
     for f in dim.schema.fields:
@@ -250,6 +257,35 @@ def _unknown_row(spark: SparkSession, dim: DataFrame, key: str, now: dt.datetime
     return spark.range(1).select(*[values[f.name].alias(f.name) for f in dim.schema.fields])
 
 
+def dimensions_with_unknown(spark: SparkSession, src: Sources, root: str) -> dict[str, DataFrame]:
+    """Write the race, circuit, driver, constructor and status dimensions, each with one member of
+    key -1 for lookups that fail. A reload at ``root`` changes no key and adds no second such member."""
+    checkpoint_root(spark)
+
+    def load(member: str, attributes: DataFrame, order: list | None = None) -> DataFrame:
+        table, key = VersionedTable(spark, f"{root}/dim_{member}"), f"{member}_key"
+        old = table.read()
+        members = reload_members(_known(old, key), attributes, f"{member}_id", key, order)
+        unknown = _unknown_row(spark, members, key, None, versioned=False) if old is None else old.where(F.col(key) == -1)
+        return table.commit(members.unionByName(unknown))
+
+    return run_all({
+        "dim_race": lambda: load("race", dims.race_attributes(src.races, src.sprint_results), dims.race_order()),
+        "dim_circuit": lambda: load("circuit", dims.circuit_attributes(src.circuits)),
+        "dim_driver": lambda: load("driver", dims.driver_attributes(src.drivers)),
+        "dim_constructor": lambda: load("constructor", dims.constructor_attributes(src.constructors)),
+        "dim_status": lambda: load("status", dims.dim_status_groups(src.finish_statuses)),
+    })
+
+
+def keyed_results(src: Sources, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Every Grand Prix and sprint result with its surrogate keys; -1 where a lookup fails."""
+    results = facts.fact_result(src).select(*facts.FACT_RESULT_COLUMNS)
+    for member in ("race", "circuit", "driver", "constructor", "status"):
+        results = _type1_key(results, dimensions[f"dim_{member}"], f"{member}_id", f"{member}_key")
+    return results
+
+
 def _merge_dimension(wh: Warehouse, name: str, merged: DataFrame, key: str, now: dt.datetime,
                      versioned: bool) -> DataFrame:
     """Commit the merged members with the unknown one, which stays as it was first written."""

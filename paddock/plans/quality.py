@@ -70,10 +70,13 @@ def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     return unique_key_violations(read_sources(spark, folder))
 
 
+def reference_violations(src: Sources) -> DataFrame:
+    return _union([check_references(src.table(c), c, col, src.table(p), pk) for c, col, p, pk in REFERENCES])
+
+
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every orphan foreign-key value in the source tables; null references pass."""
-    src = read_sources(spark, folder)
-    return _union([check_references(src.table(c), c, col, src.table(p), pk) for c, col, p, pk in REFERENCES])
+    return reference_violations(read_sources(spark, folder))
 
 
 def _is_text(table: str, column: str) -> bool:

@@ -25,6 +25,7 @@ from paddock.plans.facts import (
     sql_full_name,
     sql_ms,
 )
+from paddock.plans.loads import basic_dimensions, basic_results, dimensions_with_unknown, keyed_results
 from paddock.session import checkpoint_root, new_work_dir
 from paddock.sources import read_sources
 
@@ -192,11 +193,14 @@ def dim_status_groups_keyword(spark: SparkSession, folder: str) -> DataFrame:
     return stored(dims.dim_status_groups_keyword(read_sources(spark, folder).finish_statuses), "dim_status_groups_keyword")
 
 
-def unknown_members(spark: SparkSession, folder: str) -> DataFrame:
-    """The driver dimension plus exactly one unknown member with key -1."""
-    base = dims.dim_driver(read_sources(spark, folder).drivers).select(
-        "driver_key", "driver_id", "full_name", "nationality", "nationality_country")
-    return stored(dims.with_unknown_driver(base), "dim_driver_with_unknown")
+def unknown_members(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The driver dimension plus exactly one unknown member with key -1.
+
+    The race, circuit, constructor and status dimensions beside it get such a member too. Running
+    it again on the tables at ``root`` adds nothing.
+    """
+    dimensions = dimensions_with_unknown(spark, read_sources(spark, folder), root or new_work_dir(spark, "members"))
+    return dimensions["dim_driver"].select("driver_key", "driver_id", "full_name", "nationality", "nationality_country")
 
 
 UNKNOWN_MEMBERS_SQL = f"""
@@ -210,16 +214,21 @@ UNION ALL SELECT -1, NULL, 'Unknown', 'Unknown', 'Unknown'
 # ---------------------------------------------------------------- facts
 
 
-def fact_result_basic(spark: SparkSession, folder: str) -> DataFrame:
-    return stored(facts.fact_result_basic(read_sources(spark, folder)).select(*FACT_RESULT_BASIC_COLUMNS),
-                  "fact_race_result")
+def fact_result_basic(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Replace the basic result fact, written with the surrogate keys of its dimensions."""
+    src, root = read_sources(spark, folder), root or new_work_dir(spark, "basic-results")
+    rows = basic_results(src, basic_dimensions(spark, src, root))
+    return VersionedTable(spark, f"{root}/fact_race_result").commit(rows).select(*FACT_RESULT_BASIC_COLUMNS)
 
 
 FACT_RESULT_BASIC_TABLE_SQL = f"SELECT {', '.join(FACT_RESULT_BASIC_COLUMNS)} FROM ({FACT_RESULT_BASIC_SQL})"
 
 
-def fact_result(spark: SparkSession, folder: str) -> DataFrame:
-    return stored(facts.fact_result(read_sources(spark, folder)).select(*FACT_RESULT_COLUMNS), "fact_result")
+def fact_result(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the result fact of both sessions with surrogate keys; failed lookups point to member -1."""
+    src, root = read_sources(spark, folder), root or new_work_dir(spark, "results")
+    rows = keyed_results(src, dimensions_with_unknown(spark, src, root))
+    return VersionedTable(spark, f"{root}/fact_result").commit(rows).select(*FACT_RESULT_COLUMNS)
 
 
 FACT_RESULT_SQL = f"""

@@ -11,6 +11,7 @@ CASES = [
               "fact_pit_stop", "fact_driver_standing", "fact_constructor_standing", "fact_race_weekend"]),
     (cube, ["result_measures", "qualifying_measures", "lap_measures", "pit_measures", "standing_measures",
             "calculated_measures", "rollup_date_hierarchy", "rollup_circuit_hierarchy", "process_result_cube",
+            "process_whole_cube",
             "cube_attributes", "level_members", "drill_down", "slice_dice", "top_members", "select_members",
             "crosstab", "drill_across", "cube_top_drivers", "cube_finish_by_decade", "cube_finish_by_year",
             "cube_top_teams", "cube_retirements", "cube_wins_crosstab", "cube_pit_and_lap"]),
