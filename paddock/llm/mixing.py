@@ -86,7 +86,7 @@ def schedule(targets: DataFrame) -> DataFrame:
 def mix_sources(documents: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
     """The mix of ``documents``: its pieces, and a row per document.
 
-    Pieces are ``slot, pass, doc_id, begin, length``: words of a document, from 0, that a slot takes.
+    Pieces are ``slot, pass, doc_id, size, begin, length``: words of a document, from 0, that a slot takes.
     The second table has ``doc_id, size, source_size, target, taken``. A null text has no words;
     rows that share an id are separate documents. The order depends on a hash of id and size, so
     reruns agree.
@@ -108,7 +108,7 @@ def mix_sources(documents: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
         F.floor(F.col("at") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))).alias("block"))
     pieces = blocks.join(schedule(targets), ["source_no", "block"])
     begin = F.greatest("at", F.col("block") * BLOCK_WORDS)
-    pieces = pieces.select("slot", "pass", "doc_id", "source_no", "at", (begin - F.col("at")).alias("begin"),
+    pieces = pieces.select("slot", "pass", "doc_id", "size", "source_no", "at", (begin - F.col("at")).alias("begin"),
                            (F.least(end, (F.col("block") + 1) * BLOCK_WORDS) - begin).alias("length"))
     pieces = table(pieces, "pieces")
     taken = pieces.groupBy("source_no", "at").agg(F.sum("length").alias("taken"))
@@ -120,15 +120,20 @@ def mix_sources(documents: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
 def mix_documents(documents: DataFrame, work: str) -> DataFrame:
     """``documents`` as the mix holds them: one row for each pass that takes any of a document.
 
-    Where a pass takes only some blocks of a document, its row has the words of these blocks.
+    Where a pass takes only some blocks of a document, its row has the words of these blocks. Rows
+    that share an id and a number of words get the most that the pass takes of one of them.
     """
     pieces, _ = mix_sources(documents, work)
-    takes = pieces.groupBy("doc_id", "pass").agg(
-        F.min("begin").alias("_begin"), F.sum("length").alias("_length")).drop("pass")
-    joined = documents.join(takes, "doc_id")
+    takes = pieces.groupBy("doc_id", "size", "source_no", "at", "pass").agg(
+        F.min("begin").alias("begin"), F.sum("length").alias("length"))
+    takes = takes.groupBy(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), "pass").agg(
+        F.max_by(F.struct("begin", "length"), "length").alias("_part")).drop("pass")
+    size = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    joined = documents.withColumn("_words", size).join(
+        takes, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_words") == F.col("_size")))
     words = F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+)"), 1)
-    some = F.array_join(F.slice(words, F.col("_begin").cast("int") + 1, F.col("_length").cast("int")), " ")
-    whole = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) == F.col("_length")
+    some = F.array_join(F.slice(words, F.col("_part.begin").cast("int") + 1, F.col("_part.length").cast("int")), " ")
+    whole = F.col("_words") == F.col("_part.length")
     return joined.withColumn("text", F.when(whole, F.col("text")).otherwise(some)).select(documents.columns)
 
 

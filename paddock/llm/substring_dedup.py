@@ -194,7 +194,7 @@ def find_repeats(documents: DataFrame, work: str) -> DataFrame:
 def remove_repeats(documents: DataFrame, work: str) -> DataFrame:
     """``documents`` without the words that repeat a window of an earlier document.
 
-    The layout of what stays is kept, and a column ``n_removed`` is added. Texts that are null,
+    The layout of what stays is kept, and a column ``n_removed`` is added or replaced. Texts that are null,
     short or without an id stay as they are; rows that share an id never shorten each other.
     """
     repeats = find_repeats(documents, work).withColumnRenamed("doc_id", "_id").withColumnRenamed("text_key", "_key")
@@ -210,7 +210,7 @@ def remove_repeats(documents: DataFrame, work: str) -> DataFrame:
     joined = joined.withColumn("_short", shorten("text", "window_starts"))
     joined = joined.withColumns({"text": F.col("_short.text"), "n_removed": F.col("_short.n_removed")})
     whole = marked.filter("not _candidate").withColumn("n_removed", F.lit(0).cast("long"))
-    columns = [*documents.columns, "n_removed"]
+    columns = [*(c for c in documents.columns if c != "n_removed"), "n_removed"]
     return joined.select(columns).union(whole.select(columns))
 
 
