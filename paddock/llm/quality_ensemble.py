@@ -110,6 +110,8 @@ def score_documents(spark: SparkSession, folder: str, train_rows: int = 6000) ->
     sample = labels.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows)
     path = new_work_dir(spark, "rules")
     with_statistics(documents.join(F.broadcast(sample), "doc_id")).drop("text").coalesce(4).write.parquet(path)
-    model = fit_rules(spark.read.parquet(path).orderBy("doc_id"))
+    # One partition: the sample is small, and every training step would otherwise start many tiny tasks.
+    rows = spark.read.parquet(path).coalesce(1)
+    model = fit_rules(rows.sortWithinPartitions(*rows.columns))
     scored = with_statistics(documents).select("doc_id", held_out().alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
