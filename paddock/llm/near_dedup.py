@@ -66,20 +66,23 @@ def _sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["n_shingles", "sum_a", "sum_b", "items"]).assign(doc_id=frame["doc_id"].values)
 
 
-def _links(ids: np.ndarray, sets: list[np.ndarray], source: np.ndarray, similar: Test) -> tuple[list, np.ndarray]:
+def _links(ids: np.ndarray, sets: list[np.ndarray], source: np.ndarray, tied: np.ndarray, similar: Test) -> tuple[list, np.ndarray]:
     """Links that join the similar sets of one block, and the part that each set ends up in.
 
-    A source is compared with all sets in one pass. Once all sets that are still to be compared
-    lie in one part, no further link can join anything.
+    A source is compared with all sets in one pass; sets that are ``tied`` start in one part. Once
+    all sets that had no pass of their own, sources or not, lie in one part, no further link can
+    join anything.
     """
     size = np.array([len(s) for s in sets])
     _, item = np.unique(np.concatenate(sets), return_inverse=True)
     first = np.concatenate([[0], np.cumsum(size)])
-    part, links, mark = np.arange(len(sets)), [], np.zeros(item.max() + 1, np.int64)
-    todo, largest = source.copy(), -1
-    while len(left := np.flatnonzero(todo & (part != largest))) and (todo.sum() > 1 or not source.all()):
-        i = left[0]
-        todo[i] = False
+    part, links, mark = np.where(tied, tied.argmax(), np.arange(len(sets))), [], np.zeros(item.max() + 1, np.int64)
+    unasked, largest = np.ones(len(sets), bool), -1
+    while len(left := np.flatnonzero(source & unasked)):
+        i = left[np.argmax(part[left] != largest)]
+        if (part[unasked] == part[i]).all():
+            break
+        unasked[i] = False
         own = item[first[i] : first[i + 1]]
         mark[own] = 1
         shared = np.add.reduceat(mark[item], first[:-1])
@@ -101,7 +104,7 @@ def linked(rows: DataFrame, percent: int, sketches: bool, work: str) -> DataFram
     """
     least = np.array(least_shared(percent))
 
-    def compare(ids: np.ndarray, items: np.ndarray, source: np.ndarray, split: bool) -> list[tuple]:
+    def compare(ids: np.ndarray, items: np.ndarray, source: np.ndarray, tied: np.ndarray, split: bool) -> list[tuple]:
         sets = [np.asarray(s, np.int64).view(np.uint64) for s in items]
 
         def exact(i: int, shared: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -120,7 +123,7 @@ def linked(rows: DataFrame, percent: int, sketches: bool, work: str) -> DataFram
             near[i] = True
             return near
 
-        links, part = _links(ids, sets, source, estimated if sketches else exact)
+        links, part = _links(ids, sets, source, tied, estimated if sketches else exact)
         # In one of several blocks: name what isn't tied to the group's first document.
         return links + [(a, None) for a in ids[(part != part[0]) & source] if split]
 
@@ -135,9 +138,9 @@ def linked(rows: DataFrame, percent: int, sketches: bool, work: str) -> DataFram
             keys = rest[["group", "block", "split"]].to_numpy()
             cuts = np.concatenate([[0], 1 + np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1))])
             cuts = np.append(cuts, len(keys)) if frame is None else cuts
-            ids, items, source = (rest[c].to_numpy() for c in ("doc_id", "items", "source"))
+            ids, items, source, tied = (rest[c].to_numpy() for c in ("doc_id", "items", "source", "tied"))
             found = [(*link, keys[i, 0]) for i, j in zip(cuts, cuts[1:]) if j > i + 1 or keys[i, 2] >= 0
-                     for link in compare(ids[i:j], items[i:j], source[i:j], keys[i, 2] >= 0)]
+                     for link in compare(ids[i:j], items[i:j], source[i:j], tied[i:j], keys[i, 2] >= 0)]
             yield pd.DataFrame(found, columns=["a", "b", "group"]).astype("Int64")
             rest = rest.iloc[cuts[-1] :].reset_index(drop=True)
 
@@ -157,21 +160,24 @@ def linked(rows: DataFrame, percent: int, sketches: bool, work: str) -> DataFram
     block = F.pmod(F.xxhash64("doc_id"), F.coalesce("blocks", F.lit(1))).cast("int")
     dealt = dealt.withColumn("block", F.explode(F.when(
         F.col("doc_id") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block))))
-    found = compared(dealt.select("group", "block", "split", "doc_id", "items", F.lit(True).alias("source")))
+    found = compared(dealt.select("group", "block", "split", "doc_id", "items", F.lit(True).alias("source"),
+                                  F.lit(False).alias("tied")))
     found.write.parquet(f"{work}/found")
     found = spark.read.schema(found.schema).parquet(f"{work}/found")
     links = found.dropna(subset=["b"]).select("a", "b")
     if large.isEmpty():
         return links
-    away = found.filter("b is null").select("group", F.col("a").alias("doc_id")).distinct()
-    away = rows.join(away, ["group", "doc_id"]).join(large.select("group", "blocks"), "group")
+    loose = found.filter("b is null").select("group", F.col("a").alias("doc_id")).distinct()
+    away = rows.join(loose, ["group", "doc_id"]).join(large.select("group", "blocks"), "group")
     chunks = away.groupBy("group").agg(F.ceil(F.sum(F.size("items")) / BLOCK_ITEMS).cast("int").alias("chunks"))
     chunk = F.pmod(F.xxhash64("doc_id", F.lit(1)), "chunks").cast("int")
     asked = away.join(chunks, "group").select("group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-                                              chunk.alias("split"), "doc_id", "items", F.lit(True).alias("source"))
-    against = rows.join(large, "group").join(chunks, "group").select(
+                                              chunk.alias("split"), "doc_id", "items", F.lit(True).alias("source"),
+                                              F.lit(False).alias("tied"))
+    loose = loose.withColumn("loose", F.lit(True))
+    against = rows.join(large, "group").join(chunks, "group").join(loose, ["group", "doc_id"], "left").select(
         "group", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("split"), "doc_id",
-        "items", F.lit(False).alias("source"))
+        "items", F.lit(False).alias("source"), F.col("loose").isNull().alias("tied"))
     late = compared(asked.union(against))
     return links.union(late.dropna(subset=["b"]).select("a", "b"))
 

@@ -74,6 +74,19 @@ def test_near_duplicates(spark, texts, block, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == components_by_brute_force(texts, 85)
 
 
+def test_chain_over_two_blocks_is_one_group(spark, monkeypatch):
+    """The first document leads to the last only over a link between two blocks."""
+    monkeypatch.setattr(near_dedup, "BLOCK_ITEMS", 40)
+    dealt = {0: [], 1: []}
+    for r in spark.range(1, 50).select("id", F.pmod(F.xxhash64("id"), F.lit(2)).alias("block")).collect():
+        dealt[r.block].append(r.id)
+    chain = [0, dealt[0][0], dealt[1][1], dealt[1][0]]
+    rows = [(7, doc_id, list(range(2 * i, 2 * i + 20))) for i, doc_id in enumerate(chain)]  # neighbours share 18 of 22
+    links = near_dedup.linked(spark.createDataFrame(rows, "group long, doc_id long, items array<long>"), 80, False,
+                              new_work_dir(spark, "t"))
+    assert {frozenset(r) for r in links.collect() if r.a != r.b} == {frozenset(pair) for pair in zip(chain, chain[1:])}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert near_duplicates(docs, new_work_dir(spark, "t")).count() == 0
