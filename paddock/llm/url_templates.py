@@ -1,20 +1,20 @@
 """URL filtering by explicit rules and by path templates learned per host.
 
-For each host a tree of path segments is grown from the root. Segments that hold a fair share of
-their branch stay, the others become one wildcard. Templates whose share of bad pages is
+For each host a tree of path segments is grown from the root. Segments with enough pages
+to judge stay, the others become one wildcard. Templates whose share of bad pages is
 statistically alike are merged, and a template is rejected if its smoothed purity is too low.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.session import new_work_dir
 
-DEPTH = 3  # segments that a template tells apart; deeper ones count as one wildcard
-LEAST_SHARE = 0.05  # of a branch, for a segment to stay; so a branch splits into 20 at most
-LEAST_PAGES = 5
+LEAST_PAGES = 5  # of a segment, for it to stay in a template
 PRIOR_PAGES = 10  # weight of the overall purity in a template's own
 LEAST_PURITY = 0.5
 
@@ -43,23 +43,29 @@ def url_templates(urls: DataFrame, work: str) -> DataFrame:
     """``urls (host, path, ...)`` with a column ``template``, such as ``/en/*``.
 
     Each level counts segments by branch with plain aggregations, so a host may hold most rows.
+    Levels go as deep as ``LEAST_PAGES`` pages of any host; what lies below is one wildcard.
     """
     spark = urls.sparkSession
+
+    def table(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
+
     rows = urls.withColumn("_parts", F.split(F.regexp_replace("path", "^/", ""), "/")).withColumn("template", F.lit(""))
-    for level in range(DEPTH):
+    deeper = Window.partitionBy("host").orderBy(F.desc("depth"))
+    depths = rows.groupBy("host", F.size("_parts").alias("depth")).agg(F.count("*").alias("n"))
+    depths = depths.withColumn("n", F.sum("n").over(deeper)).filter(F.col("n") >= LEAST_PAGES)
+    ended = []
+    for level in range(depths.agg(F.max("depth")).first()[0] or 0):
         rows = rows.withColumn("_part", F.get("_parts", F.lit(level)))
-        inner = rows.filter(F.col("_part").isNotNull())
-        parts = inner.groupBy("host", "template", "_part").agg(F.count("*").alias("n")).filter(F.col("n") >= LEAST_PAGES)
-        whole = inner.groupBy("host", "template").agg(F.count("*").alias("all"))
-        kept = parts.join(whole, ["host", "template"]).filter(F.col("n") >= LEAST_SHARE * F.col("all"))
-        kept = kept.select("host", "template", "_part", F.lit(True).alias("_kept"))
-        kept.write.parquet(f"{work}/level-{level}")
-        kept = spark.read.schema(kept.schema).parquet(f"{work}/level-{level}")
-        rows = rows.join(kept, ["host", "template", "_part"], "left").withColumn("template", F.when(
-            F.col("_part").isNull(), F.col("template")).otherwise(
-            F.concat("template", F.lit("/"), F.when(F.col("_kept"), F.col("_part")).otherwise("*")))).drop("_part", "_kept")
-    more = F.when(F.size("_parts") > DEPTH, "/*").otherwise("")
-    return rows.withColumn("template", F.concat("template", more)).drop("_parts")
+        kept = rows.groupBy("host", "template", "_part").agg(F.count("*").alias("_n")).filter(F.col("_n") >= LEAST_PAGES)
+        part = F.when(F.col("_n").isNotNull(), F.col("_part")).otherwise("*")
+        rows = rows.join(kept, ["host", "template", "_part"], "left").withColumn("template", F.concat("template", F.lit("/"), part))
+        rows = table(rows.drop("_part", "_n"), f"level-{level}")
+        ended.append(rows.filter(F.size("_parts") == level + 1))
+        rows = rows.filter(F.size("_parts") > level + 1)
+    rows = rows.withColumn("template", F.concat("template", F.lit("/*")))
+    return functools.reduce(DataFrame.unionByName, ended, rows).drop("_parts")
 
 
 def judge_templates(pages: DataFrame) -> DataFrame:

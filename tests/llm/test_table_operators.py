@@ -49,6 +49,15 @@ def test_url_rules_and_templates(spark):
     assert judged == {"/bad/*": True, "/good/*": False}
 
 
+def test_small_and_deep_sections_keep_their_template(spark):
+    pages = [("h", f"/s{i % 50}/{i}", i % 50 == 7) for i in range(2000)]  # one section of 2 % is bad
+    pages += [("h", f"/a/b/c/d/{'bad' if i % 2 else 'good'}/{i}", i % 2 == 1) for i in range(80)]
+    rows = url_templates.url_templates(spark.createDataFrame(pages, "host string, path string, bad boolean"), new_work_dir(spark, "t"))
+    assert rows.count() == len(pages)
+    judged = {r.template for r in url_templates.judge_templates(rows).filter("rejected").collect()}
+    assert judged == {"/s7/*", "/a/b/c/d/bad/*"}
+
+
 def test_rule_ensemble_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet").filter("quality is not null")
