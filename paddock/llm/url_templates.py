@@ -8,7 +8,10 @@ statistically alike are merged, and a template is rejected if its smoothed purit
 from __future__ import annotations
 
 import functools
+import math
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,22 +74,36 @@ def url_templates(urls: DataFrame, work: str) -> DataFrame:
 def judge_templates(pages: DataFrame) -> DataFrame:
     """``host, template, purity, rejected`` from ``pages (host, template, bad)``.
 
-    ``bad`` is true, false or null for pages without a label. Templates of a host are ordered by
-    their share of bad pages; neighbours are merged unless they differ by two standard errors.
+    ``bad`` is true, false or null for pages without a label. Templates of a host join one branch
+    in order of their share of bad pages, until one differs from the whole branch by two standard
+    errors and starts the next. Templates with equal counts are placed as one, so a host with many
+    templates has few rows to place.
     """
     counts = pages.groupBy("host", "template").agg(
         F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("n_bad"))
     overall = pages.agg(F.avg(F.col("bad").cast("double"))).first()[0] or 0.0
-    share = (F.col("n_bad") + PRIOR_PAGES * overall) / (F.col("n") + PRIOR_PAGES)
-    error = share * (1 - share) / (F.col("n") + PRIOR_PAGES)
-    counts = counts.withColumn("share", share).withColumn("error", error)
-    order = Window.partitionBy("host").orderBy("share", "template")
-    apart = F.col("share") - F.lag("share").over(order) > 2 * F.sqrt(F.col("error") + F.lag("error").over(order))
-    counts = counts.withColumn("apart", F.coalesce(apart.cast("int"), F.lit(0)))
-    counts = counts.withColumn("branch", F.sum("apart").over(order))
+
+    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, branch, all_n, all_bad = None, 0, 0, 0
+        for frame in frames:
+            branches = []
+            for host, n, bad, alike in frame[["host", "n", "n_bad", "alike"]].itertuples(index=False, name=None):
+                share = (all_bad + bad + PRIOR_PAGES * overall) / (all_n + n + PRIOR_PAGES)
+                if host != last or abs(bad / n - all_bad / all_n) > 2 * math.sqrt(share * (1 - share) * (1 / n + 1 / all_n)):
+                    last, branch, all_n, all_bad = host, branch + 1, 0, 0
+                all_n, all_bad = all_n + alike * n, all_bad + alike * bad
+                branches.append(branch)
+            yield frame.assign(branch=branches)
+
+    kinds = counts.filter("n > 0").groupBy("host", "n", "n_bad").agg(F.count("*").alias("alike"))
+    kinds = kinds.repartition("host").sortWithinPartitions("host", F.col("n_bad") / F.col("n"), "n")
+    kinds = kinds.mapInPandas(place, "host string, n long, n_bad long, alike long, branch long")
     branch = Window.partitionBy("host", "branch")
-    merged = (F.sum("n_bad").over(branch) + PRIOR_PAGES * overall) / (F.sum("n").over(branch) + PRIOR_PAGES)
-    return counts.select("host", "template", (1 - merged).alias("purity"), (1 - merged < LEAST_PURITY).alias("rejected"))
+    merged = (F.sum(F.col("alike") * F.col("n_bad")).over(branch) + PRIOR_PAGES * overall) / (
+        F.sum(F.col("alike") * F.col("n")).over(branch) + PRIOR_PAGES)
+    judged = counts.join(kinds.select("host", "n", "n_bad", merged.alias("merged")), ["host", "n", "n_bad"], "left")
+    purity = 1 - F.coalesce("merged", F.lit(overall))
+    return judged.select("host", "template", purity.alias("purity"), (purity < LEAST_PURITY).alias("rejected"))
 
 
 def looks_bad(html: Column | str) -> Column:

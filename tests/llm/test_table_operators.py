@@ -58,6 +58,14 @@ def test_small_and_deep_sections_keep_their_template(spark):
     assert judged == {"/s7/*", "/a/b/c/d/bad/*"}
 
 
+def test_a_dense_row_of_shares_is_not_one_branch(spark):
+    bad = [0, 0, 0, *range(4, 49, 4), 50]
+    pages = [("h", f"/{t}", i < n) for t, n in enumerate(bad) for i in range(50)] + [("clean", "/", False)] * 4400
+    judged = url_templates.judge_templates(spark.createDataFrame(pages, "host string, template string, bad boolean"))
+    rejected = {r.template: r.rejected for r in judged.collect()}
+    assert rejected["/15"] and not any(rejected[t] for t in ("/0", "/1", "/2", "/3", "/"))
+
+
 def test_rule_ensemble_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet").filter("quality is not null")
