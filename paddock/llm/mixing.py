@@ -120,17 +120,19 @@ def mix_sources(documents: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
 def mix_documents(documents: DataFrame, work: str) -> DataFrame:
     """``documents`` as the mix holds them: one row for each pass that takes any of a document.
 
+    Rows come in the order of the schedule, each at the first slot that takes from it.
     Where a pass takes only some blocks of a document, its row has the words of these blocks. Rows
     that share an id and a number of words get the most that the pass takes of one of them.
     """
     pieces, _ = mix_sources(documents, work)
     takes = pieces.groupBy("doc_id", "size", "source_no", "at", "pass").agg(
-        F.min("begin").alias("begin"), F.sum("length").alias("length"))
+        F.min("begin").alias("begin"), F.sum("length").alias("length"), F.min("slot").alias("slot"))
     takes = takes.groupBy(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), "pass").agg(
-        F.max_by(F.struct("begin", "length"), "length").alias("_part")).drop("pass")
+        F.max_by(F.struct("begin", "length"), "length").alias("_part"), F.min("slot").alias("_slot")).drop("pass")
     size = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     joined = documents.withColumn("_words", size).join(
         takes, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_words") == F.col("_size")))
+    joined = joined.repartitionByRange("_slot").sortWithinPartitions("_slot")
     words = F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+)"), 1)
     some = F.array_join(F.slice(words, F.col("_part.begin").cast("int") + 1, F.col("_part.length").cast("int")), " ")
     whole = F.col("_words") == F.col("_part.length")

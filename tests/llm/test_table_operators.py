@@ -96,6 +96,17 @@ def test_mix_meets_targets(spark):
     assert mixed.select(F.sum(F.regexp_count("text", F.lit("w")))).first()[0] == sum(taken.values())
 
 
+def test_mix_is_in_the_order_of_the_schedule(spark):
+    rows = [(i, "w " * 100, "abc"[i // 300]) for i in range(900)]  # ids go by source; all of "a" is taken twice
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), new_work_dir(spark, "t"))
+    found = mixed.select("doc_id", "source").collect()
+    whole = Counter(r.source for r in found)
+    for i in range(0, len(found) - 99, 100):
+        part = Counter(r.source for r in found[i : i + 100])
+        assert all(abs(part[s] - 100 * n / len(found)) < 5 for s, n in whole.items())
+    assert all(a.doc_id != b.doc_id for a, b in zip(found, found[1:]))
+
+
 def test_fingerprints():
     rng = random.Random(4)
     text = " ".join(f"{rng.random():.6f}" for _ in range(400))
