@@ -86,7 +86,10 @@ def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *[F.size(F.filter("found", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in PATTERNS],
+        "doc_id", *map(count, PATTERNS),
         F.sha2(listed(F.filter("found", lambda s: s.kind != "random")), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"))

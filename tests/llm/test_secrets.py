@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from paddock.llm.secrets import find_spans, secret_spans
+from paddock.llm.secrets import find_spans, scan_documents, secret_spans
 
 KEY = "qX7bT2vK9mZ4pL8wR3nJ6hD1"  # made up
 
@@ -57,3 +57,14 @@ def test_column(spark, vocabulary):
     assert [[tuple(s) for s in r.spans] for r in out[:4]] == [[("random", 2, 2 + len(KEY))]] * 2 + [[], []]
     assert len(out) == 5
     assert docs.limit(0).select(secret_spans("found", vocabulary)).count() == 0
+
+
+def test_report_on_documents(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    for r in scan_documents(spark, folder).collect():
+        want = plain_spans(texts[r.doc_id])
+        assert [r.n_assign, r.n_access, r.n_hex] == [sum(s[0] == kind for s in want) for kind in ("assign", "access", "hex")]
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in want)
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert {*filter(None, listed.split(","))} <= {*r.spans.split(",")}
