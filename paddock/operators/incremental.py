@@ -8,9 +8,9 @@ clock.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.keys import assign_keys
@@ -151,16 +151,12 @@ def lookup_as_of(facts: DataFrame, versions: DataFrame, key: str, on_date: str,
     return facts.join(v, cond, "left").drop("_v_key", "_v_from", "_v_to")
 
 
-def append_new(target_rows: DataFrame | None, src: DataFrame, grain: Sequence[str], write) -> int:
+def append_new(target_rows: DataFrame | None, src: DataFrame, grain: Sequence[str], append: Callable[[DataFrame], int]) -> int:
     """Append source rows whose grain is absent from the target; return how many were added.
 
-    ``write`` receives the new rows and appends them. The count is observed while writing,
-    so the rows are computed once.
+    ``append`` writes the new rows and counts them.
     """
-    fresh = missing_rows(src, target_rows, grain)
-    obs = Observation()
-    write(fresh.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get.get("rows", 0) or 0)
+    return append(missing_rows(src, target_rows, grain))
 
 
 def upsert_changed(target: DataFrame | None, src: DataFrame, key: Sequence[str], compare: Sequence[str],

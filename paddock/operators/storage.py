@@ -1,16 +1,19 @@
-"""Table storage on a shared file system: versioned tables and append-only tables.
+"""Table storage on a shared file system, safe against writes that stop midway.
 
-Parquet has no in-place update, so a merged table is written as a new version folder and the
-newest complete version (one with Spark's ``_SUCCESS`` marker) is the table. Facts are
-append-only folders. Paths are whatever the caller passes; nothing is ever deleted.
+Parquet has no in-place update, so every write fills a folder of its own, and a log names the
+folders that make up the table. Paths are whatever the caller passes; nothing is ever overwritten
+or deleted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Iterable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -28,17 +31,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``; None when only empty batches were ever written there
-    (Spark then leaves no data file to take a schema from)."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -58,60 +50,116 @@ def by_partition(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *columns) if columns else df
 
 
-class VersionedTable:
-    """A table kept as ``<root>/version=<n>`` folders; the highest complete version is current."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def versions(self) -> list[int]:
-        found = []
-        for name in list_children(self.spark, self.root):
-            if name.startswith("version=") and is_complete(self.spark, f"{self.root}/{name}"):
-                found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
-
-    def current_version(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
+class StoredTable:
+    """A table made up of the folders of finished writes.
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.current_version() if version is None else version
-        if v is None:
-            return None
-        return read_parquet_or_none(self.spark, f"{self.root}/version={v}")
+    Only once a write has ended does the next entry of the log name the table's folders, along with
+    its schema. Readers follow the newest entry, so a write that stops at any point leaves the table
+    as it was and can be repeated. Earlier states stay readable. Of two writes at once, the one that
+    ends second fails.
 
-    def commit(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Write ``df`` as the next version and return it read back from storage.
+    With ``bucket_by``, rows are also dealt into ``buckets`` by that column. Reads can then be limited
+    to some buckets, and some can be replaced while the others stay.
+    """
 
-        Earlier versions stay where they are; nothing is overwritten or deleted.
-        """
-        v = (self.current_version() or 0) + 1
-        path = f"{self.root}/version={v}"
-        writer = by_partition(df, partition_by).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    BUCKET = "bucket"
 
+    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = (), bucket_by: str | None = None,
+                 buckets: int = 16):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.partition_by, self.bucket_by, self.buckets = tuple(partition_by), bucket_by, buckets
 
-class AppendOnlyTable:
-    """A table that only ever gains rows, optionally partitioned for large scans."""
+    def versions(self) -> list[int]:
+        """Numbers of the states that can be read, oldest first."""
+        return [n for n in self._numbers() if self._entry(n)]
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: tuple[str, ...] = ()):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.partition_by = partition_by
+    def current_version(self) -> int | None:
+        return next((n for n in reversed(self._numbers()) if self._entry(n)), None)
 
     def exists(self) -> bool:
-        return is_complete(self.spark, self.root)
+        return self.current_version() is not None
 
-    def read(self) -> DataFrame | None:
-        return read_parquet_or_none(self.spark, self.root) if self.exists() else None
-
-    def append(self, df: DataFrame) -> None:
-        writer = df.write.mode("append")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self.root)
+    def read(self, version: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame | None:
+        """The table, as it was at ``version`` if given; None before the first write has ended."""
+        version = self.current_version() if version is None else version
+        if version is None:
+            return None
+        entry, wanted = self._entry(version), buckets if buckets is None else {*buckets}
+        folders = [f for f in entry["folders"] if wanted is None or self._bucket(f) in wanted]
+        schema = T.StructType.fromJson(entry["schema"])
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/data")
+        return reader.parquet(*(f"{self.root}/data/{f}" for f in folders)).select(*schema.names)
+
+    def commit(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace all rows by ``df`` and return them read back."""
+        self.partition_by = tuple(partition_by) or self.partition_by
+        self._log(df.schema, self._write(df))
+        return self.read()
+
+    def append(self, df: DataFrame) -> int:
+        """Add the rows of ``df`` and return how many there were."""
+        added = self._write(df)
+        rows = self._rows(df.schema, added)
+        if rows or not self.exists():
+            self._log(df.schema, self._folders() + added)
+        return rows
+
+    def replace_buckets(self, df: DataFrame, buckets: Iterable[int]) -> None:
+        """Put ``df`` in place of all rows in ``buckets``; the files of the others stay."""
+        kept, gone = self._folders(), {*buckets}
+        self._log(df.schema, [f for f in kept if self._bucket(f) not in gone] + self._write(df))
+
+    def bucket(self, column: Column | str | None = None) -> Column:
+        """The bucket of a row; those without a key are in the first."""
+        return F.coalesce(F.pmod(F.hash(column or self.bucket_by), F.lit(self.buckets)), F.lit(0)).cast("int")
+
+    def buckets_of(self, df: DataFrame) -> list[int]:
+        """The buckets that hold the rows of ``df``: a list no longer than the number of buckets."""
+        return [row[0] for row in df.select(self.bucket()).distinct().collect()]
+
+    def _write(self, df: DataFrame) -> list[str]:
+        """Write ``df`` to a new folder; the paths that hold it, one for each bucket."""
+        name, columns = f"write=w{uuid.uuid4().hex}", list(self.partition_by)
+        if self.bucket_by:
+            df, columns = df.withColumn(self.BUCKET, self.bucket()), [self.BUCKET, *columns]
+        writer = by_partition(df, columns).write.mode("errorifexists")
+        (writer.partitionBy(*columns) if columns else writer).parquet(f"{self.root}/data/{name}")
+        if not self.bucket_by:
+            return [name]
+        return [f"{name}/{child}" for child in list_children(self.spark, f"{self.root}/data/{name}") if "=" in child]
+
+    def _rows(self, schema: T.StructType, folders: list[str]) -> int:
+        """Number of rows in newly written folders, which Parquet footers tell."""
+        if not folders:
+            return 0
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/data")
+        return reader.parquet(*(f"{self.root}/data/{f}" for f in folders)).count()
+
+    def _bucket(self, folder: str) -> int:
+        return int(folder.rsplit(f"{self.BUCKET}=", 1)[1])
+
+    def _numbers(self) -> list[int]:
+        return sorted(int(name) for name in list_children(self.spark, f"{self.root}/log") if name.isdigit())
+
+    def _folders(self) -> list[str]:
+        version = self.current_version()
+        return [] if version is None else self._entry(version)["folders"]
+
+    def _entry(self, number: int) -> dict | None:
+        """An entry of the log; None if its writer stopped before its end."""
+        fs, path = _fs(self.spark, f"{self.root}/log/{number}")
+        stream = fs.open(path)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        except ValueError:
+            return None
+        finally:
+            stream.close()
+
+    def _log(self, schema: T.StructType, folders: list[str]) -> None:
+        fs, path = _fs(self.spark, f"{self.root}/log/{max(self._numbers(), default=0) + 1}")
+        stream = fs.create(path, False)  # fails if another write has put down this number
+        stream.write(json.dumps({"schema": schema.jsonValue(), "folders": folders}).encode())
+        stream.close()

@@ -19,7 +19,7 @@ from paddock.operators import olap
 from paddock.operators.analytics import drill_across as combine_facts
 from paddock.operators.analytics import top_n
 from paddock.operators.parallel import run_all
-from paddock.operators.storage import VersionedTable
+from paddock.operators.storage import StoredTable
 from paddock.plans import facts
 from paddock.plans.dimensions import circuit_attributes, constructor_attributes, status_coarse_attributes
 from paddock.plans.facts import (
@@ -136,7 +136,7 @@ def process_whole_cube(spark: SparkSession, folder: str, root: str | None = None
 
     def process(group: str) -> DataFrame:
         rows, keys = partitions[group]
-        return VersionedTable(spark, f"{root}/{group}_partition").commit(rows.groupBy(*keys).agg(*_measures(group)))
+        return StoredTable(spark, f"{root}/{group}_partition").commit(rows.groupBy(*keys).agg(*_measures(group)))
 
     stored_cells = run_all({group: (lambda group=group: process(group)) for group in partitions})
 

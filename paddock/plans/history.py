@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.incremental import append_new, lookup_as_of, scd1_merge, scd2_merge, upsert_changed
 from paddock.operators.keys import assign_keys
-from paddock.operators.storage import AppendOnlyTable, VersionedTable
+from paddock.operators.storage import StoredTable
 from paddock.plans.dimensions import circuit_attributes, constructor_attributes, driver_attributes
 from paddock.plans.snapshot import SNAPSHOT_COLUMNS, fact_race_weekend
 from paddock.sources import Sources
@@ -47,7 +47,7 @@ def constructor_versioned_attributes(constructors: DataFrame) -> DataFrame:
 
 def merge_circuit_loads(spark: SparkSession, loads: Sequence[tuple[DataFrame, dt.datetime]], root: str) -> DataFrame:
     """Type 1 merges of the circuit dimension, one new table version per load."""
-    table = VersionedTable(spark, f"{root}/dim_circuit")
+    table = StoredTable(spark, f"{root}/dim_circuit")
     for circuits, now in loads:
         merged = scd1_merge(table.read(), circuit_attributes(circuits), "circuit_id", CIRCUIT_ATTRIBUTES, now,
                             surrogate="circuit_key")
@@ -57,7 +57,7 @@ def merge_circuit_loads(spark: SparkSession, loads: Sequence[tuple[DataFrame, dt
 
 def merge_driver_loads(spark: SparkSession, loads: Sequence[tuple[DataFrame, dt.datetime]], root: str) -> DataFrame:
     """Type 1 and Type 2 merges of the driver dimension, one new table version per load."""
-    table = VersionedTable(spark, f"{root}/dim_driver")
+    table = StoredTable(spark, f"{root}/dim_driver")
     for drivers, now in loads:
         merged = scd2_merge(table.read(), driver_versioned_attributes(drivers), "driver_id", DRIVER_TYPE1,
                             DRIVER_TYPE2, now, surrogate="driver_key")
@@ -68,7 +68,7 @@ def merge_driver_loads(spark: SparkSession, loads: Sequence[tuple[DataFrame, dt.
 def merge_constructor_loads(spark: SparkSession, loads: Sequence[tuple[DataFrame, dt.datetime]],
                             root: str) -> DataFrame:
     """Type 1 and Type 2 merges of the constructor dimension, one new table version per load."""
-    table = VersionedTable(spark, f"{root}/dim_constructor")
+    table = StoredTable(spark, f"{root}/dim_constructor")
     for constructors, now in loads:
         merged = scd2_merge(table.read(), constructor_versioned_attributes(constructors), "constructor_id",
                             CONSTRUCTOR_TYPE1, CONSTRUCTOR_TYPE2, now, surrogate="constructor_key")
@@ -115,7 +115,7 @@ def driver_version_report(versions: DataFrame, keyed_facts: DataFrame) -> DataFr
 
 def append_loads(spark: SparkSession, batches: Sequence[DataFrame], grain: Sequence[str], root: str) -> DataFrame:
     """Append-if-absent loads of one fact: rows added per load (reruns and changed rows add 0)."""
-    table = AppendOnlyTable(spark, root)
+    table = StoredTable(spark, root)
     added = []
     for n, batch in enumerate(batches, start=1):
         count = append_new(table.read(), batch, grain, table.append)
@@ -126,7 +126,7 @@ def append_loads(spark: SparkSession, batches: Sequence[DataFrame], grain: Seque
 def upsert_snapshot_loads(spark: SparkSession, batches: Sequence[Sources], root: str) -> tuple[DataFrame, list[int]]:
     """Race-weekend snapshot upserts, audit key = load number; returns the final table and the
     inserted-plus-updated row count of each load."""
-    table = VersionedTable(spark, f"{root}/fact_race_weekend")
+    table = StoredTable(spark, f"{root}/fact_race_weekend")
     touched = []
     for audit_key, src in enumerate(batches, start=1):
         new_table, _ = upsert_changed(table.read(), fact_race_weekend(src), ["race_id"],
@@ -140,7 +140,7 @@ def upsert_snapshot_loads(spark: SparkSession, batches: Sequence[Sources], root:
 def key_members(spark: SparkSession, batches: Sequence[DataFrame], key: str, surrogate: str, root: str) -> DataFrame:
     """Dense surrogate keys that later loads continue: keys already given never change and
     members new to a load get the next keys in natural-id order."""
-    table = AppendOnlyTable(spark, root)
+    table = StoredTable(spark, root)
     for n, batch in enumerate(batches, start=1):
         existing = table.read()
         members = batch.select(key).where(F.col(key).isNotNull()).distinct()

@@ -6,13 +6,14 @@ from __future__ import annotations
 import datetime as dt
 import traceback
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.incremental import append_new, reload_members, scd1_merge, scd2_merge, upsert_changed
+from paddock.operators.incremental import append_new, missing_rows, reload_members, scd1_merge, scd2_merge, upsert_changed
 from paddock.operators.parallel import run_all
-from paddock.operators.storage import AppendOnlyTable, VersionedTable
+from paddock.operators.storage import StoredTable
 from paddock.plans import dimensions as dims
 from paddock.plans import facts, history
 from paddock.plans.snapshot import SNAPSHOT_COLUMNS, race_weekend_from_facts
@@ -31,7 +32,7 @@ ENRICHED_FACTS = ["fact_result", "fact_qualifying", "fact_lap_time", "fact_pit_s
 def _replace(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace a table by writing it as the table's next version (readers take the newest
     complete version), so a full reload never deletes or overwrites files in place."""
-    return VersionedTable(df.sparkSession, path).commit(df, partition_by)
+    return StoredTable(df.sparkSession, path).commit(df, partition_by)
 
 
 def _keys(dim: DataFrame, natural: str, surrogate: str) -> DataFrame:
@@ -176,6 +177,16 @@ def bulk_load(spark: SparkSession, tables: dict[str, DataFrame], url: str, batch
 
 AUDIT_SCHEMA = ("audit_key int, batch_start timestamp, batch_end timestamp, batch_status string, "
                 "rows_inserted bigint, error_message string, event int")
+# Source tables that facts look up; an extract may leave out rows that a load has already brought.
+HEADERS = ["circuits", "constructors", "finish_statuses", "drivers", "races"]
+FACT_SOURCES = {
+    "fact_race_result": ("results", "sprint_results"),
+    "fact_qualifying": ("qualifying",),
+    "fact_lap_time": ("lap_times",),
+    "fact_pit_stop": ("pit_stops",),
+    "fact_driver_standing": ("driver_standings",),
+    "fact_constructor_standing": ("constructor_standings",),
+}
 INCREMENTAL_TABLES = ["dim_date", "dim_circuit", "dim_race", "dim_driver", "dim_constructor", "dim_status",
                       "fact_race_result", "fact_qualifying", "fact_lap_time", "fact_pit_stop",
                       "fact_driver_standing", "fact_constructor_standing", "fact_race_weekend"]
@@ -193,26 +204,20 @@ FACT_GRAINS = {
 
 
 class Warehouse:
-    """The incremental warehouse under one folder: versioned dimensions and snapshot,
-    append-only facts and an append-only audit log (latest event per audit key wins)."""
+    """The incremental warehouse under one folder: dimensions, facts and a snapshot in buckets of
+    races, the newest source rows that facts are derived from, and an audit log (latest event per
+    audit key wins)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def versioned(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}")
-
-    def facts(self, name: str) -> AppendOnlyTable:
-        parts = ("race_year",) if name == "fact_lap_time" else ()
-        return AppendOnlyTable(self.spark, f"{self.root}/{name}", parts)
-
-    def audit_log(self) -> AppendOnlyTable:
-        return AppendOnlyTable(self.spark, f"{self.root}/audit")
+    def stored(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.root}/{name}", bucket_by="race_id" if name.startswith("fact_") else None)
 
     def audit(self) -> DataFrame:
         """One row per run: its latest recorded state."""
-        log = self.audit_log().read()
+        log = self.stored("audit").read()
         if log is None:
             return self.spark.createDataFrame([], AUDIT_SCHEMA).drop("event")
         latest = log.groupBy("audit_key").agg(F.max("event").alias("event"))
@@ -221,12 +226,10 @@ class Warehouse:
     def record(self, audit_key: int, start: dt.datetime, end: dt.datetime | None, status: str,
                rows: int | None, error: str | None, event: int) -> None:
         row = self.spark.createDataFrame([(audit_key, start, end, status, rows, error, event)], AUDIT_SCHEMA)
-        self.audit_log().append(row)
+        self.stored("audit").append(row)
 
     def table(self, name: str) -> DataFrame | None:
-        if name.startswith("dim_") or name == "fact_race_weekend":
-            return self.versioned(name).read()
-        return self.facts(name).read()
+        return self.stored(name).read()
 
     def counts(self) -> DataFrame:
         rows = []
@@ -263,7 +266,7 @@ def dimensions_with_unknown(spark: SparkSession, src: Sources, root: str) -> dic
     checkpoint_root(spark)
 
     def load(member: str, attributes: DataFrame, order: list | None = None) -> DataFrame:
-        table, key = VersionedTable(spark, f"{root}/dim_{member}"), f"{member}_key"
+        table, key = StoredTable(spark, f"{root}/dim_{member}"), f"{member}_key"
         old = table.read()
         members = reload_members(_known(old, key), attributes, f"{member}_id", key, order)
         unknown = _unknown_row(spark, members, key, None, versioned=False) if old is None else old.where(F.col(key) == -1)
@@ -294,20 +297,37 @@ def _merge_dimension(wh: Warehouse, name: str, merged: DataFrame, key: str, now:
     if stored is not None and not (kept := stored.where(F.col(key) == -1)).isEmpty():
         unknown = kept.select(unknown.columns)
     with_unknown = dims.with_unknown_member(merged, unknown, key)
-    return wh.versioned(name).commit(with_unknown)
+    return wh.stored(name).commit(with_unknown)
 
 
 def _known(dim: DataFrame | None, key: str) -> DataFrame | None:
     return None if dim is None else dim.where(F.col(key) != -1)
 
 
+def lay_over_stored(wh: Warehouse, src: Sources) -> Sources:
+    """``src`` with the stored circuits, teams, statuses, drivers and races that it doesn't hold itself.
+
+    The result is stored for later loads, so that an extract may leave out what hasn't changed.
+    """
+    def lay(name: str) -> DataFrame:
+        table, given = wh.stored(f"source_{name}"), src.table(name)
+        stored = table.read()
+        if stored is None:
+            return table.commit(given)
+        if given.isEmpty():
+            return stored
+        return table.commit(given.unionByName(missing_rows(stored, given, [given.columns[0]])))
+
+    return src.replace(**run_all({name: (lambda name=name: lay(name)) for name in HEADERS}))
+
+
 def load_dimensions(wh: Warehouse, src: Sources, now: dt.datetime) -> dict[str, DataFrame]:
     """Type 1 merges (date, circuit, race, status) and Type 2 merges (driver, constructor)."""
     spark = wh.spark
     checkpoint_root(spark)
 
     def calendar_days() -> DataFrame:
-        dates = wh.versioned("dim_date")
+        dates = wh.stored("dim_date")
         wanted = dims.calendar(spark, dt.date(1950, 1, 1), dt.date(2030, 12, 31))
         existing = dates.read()
         if existing is None:
@@ -324,13 +344,20 @@ def load_dimensions(wh: Warehouse, src: Sources, now: dt.datetime) -> dict[str,
         merged = scd2_merge(_known(wh.table(name), key), attrs, natural, t1, t2, now, surrogate=key)
         return _merge_dimension(wh, name, merged, key, now, versioned=True)
 
+    def race_attributes() -> DataFrame:
+        """A race known to have had a sprint keeps the flag when its sprint rows aren't sent again."""
+        new, stored = dims.race_attributes(src.races, src.sprint_results), wh.table("dim_race")
+        if stored is None:
+            return new
+        before = stored.select("race_id", F.col("has_sprint").alias("_before"))
+        return new.join(before, "race_id", "left").withColumn("has_sprint", F.greatest("has_sprint", "_before")).select(new.columns)
+
     # The six dimensions are independent of each other, so their merges run side by side.
     return run_all({
         "dim_date": calendar_days,
         "dim_circuit": lambda: type1("dim_circuit", dims.circuit_attributes(src.circuits), "circuit_id",
                                      "circuit_key"),
-        "dim_race": lambda: type1("dim_race", dims.race_attributes(src.races, src.sprint_results), "race_id",
-                                  "race_key", dims.race_order()),
+        "dim_race": lambda: type1("dim_race", race_attributes(), "race_id", "race_key", dims.race_order()),
         "dim_status": lambda: type1("dim_status", dims.dim_status_groups(src.finish_statuses), "status_id",
                                     "status_key"),
         "dim_driver": lambda: type2("dim_driver", history.driver_versioned_attributes(src.drivers), "driver_id",
@@ -359,32 +386,25 @@ def _type1_key(df: DataFrame, dim: DataFrame, natural: str, key: str) -> DataFra
         f"_{natural}", f"_{key}")
 
 
-def fact_batches(src: Sources, dimensions: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Fact rows of one run with point-in-time driver and team keys and Type 1 keys."""
+def fact_batch(name: str, src: Sources, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Rows of one fact with point-in-time driver and team keys and Type 1 keys."""
     dated = src.races.select("race_id", F.col("date").alias("_race_date"))
-
-    def keys(df: DataFrame, driver=True, team=True, circuit=True) -> DataFrame:
-        out = df.join(dated, "race_id", "left")
-        out = _type1_key(out, dimensions["dim_race"], "race_id", "race_key")
-        if circuit:
-            out = _type1_key(out, dimensions["dim_circuit"], "circuit_id", "circuit_key")
-        if driver:
-            out = _as_of_key(out, dimensions["dim_driver"], "driver_id", "driver_key")
-        if team:
-            out = _as_of_key(out, dimensions["dim_constructor"], "constructor_id", "constructor_key")
-        return out.drop("_race_date")
-
-    results = facts.fact_result(src).select(*facts.FACT_RESULT_COLUMNS)
-    results = _type1_key(keys(results), dimensions["dim_status"], "status_id", "status_key")
-    laps = keys(facts.fact_lap_time(src)).withColumn("race_year", (F.col("date_key") / 10000).cast("int"))
-    return {
-        "fact_race_result": results,
-        "fact_qualifying": keys(facts.fact_qualifying(src), circuit=False),
-        "fact_lap_time": laps,
-        "fact_pit_stop": keys(facts.fact_pit_stop(src)),
-        "fact_driver_standing": keys(facts.fact_driver_standing(src), team=False, circuit=False),
-        "fact_constructor_standing": keys(facts.fact_constructor_standing(src), driver=False, circuit=False),
-    }
+    rows = {
+        "fact_race_result": lambda: facts.fact_result(src).select(*facts.FACT_RESULT_COLUMNS),
+        "fact_qualifying": lambda: facts.fact_qualifying(src),
+        "fact_lap_time": lambda: facts.fact_lap_time(src).withColumn("race_year", (F.col("date_key") / 10000).cast("int")),
+        "fact_pit_stop": lambda: facts.fact_pit_stop(src),
+        "fact_driver_standing": lambda: facts.fact_driver_standing(src),
+        "fact_constructor_standing": lambda: facts.fact_constructor_standing(src),
+    }[name]()
+    out = rows.join(dated, "race_id", "left")
+    for member in ("race", "circuit", "status"):
+        if f"{member}_id" in rows.columns:
+            out = _type1_key(out, dimensions[f"dim_{member}"], f"{member}_id", f"{member}_key")
+    for member in ("driver", "constructor"):
+        if f"{member}_id" in rows.columns:
+            out = _as_of_key(out, dimensions[f"dim_{member}"], f"{member}_id", f"{member}_key")
+    return out.drop("_race_date")
 
 
 def check_source_keys(src: Sources) -> None:
@@ -403,6 +423,23 @@ def check_source_keys(src: Sources) -> None:
         raise ValueError(f"repeated or missing source keys: {', '.join(found)}")
 
 
+def refresh_snapshot(wh: Warehouse, buckets: set[int] | None, audit_key: int) -> int:
+    """Bring the race-weekend snapshot in line with the stored facts, for the races in ``buckets``
+    (None: all); changed rows take ``audit_key``. Returns how many did."""
+    snapshot, races = wh.stored("fact_race_weekend"), wh.table("source_races")
+    buckets = {*range(snapshot.buckets)} if buckets is None else buckets
+    if not buckets:
+        return 0
+    loaded = {name: wh.stored(name).read(buckets=buckets) for name in ("fact_race_result", "fact_qualifying", "fact_pit_stop")}
+    weekend = race_weekend_from_facts(
+        races.where(snapshot.bucket().isin(*buckets)), wh.table("source_circuits"),
+        loaded["fact_race_result"].where(F.col("session_type") == 1), loaded["fact_qualifying"], loaded["fact_pit_stop"])
+    compared = [c for c in SNAPSHOT_COLUMNS if c != "race_id"]
+    new_rows, _ = upsert_changed(snapshot.read(buckets=buckets), weekend, ["race_id"], compared, {"audit_key": F.lit(audit_key)})
+    snapshot.replace_buckets(new_rows, buckets)
+    return snapshot.read(buckets=buckets).where(F.col("audit_key") == audit_key).count()
+
+
 def load_incremental(spark: SparkSession, src: Sources, root: str, now: dt.datetime,
                      after_step: Callable[[str], None] | None = None,
                      clock: Callable[[], dt.datetime] | None = None) -> DataFrame:
@@ -415,6 +452,11 @@ def load_incremental(spark: SparkSession, src: Sources, root: str, now: dt.datet
     error is raised again. A failed run is repaired by running it again: rows already appended
     are matched on their grain and not written twice. ``after_step`` is called with each table
     name once it is written; ``clock`` gives the end time (the wall clock by default).
+
+    A delivery may hold only new rows, and whole tables may be empty: what facts look up is taken from
+    the warehouse where the delivery lacks it. A race's qualifying comes in one delivery, and its
+    results before or with its laps and stops. Of the stored facts and snapshot, only the buckets of
+    the delivered races are read, or all of the snapshot where races or circuits are delivered.
     """
     wh = Warehouse(spark, root)
     previous = wh.audit()
@@ -423,27 +465,23 @@ def load_incremental(spark: SparkSession, src: Sources, root: str, now: dt.datet
     ended = clock or dt.datetime.now
     try:
         check_source_keys(src)
-        dimensions = load_dimensions(wh, src, now)
-        inserted = 0
-        batches = fact_batches(src, dimensions)
-        for name, batch in batches.items():
-            table = wh.facts(name)
-            stamped = batch.withColumn("audit_key", F.lit(audit_key))
-            inserted += append_new(table.read(), stamped, FACT_GRAINS[name], table.append)
+        known = lay_over_stored(wh, src)
+        dimensions = load_dimensions(wh, known, now)
+        inserted, touched = 0, set()
+        for name, sources in FACT_SOURCES.items():
+            table = wh.stored(name)
+            buckets = table.buckets_of(reduce(DataFrame.union, [src.table(s).select("race_id") for s in sources]))
+            if name in ("fact_lap_time", "fact_pit_stop"):  # whose team is that of the driver's result
+                results = wh.stored("fact_race_result").read(buckets=buckets)
+                known = known.replace(results=results.where(F.col("session_type") == 1))
+            if buckets or not table.exists():
+                stamped = fact_batch(name, known, dimensions).withColumn("audit_key", F.lit(audit_key))
+                inserted += append_new(table.read(buckets=buckets), stamped, FACT_GRAINS[name], table.append)
+            touched.update(buckets)
             if after_step:
                 after_step(name)
-        snapshot = wh.versioned("fact_race_weekend")
-        # From the stored facts: an extract may hold only rows that are new.
-        loaded = {name: wh.table(name) for name in ("fact_race_result", "fact_qualifying", "fact_pit_stop")}
-        loaded = {name: batches[name] if rows is None else rows for name, rows in loaded.items()}
-        gp = loaded["fact_race_result"].where(F.col("session_type") == 1)
-        weekend = race_weekend_from_facts(src.races, src.circuits, gp, loaded["fact_qualifying"],
-                                          loaded["fact_pit_stop"])
-        current = snapshot.read()
-        new_table, _ = upsert_changed(current, weekend, ["race_id"], [c for c in SNAPSHOT_COLUMNS if c != "race_id"],
-                                      {"audit_key": F.lit(audit_key)})
-        stored = snapshot.commit(new_table)
-        inserted += stored.where(F.col("audit_key") == audit_key).count()
+        whole = not (src.races.isEmpty() and src.circuits.isEmpty())
+        inserted += refresh_snapshot(wh, None if whole else touched, audit_key)
         if after_step:
             after_step("fact_race_weekend")
         wh.record(audit_key, now, ended(), "Succeeded", inserted, None, 2)
@@ -452,3 +490,60 @@ def load_incremental(spark: SparkSession, src: Sources, root: str, now: dt.datet
         wh.record(audit_key, now, ended(), "Failed", None, message, 2)
         raise
     return wh.audit().where(F.col("audit_key") == audit_key)
+
+
+def back_out_load(spark: SparkSession, root: str, audit_key: int) -> int:
+    """Remove the fact rows that one load brought and bring the snapshot in line; returns their number.
+
+    The load's audit row and its dimension members stay, as do all rows of other loads. Only buckets
+    that hold such rows are written anew. Sending the delivery again brings the rows back.
+    """
+    wh, removed, touched = Warehouse(spark, root), 0, set()
+    for name in FACT_SOURCES:
+        table = wh.stored(name)
+        rows = table.read()
+        own = rows.where(F.col("audit_key") == audit_key)
+        if buckets := table.buckets_of(own):
+            removed += own.count()
+            table.replace_buckets(table.read(buckets=buckets).where(F.col("audit_key") != audit_key), buckets)
+            touched.update(buckets)
+    refresh_snapshot(wh, touched, audit_key)
+    return removed
+
+
+def repair_unknown_members(spark: SparkSession, root: str) -> DataFrame:
+    """Point fact rows that were loaded under the unknown driver or team to members that came later.
+
+    ``fact_table, role, repaired, unknown``: rows that now have a member, and rows still without one.
+    Members are looked up as in a load, valid on the race date. Rows that have a member keep it, and only
+    buckets with rows to repair are written anew, so that a further run writes nothing.
+    """
+    wh, found = Warehouse(spark, root), []
+    for name in FACT_SOURCES:
+        table = wh.stored(name)
+        roles = [r for r in ("driver", "constructor") if f"{r}_key" in table.read().columns]
+
+        def looked_up(rows: DataFrame, roles: list[str] = roles) -> DataFrame:
+            """``rows`` with ``_new_<role>``: the key to use from now on."""
+            date = F.to_date(F.when(F.col("date_key") > 0, F.col("date_key")).cast("string"), "yyyyMMdd")
+            rows = rows.withColumn("_race_date", date)
+            for role in roles:
+                rows = rows.withColumnRenamed(f"{role}_key", f"_old_{role}")
+                rows = _as_of_key(rows, wh.table(f"dim_{role}"), f"{role}_id", f"{role}_key")
+                rows = rows.withColumnsRenamed({f"{role}_key": f"_new_{role}", f"_old_{role}": f"{role}_key"})
+                old = F.col(f"{role}_key")
+                rows = rows.withColumn(f"_new_{role}", F.when(old == -1, F.col(f"_new_{role}")).otherwise(old))
+            return rows.drop("_race_date")
+
+        waiting = reduce(Column.__or__, [F.col(f"{r}_key") == -1 for r in roles])
+        mended = looked_up(table.read().where(waiting))
+        changed = [F.col(f"_new_{r}") != F.col(f"{r}_key") for r in roles]
+        counts = mended.groupBy(table.bucket().alias("bucket")).agg(
+            *[F.count_if(c).alias(f"repaired_{r}") for r, c in zip(roles, changed)],
+            *[F.count_if(F.col(f"_new_{r}") == -1).alias(f"unknown_{r}") for r in roles]).collect()  # a row per bucket
+        if buckets := [c.bucket for c in counts if any(c[f"repaired_{r}"] for r in roles)]:
+            rows = looked_up(table.read(buckets=buckets))
+            table.replace_buckets(rows.select([F.col(f"_new_{c[:-4]}").alias(c) if c[:-4] in roles and c.endswith("_key") else F.col(c)
+                                               for c in table.read().columns]), buckets)
+        found += [(name, r, sum(c[f"repaired_{r}"] for c in counts), sum(c[f"unknown_{r}"] for c in counts)) for r in roles]
+    return spark.createDataFrame(found, "fact_table string, role string, repaired bigint, unknown bigint")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.mappings import CONTINENT_BY_COUNTRY, COUNTRY_BY_NATIONALITY
 from paddock.operators.incremental import reload_members
-from paddock.operators.storage import VersionedTable, by_partition
+from paddock.operators.storage import StoredTable, by_partition
 from paddock.plans import dimensions as dims
 from paddock.plans import facts, snapshot
 from paddock.plans.facts import (
@@ -52,7 +52,7 @@ def stored(df: DataFrame, name: str, partition_by: dict[str, object] | None = No
 def reloaded(spark: SparkSession, name: str, root: str | None, merge) -> DataFrame:
     """Write the next version of the table at ``root`` (a fresh one by default) as ``merge`` makes
     it from the stored rows, and return it read back."""
-    table = VersionedTable(spark, root or f"{new_work_dir(spark, name)}/{name}")
+    table = StoredTable(spark, root or f"{new_work_dir(spark, name)}/{name}")
     checkpoint_root(spark)
     return table.commit(merge(table.read()))
 
@@ -218,7 +218,7 @@ def fact_result_basic(spark: SparkSession, folder: str, root: str | None = None)
     """Replace the basic result fact, written with the surrogate keys of its dimensions."""
     src, root = read_sources(spark, folder), root or new_work_dir(spark, "basic-results")
     rows = basic_results(src, basic_dimensions(spark, src, root))
-    return VersionedTable(spark, f"{root}/fact_race_result").commit(rows).select(*FACT_RESULT_BASIC_COLUMNS)
+    return StoredTable(spark, f"{root}/fact_race_result").commit(rows).select(*FACT_RESULT_BASIC_COLUMNS)
 
 
 FACT_RESULT_BASIC_TABLE_SQL = f"SELECT {', '.join(FACT_RESULT_BASIC_COLUMNS)} FROM ({FACT_RESULT_BASIC_SQL})"
@@ -228,7 +228,7 @@ def fact_result(spark: SparkSession, folder: str, root: str | None = None) -> Da
     """Write the result fact of both sessions with surrogate keys; failed lookups point to member -1."""
     src, root = read_sources(spark, folder), root or new_work_dir(spark, "results")
     rows = keyed_results(src, dimensions_with_unknown(spark, src, root))
-    return VersionedTable(spark, f"{root}/fact_result").commit(rows).select(*FACT_RESULT_COLUMNS)
+    return StoredTable(spark, f"{root}/fact_result").commit(rows).select(*FACT_RESULT_COLUMNS)
 
 
 FACT_RESULT_SQL = f"""

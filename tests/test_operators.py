@@ -9,7 +9,7 @@ from paddock.operators.incremental import append_new, lookup_as_of, scd1_merge,
 from paddock.operators.keys import assign_keys
 from paddock.operators.olap import rollup_hierarchy
 from paddock.operators.quality import check_unique
-from paddock.operators.storage import AppendOnlyTable
+from paddock.operators.storage import StoredTable
 
 D1 = dt.datetime(2024, 1, 10)
 D2 = dt.datetime(2024, 2, 1)
@@ -88,7 +88,7 @@ def test_assign_keys_dense_and_independent_of_partitioning(spark):
 
 def test_append_new_rerun_adds_nothing(spark):
     root = tempfile.mkdtemp(prefix="append-")
-    table = AppendOnlyTable(spark, f"{root}/t")
+    table = StoredTable(spark, f"{root}/t")
     batch = spark.createDataFrame([(1, 1, 10), (1, 2, 20), (2, 1, None)], "s int, id bigint, v int")
     assert append_new(table.read(), batch, ["s", "id"], table.append) == 3
     assert append_new(table.read(), batch, ["s", "id"], table.append) == 0

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from oracle import data_dir
-from paddock.operators.storage import VersionedTable
+from paddock.operators.storage import StoredTable
 from paddock.plans import tables
 from paddock.plans.ratings import rate_by_places
 from paddock.session import new_work_dir
@@ -43,7 +43,7 @@ def test_unknown_member_is_added_once_to_every_dimension(spark):
     again = sorted(tables.unknown_members(spark, data_dir("odd"), root).collect(), key=str)
     assert first == again
     for member in ("race", "circuit", "driver", "constructor", "status"):
-        stored = VersionedTable(spark, f"{root}/dim_{member}").read()
+        stored = StoredTable(spark, f"{root}/dim_{member}").read()
         assert stored.where(F.col(f"{member}_key") == -1).count() == 1
         assert stored.select(f"{member}_key").distinct().count() == stored.count()
 
@@ -51,13 +51,13 @@ def test_unknown_member_is_added_once_to_every_dimension(spark):
 def test_result_facts_are_stored_with_surrogate_keys(spark):
     root = new_work_dir(spark, "results")
     rows = tables.fact_result(spark, data_dir("odd"), root).count()
-    stored = VersionedTable(spark, f"{root}/fact_result").read()
-    drivers = VersionedTable(spark, f"{root}/dim_driver").read().select("driver_key", F.col("driver_id").alias("member"))
+    stored = StoredTable(spark, f"{root}/fact_result").read()
+    drivers = StoredTable(spark, f"{root}/dim_driver").read().select("driver_key", F.col("driver_id").alias("member"))
     joined = stored.join(drivers, "driver_key")
     assert joined.count() == rows
     assert joined.where("member <> driver_id").isEmpty()
 
     root = new_work_dir(spark, "basic-results")
     tables.fact_result_basic(spark, data_dir("odd"), root)
-    basic = VersionedTable(spark, f"{root}/fact_race_result").read()
+    basic = StoredTable(spark, f"{root}/fact_race_result").read()
     assert basic.where("race_key is null or driver_key < 1 or status_key < 1").isEmpty()
