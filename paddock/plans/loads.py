@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.functions import age_in_years
 from paddock.operators.incremental import append_new, missing_rows, reload_members, scd1_merge, scd2_merge, upsert_changed
 from paddock.operators.parallel import run_all
 from paddock.operators.storage import StoredTable
@@ -511,6 +512,33 @@ def back_out_load(spark: SparkSession, root: str, audit_key: int) -> int:
     return removed
 
 
+def _looked_up_again(wh: Warehouse, rows: DataFrame, roles: list[str]) -> DataFrame:
+    """Fact ``rows`` with ``_new_<role>``, the key to use from now on: a member's key stays as it is."""
+    date = F.to_date(F.when(F.col("date_key") > 0, F.col("date_key")).cast("string"), "yyyyMMdd")
+    rows = rows.withColumn("_race_date", date)
+    for role in roles:
+        key, new = f"{role}_key", f"_new_{role}"
+        rows = _as_of_key(rows.withColumnRenamed(key, "_old"), wh.table(f"dim_{role}"), f"{role}_id", key)
+        rows = rows.withColumn(new, F.when(F.col("_old") == -1, F.col(key)).otherwise(F.col("_old")))
+        rows = rows.drop(key).withColumnRenamed("_old", key)
+    return rows
+
+
+def _with_late_members(wh: Warehouse, rows: DataFrame, roles: list[str]) -> DataFrame:
+    """Fact ``rows`` under their new keys; a result's age and home flag follow from a late driver."""
+    mended = _looked_up_again(wh, rows, roles)
+    values = {f"{role}_key": F.col(f"_new_{role}") for role in roles}
+    if "driver_age" in rows.columns:
+        drivers = dims.driver_attributes(wh.table("source_drivers")).select("driver_id", "date_of_birth", "nationality_country")
+        circuits = dims.circuit_attributes(wh.table("source_circuits")).select("circuit_id", "country")
+        mended = mended.join(drivers, "driver_id", "left").join(circuits, "circuit_id", "left")
+        late = F.col("_new_driver") != F.col("driver_key")
+        home = F.when(F.col("nationality_country") == F.col("country"), 1).otherwise(0)
+        values["driver_age"] = F.when(late, age_in_years("date_of_birth", "_race_date")).otherwise(F.col("driver_age"))
+        values["is_home"] = F.when(late, home).otherwise(F.col("is_home"))
+    return mended.select([values.get(c, F.col(c)).alias(c) for c in rows.columns])
+
+
 def repair_unknown_members(spark: SparkSession, root: str) -> DataFrame:
     """Point fact rows that were loaded under the unknown driver or team to members that came later.
 
@@ -521,29 +549,14 @@ def repair_unknown_members(spark: SparkSession, root: str) -> DataFrame:
     wh, found = Warehouse(spark, root), []
     for name in FACT_SOURCES:
         table = wh.stored(name)
-        roles = [r for r in ("driver", "constructor") if f"{r}_key" in table.read().columns]
-
-        def looked_up(rows: DataFrame, roles: list[str] = roles) -> DataFrame:
-            """``rows`` with ``_new_<role>``: the key to use from now on."""
-            date = F.to_date(F.when(F.col("date_key") > 0, F.col("date_key")).cast("string"), "yyyyMMdd")
-            rows = rows.withColumn("_race_date", date)
-            for role in roles:
-                rows = rows.withColumnRenamed(f"{role}_key", f"_old_{role}")
-                rows = _as_of_key(rows, wh.table(f"dim_{role}"), f"{role}_id", f"{role}_key")
-                rows = rows.withColumnsRenamed({f"{role}_key": f"_new_{role}", f"_old_{role}": f"{role}_key"})
-                old = F.col(f"{role}_key")
-                rows = rows.withColumn(f"_new_{role}", F.when(old == -1, F.col(f"_new_{role}")).otherwise(old))
-            return rows.drop("_race_date")
-
-        waiting = reduce(Column.__or__, [F.col(f"{r}_key") == -1 for r in roles])
-        mended = looked_up(table.read().where(waiting))
-        changed = [F.col(f"_new_{r}") != F.col(f"{r}_key") for r in roles]
-        counts = mended.groupBy(table.bucket().alias("bucket")).agg(
-            *[F.count_if(c).alias(f"repaired_{r}") for r, c in zip(roles, changed)],
-            *[F.count_if(F.col(f"_new_{r}") == -1).alias(f"unknown_{r}") for r in roles]).collect()  # a row per bucket
-        if buckets := [c.bucket for c in counts if any(c[f"repaired_{r}"] for r in roles)]:
-            rows = looked_up(table.read(buckets=buckets))
-            table.replace_buckets(rows.select([F.col(f"_new_{c[:-4]}").alias(c) if c[:-4] in roles and c.endswith("_key") else F.col(c)
-                                               for c in table.read().columns]), buckets)
-        found += [(name, r, sum(c[f"repaired_{r}"] for c in counts), sum(c[f"unknown_{r}"] for c in counts)) for r in roles]
+        rows = table.read()
+        roles = [role for role in ("driver", "constructor") if f"{role}_key" in rows.columns]
+        waiting = rows.where(reduce(Column.__or__, [F.col(f"{role}_key") == -1 for role in roles]))
+        counts = _looked_up_again(wh, waiting, roles).groupBy(table.bucket().alias("bucket")).agg(*[
+            count for role in roles for count in (
+                F.count_if(F.col(f"_new_{role}") != F.col(f"{role}_key")).alias(f"repaired_{role}"),
+                F.count_if(F.col(f"_new_{role}") == -1).alias(f"unknown_{role}"))]).collect()  # a row per bucket
+        if buckets := [c.bucket for c in counts if any(c[f"repaired_{role}"] for role in roles)]:
+            table.replace_buckets(_with_late_members(wh, table.read(buckets=buckets), roles), buckets)
+        found += [(name, role, sum(c[f"repaired_{role}"] for c in counts), sum(c[f"unknown_{role}"] for c in counts)) for role in roles]
     return spark.createDataFrame(found, "fact_table string, role string, repaired bigint, unknown bigint")
