@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,9 @@ from paddock.plans import loads
 from paddock.plans.facts import BASIC_LAPS_SQL, BASIC_PIT_STOPS_SQL, BASIC_QUALIFYING_SQL, FACT_RESULT_BASIC_SQL
 from paddock.plans.quality import reference_violations, unique_key_violations
 from paddock.session import new_work_dir
-from paddock.sources import SOURCE_SCHEMAS, SOURCE_TABLES, read_sources
+from paddock.sources import SOURCE_SCHEMAS, SOURCE_TABLES, Sources, read_sources
 from paddock.sources.files import stage_csv as stage_csv_text
-from paddock.sources.jdbc import read_partitioned
+from paddock.sources.jdbc import load_tables, read_partitioned
 
 # Batch start used when a run is not given one.
 DEFAULT_BATCH_START = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -47,6 +48,8 @@ def _enriched(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], s
 
 def embedded_database_url(name: str) -> str:
     """An in-memory database living inside this Spark process (no server, no port)."""
+    if not SparkSession.active().sparkContext.master.startswith("local"):
+        raise ValueError("other executors can't reach a database inside one process: name a shared one")
     return f"jdbc:derby:memory:{name};create=true"
 
 
@@ -79,6 +82,16 @@ def write_warehouse_database(spark: SparkSession, folder: str, database_url: str
     return spark.createDataFrame([(name, counts[name]) for name in tables], "table_name string, rows_read_back bigint")
 
 
+def reload_database(spark: SparkSession, src: Sources, url: str, root: str,
+                    after_table: Callable[[str], None] | None = None) -> None:
+    """Build the enriched star and put it in place of the one in a database, all tables at once.
+
+    If the load breaks off, every table there stays as it was.
+    """
+    tables = loads.load_enriched_star(spark, src, root)
+    load_tables(tables, url, replace=True, together=True, after_table=after_table)
+
+
 def load_incremental_warehouse(spark: SparkSession, folder: str,
                                now: dt.datetime = DEFAULT_BATCH_START) -> DataFrame:
     """One audited incremental load into an empty warehouse; the run's audit row."""

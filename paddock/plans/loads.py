@@ -21,7 +21,7 @@ from paddock.plans.snapshot import SNAPSHOT_COLUMNS, race_weekend_from_facts
 from paddock.session import checkpoint_root
 from paddock.sources import SOURCE_TABLES, Sources
 from paddock.sources.files import export_csv
-from paddock.sources.jdbc import write_table
+from paddock.sources.jdbc import load_tables
 
 BASIC_DIMENSIONS = ["dim_date", "dim_race", "dim_circuit", "dim_driver", "dim_constructor", "dim_status"]
 BASIC_FACTS = ["fact_race_result", "fact_qualifying", "fact_lap_time", "fact_pit_stop", "fact_driver_standing"]
@@ -169,9 +169,9 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str
 
 
 def bulk_load(spark: SparkSession, tables: dict[str, DataFrame], url: str, batch_size: int = 20000) -> None:
-    """Insert every table into a database, dimensions before facts, in batches."""
-    for group in ([n for n in tables if n.startswith("dim_")], [n for n in tables if not n.startswith("dim_")]):
-        run_all({name: (lambda name=name: write_table(tables[name], url, name, batch_size)) for name in group})
+    """Insert every table into a database in batches, with one commit per table, dimensions before facts."""
+    for dimension in (True, False):
+        load_tables({n: df for n, df in tables.items() if n.startswith("dim_") == dimension}, url, batch_size=batch_size)
 
 
 # ---------------------------------------------------------------- incremental warehouse
