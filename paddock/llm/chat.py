@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 class ChatTemplate:
     """How a conversation is written, and which turns are learned.
 
-    A turn is ``<|role|>text<|end|>``. Control strings inside roles and texts are broken up by the
+    A turn is ``<|role|>text</s>``. Control strings inside roles and texts are broken up by the
     ``escape`` character, which is doubled where it occurs itself. ``follows`` gives for each state
-    (a role, or ``start``) the roles that may come next, and ``last`` those that may end it.
+    (a role, or ``start``) the roles that may come next, and ``last`` those that may end it. The end mark
+    is one of the guarded strings, and no role between ``opening`` and ``closing`` can spell it.
     """
 
     opening: str = "<|"
     closing: str = "|>"
-    end: str = "<|end|>"
+    end: str = "</s>"
     escape: str = "\\"
     guarded: tuple[str, ...] = ("<|", "|>", "</s>", "<s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
     learned: tuple[str, ...] = ("assistant",)
@@ -27,6 +28,10 @@ class ChatTemplate:
     follows: dict[str, tuple[str, ...]] = field(default_factory=lambda: {
         "start": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)})
 
+    def __post_init__(self) -> None:
+        if self.end not in self.guarded or self.end.startswith(self.opening):
+            raise ValueError("the end mark must be guarded and must not begin like a turn")
+
 
 def _escaped(text: Column, t: ChatTemplate) -> Column:
     """Double the escape character, then put one behind the first character of control strings."""

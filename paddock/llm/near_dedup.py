@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from paddock.llm.graph import components
 from paddock.llm.prefilter import mark_candidates
 from paddock.llm.words import BASE, mix, slices, words_of
+from paddock.operators.keys import assign_keys
 from paddock.session import new_work_dir
 
 SHINGLE = 5
@@ -230,7 +231,14 @@ def near_duplicates(documents: DataFrame, work: str, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(documents: DataFrame, work: str, percent: int = 80) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest id."""
+    """One document of each group of near-duplicates: that with the smallest id, or one of several rows with it.
+
+    Where rows share an id, or have none, each is judged by its own text.
+    """
+    if not documents.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        rows = documents.select(F.struct(*[F.col(c) for c in documents.columns]).alias("row"))
+        rows = assign_keys(rows, [F.col("row.doc_id").asc_nulls_last(), F.xxhash64("row.text")], "doc_id")
+        return drop_near_duplicates(rows.select("doc_id", "row.text", "row"), work, percent).select("row.*")
     dropped = near_duplicates(documents, work, percent).filter("doc_id <> component_id").select("doc_id")
     dropped.write.parquet(f"{work}/dropped")
     dropped = documents.sparkSession.read.schema(dropped.schema).parquet(f"{work}/dropped")

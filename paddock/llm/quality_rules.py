@@ -7,6 +7,7 @@ sample of labelled documents and calibrates its probabilities on rows that the f
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,9 +37,15 @@ class QualityModel:
 
 
 def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Sum of ``values`` over each ``first[i]:first[i + 1]``, empty ranges included."""
-    total = np.concatenate([[0], np.cumsum(values)])
-    return total[first[1:]] - total[first[:-1]]
+    """Sum of ``values`` over each ``first[i]:first[i + 1]``, empty ranges included.
+
+    Each range is added up by itself, so that its sum doesn't depend on the others.
+    """
+    values = values.astype(np.float64 if values.dtype.kind == "f" else np.int64)
+    sums, filled = np.zeros(len(first) - 1, values.dtype), np.diff(first) > 0
+    if filled.any():
+        sums[filled] = np.add.reduceat(values[: first[-1]], first[:-1][filled])
+    return sums
 
 
 def _grams(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -49,10 +56,14 @@ def _grams(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     runs = np.zeros(n, np.uint64)
     for j in range(4):
         runs = runs * BASE + codes[j : j + n]
+    ends = (words.at[1:, None] - np.arange(1, 5)).ravel()  # runs from here would reach into the next text
+    inside = np.ones(n, bool)
+    inside[ends[(ends >= 0) & (ends < n)]] = False
+    inside = np.flatnonzero(inside)
     return [
         ((words.hashes >> top).astype(np.int64), words.first),
         ((pairs >> top).astype(np.int64), np.searchsorted(at_word, words.first)),
-        ((mix(runs) >> top).astype(np.int64), np.minimum(words.at, n)),
+        ((mix(runs[inside]) >> top).astype(np.int64), np.searchsorted(inside, words.at)),
     ]
 
 
@@ -88,23 +99,20 @@ def _statistics(texts: list[str], words: Words) -> dict[str, np.ndarray]:
     }
 
 
-def _design(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse training rows: row number, feature number and the share of its family."""
-    rows, features, shares = [], [], []
+def _design(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Sparse training rows in blocks: row number, feature number and the share of its family."""
     for part in slices(texts):
         for family, (bucket, first) in enumerate(_grams(words_of(texts[part]))):
             n = np.diff(first)
             row = np.repeat(np.arange(len(n)), n)
             cell, times = np.unique(row * BUCKETS + bucket[first[0] : first[-1]], return_counts=True)
-            rows.append((cell // BUCKETS + part.start).astype(np.int32))
-            features.append((cell % BUCKETS + family * BUCKETS).astype(np.int32))
-            shares.append((times / n[cell // BUCKETS]).astype(np.float32))
-    return np.concatenate(rows), np.concatenate(features), np.concatenate(shares)
+            yield ((cell // BUCKETS + part.start).astype(np.int32), (cell % BUCKETS + family * BUCKETS).astype(np.int32),
+                   (times / n[cell // BUCKETS]).astype(np.float32))
 
 
 def _fit(texts: list[str], label: np.ndarray, steps: int = 80, penalty: float = 1e-6) -> QualityModel:
     """Gradient descent with per-weight step sizes; every fourth row is kept for calibration."""
-    row, feature, share = _design(texts)
+    blocks = list(_design(texts))
     held = np.arange(len(texts)) % 4 == 3
     if min(np.bincount(label[~held].astype(int), minlength=2)) == 0:
         held[:] = False
@@ -113,11 +121,13 @@ def _fit(texts: list[str], label: np.ndarray, steps: int = 80, penalty: float =
     mean, square = np.zeros(FAMILIES * BUCKETS + 1), np.zeros(FAMILIES * BUCKETS + 1)
 
     def margins() -> np.ndarray:
-        return np.bincount(row, weights[feature] * share, minlength=len(texts)) + intercept
+        return sum(np.bincount(row, weights[feature] * share, minlength=len(texts)) for row, feature, share in blocks) + intercept
 
     for step in range(1, steps + 1):
         error = (1 / (1 + np.exp(-np.clip(margins(), -30, 30))) - label) * use / use.sum()
-        slope = np.bincount(feature, error[row] * share, minlength=len(weights)) + penalty * weights
+        slope = penalty * weights
+        for row, feature, share in blocks:
+            slope += np.bincount(feature, error[row] * share, minlength=len(weights))
         slope = np.append(slope, error.sum())
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
@@ -127,11 +137,18 @@ def _fit(texts: list[str], label: np.ndarray, steps: int = 80, penalty: float =
     z, y = (z[held], label[held]) if held.any() else (z, label)
     a, b = 1.0, 0.0
     target = np.where(y == 1, (y.sum() + 1) / (y.sum() + 2), 1 / ((1 - y).sum() + 2))
-    for _ in range(50):  # Newton's method on the two calibration values
+
+    def loss(a: float, b: float) -> float:
+        return (np.logaddexp(0, a * z + b) - target * (a * z + b)).sum() + 5e-4 * (a - 1) ** 2
+
+    for _ in range(50):  # Newton's method on the two calibration values, with shorter steps where one overshoots
         p = 1 / (1 + np.exp(-np.clip(a * z + b, -30, 30)))
         g, w = p - target, p * (1 - p) + 1e-9
         hessian = np.array([[(w * z * z).sum() + 1e-3, (w * z).sum()], [(w * z).sum(), w.sum() + 1e-3]])
-        a, b = np.array([a, b]) - np.linalg.solve(hessian, [(g * z).sum() + 1e-3 * (a - 1), g.sum()])
+        step = np.linalg.solve(hessian, [(g * z).sum() + 1e-3 * (a - 1), g.sum()])
+        while np.abs(step).max() > 1e-9 and loss(a - step[0], b - step[1]) > loss(a, b):
+            step = step / 2
+        a, b = a - step[0], b - step[1]
     return QualityModel(weights.reshape(FAMILIES, BUCKETS).astype(np.float32), intercept, float(a), float(b))
 
 

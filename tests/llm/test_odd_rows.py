@@ -25,7 +25,7 @@ def keep_good(docs, work):
 
 STAGES = {
     "quality": (keep_good, {1: 2, 2: 1, None: 1, 6: 1, 8: 1}),  # short texts and repeated words fail
-    "near": (near_dedup.drop_near_duplicates, {1: 2, 3: 1, 4: 1, 5: 1, 6: 2, 7: 1, None: 2}),
+    "near": (near_dedup.drop_near_duplicates, {1: 1, 3: 1, 4: 1, 5: 1, 6: 2, 7: 1, None: 1}),
     "repeats": (substring_dedup.remove_repeats, {1: 2, 2: 1, 3: 1, 4: 1, 5: 1, 6: 2, 7: 1, 8: 1, None: 2}),
     "mix": (mixing.mix_documents, None),
     "pack": (lambda docs, work: packing.pack_documents(docs, os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json"), None),

@@ -127,3 +127,11 @@ def test_chat_round_trip(spark, text):
                         chat.learned_text("segments").alias("learned")).orderBy("conv_id").collect()
     assert [tuple(t) for t in rows[0].turns] == [("user", text or ""), ("assistant", text or "")]
     assert rows[0].learned == (text or "") and rows[0].valid and not rows[1].valid
+
+
+def test_roles_that_look_like_marks(spark):
+    # Made-up roles.
+    turns = [(1, n, role, f"text {n}") for n, role in enumerate(["end", "</s>", "|>", "", "/s", "<|end|>", "user"])]
+    found = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    read = found.select(chat.read_turns(chat.formatted_text("segments")).alias("turns")).first().turns
+    assert [tuple(t) for t in read] == [(role, text) for _, _, role, text in turns]

@@ -12,6 +12,7 @@ from paddock.llm import near_dedup, quality_rules
 from paddock.llm.near_dedup import near_duplicates
 from paddock.llm.packing import WordTokens, default_tokenizer, difference_partition, pack_documents, pack_lengths
 from paddock.llm.substring_dedup import remove_repeats
+from paddock.llm.words import words_of
 from paddock.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -134,3 +135,19 @@ def test_quality_statistics_and_held_out_accuracy(spark, data_root):
     rows = odd.select("doc_id", quality_rules.quality_column("text", model).alias("q")).orderBy("doc_id").select("q.*").collect()
     assert tuple(rows[0])[:5] == (8, 9, 2, 1, 6) and tuple(rows[1])[:5] == (0, 0, 0, 0, 0)
     assert not rows[0].kept and not rows[1].kept
+
+
+def test_quality_score_is_the_same_in_any_batch(texts):
+    model = quality_rules._fit([t or "" for t in texts], np.arange(len(texts)) % 2.0)
+    values = [t or "" for t in texts]
+    together = quality_rules._scores(words_of(values), model)
+    alone = [quality_rules._scores(words_of([v]), model)[0] for v in values]
+    assert together.tolist() == alone
+
+
+def test_clean_text_under_a_repeated_id_stays(spark):
+    rng = random.Random(5)
+    one, other = (" ".join(f"w{rng.randrange(4000)}" for _ in range(100)) for _ in range(2))  # made-up texts
+    docs = spark.createDataFrame([(1, one), (2, one), (2, other), (3, "")], "doc_id long, text string")
+    left = near_dedup.drop_near_duplicates(docs, new_work_dir(spark, "t"))
+    assert sorted(map(tuple, left.collect())) == [(1, one), (2, other), (3, "")]
