@@ -5,6 +5,7 @@ from paddock.functions.durations import duration_to_ms
 from paddock.functions.status import (
     cause_status_group,
     coarse_status_group,
+    failed_system,
     finish_classification,
     keyword_status_group,
 )
@@ -12,6 +13,6 @@ from paddock.functions.text import clean_text, fill_default, full_name, map_valu
 
 __all__ = [
     "age_in_years", "cause_status_group", "clean_text", "coarse_status_group", "date_key",
-    "days_between", "decade_of_year", "duration_to_ms", "fill_default", "finish_classification",
+    "days_between", "decade_of_year", "duration_to_ms", "failed_system", "fill_default", "finish_classification",
     "full_name", "iso_day_of_week", "keyword_status_group", "map_values", "standardize_values",
 ]

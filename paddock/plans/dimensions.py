@@ -19,6 +19,7 @@ from paddock.functions import (
     coarse_status_group,
     date_key,
     decade_of_year,
+    failed_system,
     finish_classification,
     full_name,
     iso_day_of_week,
@@ -234,6 +235,7 @@ def status_keyword_attributes(statuses: DataFrame) -> DataFrame:
         F.trim("status").alias("status_name"),
         group.alias("status_group"),
         F.when(group.isin("Finished", "Finished (lapped)"), 1).otherwise(0).alias("is_classified"),
+        F.when(group == "Mechanical / Technical", failed_system("status")).alias("failed_system"),
     )
 
 

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from oracle import data_dir
 from paddock.functions import (
     cause_status_group,
     clean_text,
@@ -10,9 +11,11 @@ from paddock.functions import (
     date_key,
     decade_of_year,
     duration_to_ms,
+    failed_system,
     full_name,
     keyword_status_group,
 )
+from paddock.sources import read_sources
 
 
 def one_column(spark, values, expr, kind="string"):
@@ -67,3 +70,11 @@ def test_status_rules(spark, status, coarse, cause, keyword):
     df = spark.createDataFrame([(status,)], "s string")
     row = df.select(coarse_status_group("s"), cause_status_group("s"), keyword_status_group("s")).first()
     assert tuple(row) == (coarse, cause, keyword)
+
+
+def test_every_mechanical_status_blames_a_system(spark):
+    statuses = read_sources(spark, data_dir("sf0.001")).finish_statuses
+    blamed = statuses.select("status", cause_status_group("status").alias("cause"), failed_system("status").alias("system"))
+    assert [r.status for r in blamed.where("cause = 'Mechanical / Technical' and trim(status) <> '' and system is null").collect()] == []
+    assert one_column(spark, ["Oil pressure", " GEARBOX ", "Rear wing", "Retired", "Powerful", "", None], failed_system) == [
+        "fluids", "drivetrain", "body", None, None, None, None]

@@ -2,10 +2,11 @@ import datetime as dt
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from paddock.sources.files import export_csv, read_export, stage_csv, write_source_csv
-from paddock.sources.jdbc import read_partitioned, write_table
+from paddock.sources.jdbc import load_tables, read_partitioned, write_table
 from paddock.streaming.lap_feed import append_lap_feed
 
 
@@ -150,3 +151,24 @@ def test_race_weekend_stream_survives_an_interrupted_batch_and_a_restart(spark):
     whole = sorted(fact_race_weekend(src).collect(), key=str)
     assert run() == whole
     assert run() == whole
+
+
+def test_failed_database_load_changes_nothing(spark):
+    url = "jdbc:derby:memory:failed_load;create=true"
+    old, new = spark.range(3), spark.range(10, 15)
+    bad = spark.range(9).repartition(3).select(F.when(F.col("id") == 8, F.raise_error(F.lit("stopped")).cast("long")).otherwise(F.col("id")).alias("id"))
+
+    def stored(table):
+        return sorted(r[0] for r in spark.read.format("jdbc").option("url", url).option("dbtable", table).load().collect())
+
+    load_tables({"t_one": old, "t_two": old}, url, together=True)
+    for broken in ({"t_one": new, "t_two": bad}, {"t_one": bad, "t_two": new}):
+        with pytest.raises(Exception, match="stopped"):
+            load_tables(broken, url, replace=True, together=True)
+        assert stored("t_one") == stored("t_two") == [0, 1, 2]
+    with pytest.raises(Exception, match="stopped"):
+        write_table(bad, url, "t_one")
+    write_table(new, url, "t_one")
+    assert stored("t_one") == [0, 1, 2, *range(10, 15)]
+    load_tables({"t_one": new, "t_two": new}, url, replace=True, together=True)
+    assert stored("t_one") == stored("t_two") == [*range(10, 15)]
