@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 BLOCK_DOCUMENTS = 512
 BLOCK_TOKENS = 1 << 20
 CACHED_WORDS = 200_000
+LONG_WORD = 100  # in characters; longer ones aren't remembered, which bounds the memory
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -47,12 +48,12 @@ def difference_partition(sizes: list[int], k: int) -> list[list[int]]:
     return windows + [[] for _ in range(k - len(windows))]
 
 
-def pack_lengths(lengths: list[int], capacity: int, cut: bool = True) -> list[tuple[int, int, int, int, int]]:
+def pack_lengths(lengths: list[int], capacity: int) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, window, offset) that cover every token once.
 
-    With ``cut`` the part of a window beyond ``capacity`` moves to windows with room, so that a
-    block wastes less than one window. Without it a remainder stays whole and the window count
-    rises until no window exceeds the capacity.
+    Full windows are cut from a document. The remainders are spread over as few windows as could hold
+    them, and over more as long as one of these exceeds ``capacity``. They stay whole unless that adds a
+    window for every fifty or more; then the longest are halved, and so on.
     """
     pieces, window = [], 0
     for doc, n in enumerate(lengths):
@@ -62,38 +63,20 @@ def pack_lengths(lengths: list[int], capacity: int, cut: bool = True) -> list[tu
     rests = [(doc, n - n % capacity, n % capacity) for doc, n in enumerate(lengths) if n % capacity]
     if not rests:
         return pieces
-    k = -(-sum(r[2] for r in rests) // capacity)
-    sizes = [r[2] for r in rests]
-    bins = difference_partition(sizes, k)
-    while not cut and max(sum(sizes[i] for i in b) for b in bins) > capacity:
-        k += 1
+    least, longest = -(-sum(n for _, _, n in rests) // capacity), capacity
+    while True:
+        sizes, k = [n for _, _, n in rests], least
         bins = difference_partition(sizes, k)
-    filled = [[rests[i] for i in b] for b in bins]
-    spare = []
-    for b in filled:
-        over = sum(r[2] for r in b) - capacity
-        if over > 0:  # only the largest remainder is cut, unless it is too small
-            b.sort(key=lambda r: r[2])
-            while over > 0:
-                doc, start, n = b.pop()
-                taken = min(over, n)
-                over -= taken
-                spare.append((doc, start + n - taken, taken))
-                if taken < n:
-                    b.append((doc, start, n - taken))
-    room = [[capacity - sum(r[2] for r in b), b] for b in filled]
-    room.sort(key=lambda x: x[0])
-    for doc, start, n in spare:
-        while n:
-            while not room[-1][0]:
-                room.pop()
-            taken = min(n, room[-1][0])
-            room[-1][1].append((doc, start, taken))
-            room[-1][0] -= taken
-            start, n = start + taken, n - taken
-    for b in filled:
+        while over := sum(max(sum(sizes[i] for i in b) - capacity, 0) for b in bins):
+            k += -(-over // capacity)
+            bins = difference_partition(sizes, k)
+        longest //= 2
+        if k <= least + 1 + least // 50 or longest < 64:
+            break
+        rests = [(doc, at, min(longest, start + n - at)) for doc, start, n in rests for at in range(start, start + n, longest)]
+    for b in bins:
         offset = 0
-        for doc, start, n in b:
+        for doc, start, n in (rests[i] for i in b):
             pieces.append((doc, start, n, window, offset))
             offset += n
         window += 1
@@ -130,6 +113,8 @@ class WordTokens(dict):
         return b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(letters)])
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > LONG_WORD:
+            return self._encode(word)
         if len(self) > CACHED_WORDS:
             self.clear()
         parts = self.table and self.SPLIT.fullmatch(word)

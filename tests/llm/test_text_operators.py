@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm import near_dedup, quality_rules
 from paddock.llm.near_dedup import near_duplicates
-from paddock.llm.packing import WordTokens, default_tokenizer, difference_partition, pack_documents, pack_lengths
+from paddock.llm.packing import WordTokens, default_tokenizer, difference_partition, pack_corpus, pack_documents, pack_lengths
 from paddock.llm.substring_dedup import remove_repeats
 from paddock.llm.words import words_of
 from paddock.session import new_work_dir
@@ -103,16 +104,31 @@ def test_differencing_gives_near_equal_windows():
     assert sorted(i for w in windows for i in w) == list(range(400)) and max(sums) - min(sums) <= 3
 
 
-@pytest.mark.parametrize("cut", [True, False])
-def test_every_token_is_packed_once(cut):
-    lengths = [1, 10, 10, 25, 7, 3, 3, 9, 40]
-    pieces = pack_lengths(lengths, 10, cut)
-    tokens = sorted((d, s + i) for d, s, n, _, _ in pieces for i in range(n))
-    assert tokens == [(d, i) for d, n in enumerate(lengths) for i in range(n)]
-    places = [(w, o + i) for _, _, n, w, o in pieces for i in range(n)]
-    assert len(set(places)) == len(places) and max(o for _, o in places) < 10
-    if cut:
-        assert len({w for w, _ in places}) == -(-sum(lengths) // 10)
+def test_every_token_is_packed_once():
+    for lengths, capacity, windows in (([1, 10, 10, 25, 7, 3, 3, 9, 40], 10, 11), ([6, 6, 6], 10, 3), ([], 10, 0), ([10], 10, 1),
+                                       ([600] * 512, 1000, 308)):
+        pieces = pack_lengths(lengths, capacity)
+        tokens = sorted((d, s + i) for d, s, n, _, _ in pieces for i in range(n))
+        assert tokens == [(d, i) for d, n in enumerate(lengths) for i in range(n)]
+        places = [(w, o + i) for _, _, n, w, o in pieces for i in range(n)]
+        assert len(set(places)) == len(places) and max((o for _, o in places), default=0) < capacity
+        assert windows <= len({w for w, _ in places}) <= 1.03 * windows
+
+
+def test_packed_corpus_holds_the_tokenizers_ids(spark, data_root):
+    folder, model = os.path.join(data_root, "sf0.001"), WordTokens(default_tokenizer()).tokenizer
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    ids = {i: np.array(model.encode(t, add_special_tokens=False).ids + [2], "<u4") for i, t in texts.items()}
+    found, at, fill = pack_corpus(spark, folder).collect(), dict.fromkeys(texts, 0), {}
+    for r in sorted(found, key=lambda r: (r.doc_id, r.start)):
+        assert r.start == at[r.doc_id] and r.doc_tokens == len(ids[r.doc_id])
+        at[r.doc_id] += r.length
+        assert r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start : at[r.doc_id]].tobytes())
+    assert at == {i: len(x) for i, x in ids.items()}
+    for r in sorted(found, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == fill.get(r.sequence_id, 0)
+        fill[r.sequence_id] = r.offset + r.length
+    assert max(fill.values()) <= 4096 and sum(fill.values()) > 0.9 * 4096 * len(fill)
 
 
 def test_cached_words_give_the_tokenizers_ids():
