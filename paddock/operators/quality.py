@@ -7,8 +7,10 @@ pre-aggregated to distinct values before the anti-join with the parent.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +28,23 @@ def check_unique(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
                       value.alias("key_value"), "rows")
 
 
-def check_references(child: DataFrame, child_table: str, column: str, parent: DataFrame,
-                     parent_key: str) -> DataFrame:
-    """Non-null child values absent from the parent key, with the rows holding each."""
-    values = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-    orphans = values.join(parent.select(F.col(parent_key).alias(column)), column, "left_anti")
-    return orphans.select(F.lit(child_table).alias("child_table"), F.lit(column).alias("child_column"),
-                          F.col(column).cast("long").alias("orphan_value"), "rows")
+def check_references(tables: Callable[[str], DataFrame], references: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """Non-null child values absent from the parent key, with the rows holding each.
+
+    ``references`` lists (child table, column, parent table, parent key). Each table is read once as a
+    child and once as a parent, however many references it has.
+    """
+    children, parents = defaultdict(list), sorted({(parent, key) for _, _, parent, key in references})
+    for child, column, parent, _ in references:
+        children[child].append(F.struct(F.lit(column).alias("child_column"), F.lit(parent).alias("parent"),
+                                        F.col(column).cast("long").alias("orphan_value")))
+    values = [tables(child).select(F.explode(F.array(*columns)).alias("value")).select(F.lit(child).alias("child_table"), "value.*")
+              for child, columns in children.items()]
+    counted = reduce(DataFrame.union, values).where("orphan_value is not null").groupBy(
+        "child_table", "child_column", "parent", "orphan_value").agg(F.count(F.lit(1)).alias("rows"))
+    known = reduce(DataFrame.union, [tables(parent).select(F.lit(parent).alias("parent"), F.col(key).cast("long").alias("orphan_value"))
+                                     for parent, key in parents])
+    return counted.join(known, ["parent", "orphan_value"], "left_anti").select("child_table", "child_column", "orphan_value", "rows")
 
 
 @dataclass(frozen=True)

@@ -71,7 +71,7 @@ def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reference_violations(src: Sources) -> DataFrame:
-    return _union([check_references(src.table(c), c, col, src.table(p), pk) for c, col, p, pk in REFERENCES])
+    return check_references(src.table, REFERENCES)
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
