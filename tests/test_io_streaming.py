@@ -172,3 +172,14 @@ def test_failed_database_load_changes_nothing(spark):
     assert stored("t_one") == [0, 1, 2, *range(10, 15)]
     load_tables({"t_one": new, "t_two": new}, url, replace=True, together=True)
     assert stored("t_one") == stored("t_two") == [*range(10, 15)]
+
+
+def test_extracts_of_skewed_ids_are_balanced(spark):
+    url = "jdbc:derby:memory:skewed;create=true"
+    ids = [None] * 30 + [-5] * 40 + list(range(400)) + [10**15 + i for i in range(400)] + [7 * 10**17]
+    write_table(spark.createDataFrame([(i, n) for n, i in enumerate(ids)], "id long, n int"), url, "t_skewed")
+    back = read_partitioned(spark, url, "t_skewed", "id", 8)
+    sizes = [r[1] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert sorted(r.n for r in back.collect()) == list(range(len(ids)))
+    assert len(sizes) >= 8 and max(sizes) <= 2 * len(ids) / 8
+    assert read_partitioned(spark, url, "(SELECT * FROM t_skewed WHERE \"n\" < 0)", "id", 8).count() == 0
