@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +28,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
-
-
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -38,12 +35,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """Folders that match a glob pattern and whose write has ended."""
-    fs, p = _fs(spark, f"{pattern}/_SUCCESS")
-    return sorted(str(s.getPath().getParent()) for s in fs.globStatus(p) or [])
-
-
 def by_partition(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring the rows of each table partition together before a write, so that not every task
     writes a file for every partition; large partitions are split over tasks."""
@@ -106,6 +97,26 @@ class StoredTable:
             self._log(df.schema, self._folders() + added)
         return rows
 
+    def append_batch(self, df: DataFrame, batch_id: int) -> None:
+        """Add the rows of one batch of a stream, unless it was added before a restart.
+
+        The ids of batches rise, so that of the last one tells which have been added.
+        """
+        version = self.current_version()
+        last = None if version is None else self._entry(version).get("batch_id")
+        if last is None or last < batch_id:
+            self._log(df.schema, self._folders() + self._write(df), batch_id)
+
+    def compact(self, most: int, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Put the rows of each bucket that lies in more than ``most`` folders into one.
+
+        ``merge`` may reduce them on the way. Small batches thus don't make later reads slower.
+        """
+        held = Counter(map(self._bucket, self._folders()))
+        crowded = [bucket for bucket, folders in held.items() if folders > most]
+        if crowded:
+            self.replace_buckets(merge(self.read(buckets=crowded)), crowded)
+
     def replace_buckets(self, df: DataFrame, buckets: Iterable[int]) -> None:
         """Put ``df`` in place of all rows in ``buckets``; the files of the others stay."""
         kept, gone = self._folders(), {*buckets}
@@ -124,7 +135,10 @@ class StoredTable:
         name, columns = f"write=w{uuid.uuid4().hex}", list(self.partition_by)
         if self.bucket_by:
             df, columns = df.withColumn(self.BUCKET, self.bucket()), [self.BUCKET, *columns]
-        writer = by_partition(df, columns).write.mode("errorifexists")
+        df = by_partition(df, columns)
+        if self.bucket_by:  # in order of the key, so that reads of few keys skip most of a file
+            df = df.sortWithinPartitions(*columns, self.bucket_by)
+        writer = df.write.mode("errorifexists")
         (writer.partitionBy(*columns) if columns else writer).parquet(f"{self.root}/data/{name}")
         if not self.bucket_by:
             return [name]
@@ -158,8 +172,10 @@ class StoredTable:
         finally:
             stream.close()
 
-    def _log(self, schema: T.StructType, folders: list[str]) -> None:
+    def _log(self, schema: T.StructType, folders: list[str], batch_id: int | None = None) -> None:
+        if batch_id is None and (version := self.current_version()) is not None:
+            batch_id = self._entry(version).get("batch_id")
         fs, path = _fs(self.spark, f"{self.root}/log/{max(self._numbers(), default=0) + 1}")
         stream = fs.create(path, False)  # fails if another write has put down this number
-        stream.write(json.dumps({"schema": schema.jsonValue(), "folders": folders}).encode())
+        stream.write(json.dumps({"schema": schema.jsonValue(), "folders": folders, "batch_id": batch_id}).encode())
         stream.close()

@@ -568,20 +568,12 @@ def cube_wins_crosstab(spark: SparkSession, folder: str, names: Sequence[str] |
     cells = (rows.join(members.select("constructor_id"), "constructor_id", "left_semi")
              .groupBy("constructor_id", _date_decade().alias("decade"))
              .agg(F.sum("is_win").cast("long").alias("wins")))
-    # Kept decades become columns (their number is bounded by the calendar), so every member
-    # gets one cell per kept decade without pairing rows. A null decade is a member of its own.
-    cells = cells.withColumn("decade", F.coalesce("decade", F.lit(_NULL_MEMBER)))
-    wide = cells.groupBy("constructor_id").pivot("decade").agg(F.first("wins"))
-    decade_cols = [c for c in wide.columns if c != "constructor_id"]
-    if not decade_cols:
-        return cells.select("constructor_id", F.lit(None).cast("string").alias("constructor_name"), "decade", "wins")
-    full = members.join(wide, "constructor_id", "left")
-    long = full.unpivot(["constructor_id", "constructor_name"], decade_cols, "decade", "wins")
-    return long.withColumn("decade", F.when(F.col("decade") != _NULL_MEMBER, F.col("decade")))
-
-
-# Pivot label standing for a null member (decades are always digits followed by 's').
-_NULL_MEMBER = "(null)"
+    # One array holds all cells of the report: a few members by the decades of the calendar. Both the kept
+    # decades and the wins come from it, so the fact is aggregated once.
+    table = members.withColumn("cells", cells.agg(F.collect_list(F.struct("constructor_id", "decade", "wins"))).scalar())
+    long = table.withColumn("decade", F.explode(F.array_distinct(F.transform("cells", lambda c: c["decade"]))))
+    own = F.filter("cells", lambda c: (c["constructor_id"] == F.col("constructor_id")) & c["decade"].eqNullSafe(F.col("decade")))
+    return long.select("constructor_id", "constructor_name", "decade", F.get(own, F.lit(0))["wins"].alias("wins"))
 
 
 CUBE_WINS_CROSSTAB_SQL = f"""

@@ -136,10 +136,9 @@ def test_race_weekend_stream_survives_an_interrupted_batch_and_a_restart(spark):
     half = {name: src.table(name).where("race_id % 2 = 0") for name in STREAMED}
     for name in STREAMED:
         half[name].coalesce(1).write.parquet(folders[name])
-    # What an interrupted write leaves: some rows of the first batch, without the mark of a finished write.
-    (src.results.limit(5).withColumn("race_bucket", F.lit(0)).write.partitionBy("race_bucket")
-     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-     .parquet(f"{root}/state/landed/results/batch_id=0/attempt=0"))
+    # What an interrupted write leaves: some rows of the first batch, which no log names.
+    (src.results.limit(5).withColumn("bucket", F.lit(0)).write.partitionBy("bucket")
+     .parquet(f"{root}/state/landed/results/data/write=w0"))
 
     def run():
         return sorted(keep_race_weekend_current(spark, src, folders, f"{root}/state", f"{root}/ckpt").collect(), key=str)

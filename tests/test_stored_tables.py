@@ -57,6 +57,17 @@ def test_buckets_limit_reads_and_can_be_replaced(spark):
     assert table.append(numbers(spark, 0, 0)) == 0
 
 
+def test_batches_of_a_stream_are_added_once_and_compacted(spark):
+    table = StoredTable(spark, tempfile.mkdtemp(prefix="table-"), bucket_by="race_id", buckets=4)
+    for batch_id in (0, 1, 1, 2, 0, 3):  # two of them are replayed
+        table.append_batch(numbers(spark, 40 * batch_id, 40 * batch_id + 40), batch_id)
+        table.compact(2)
+        held = [table._bucket(folder) for folder in table._folders()]
+        assert max(map(held.count, held)) <= 2
+    table.append_batch(numbers(spark, 120, 160), 3)  # compaction keeps the id of the last batch
+    assert sorted(r.id for r in table.read().collect()) == list(range(160))
+
+
 def test_load_stopped_within_a_table_is_repaired_by_rerunning(spark, monkeypatch):
     src, root, write = small_sources(spark), tempfile.mkdtemp(prefix="warehouse-"), StoredTable._write
     for name in ("dim_driver", "fact_race_result"):
