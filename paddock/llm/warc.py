@@ -2,7 +2,8 @@
 
 Archives are written and read through Spark, so they can lie in any store that Spark reaches.
 Reading gives each archive a locally sorted run of index rows; the runs are merged by URL key and
-time with a loser tree, one key range per task.
+time with a loser tree, one key range per task. A task holds only the pieces of runs that overlap
+at the current key, so neither a range nor the number of archives has to fit in memory.
 """
 
 from __future__ import annotations
@@ -10,21 +11,29 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
-from collections.abc import Iterator
+import itertools
+import math
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.session import new_work_dir
 
 MIN_REVISIT_BYTES = 1000
 RECORDS_PER_ARCHIVE = 20_000
+ROWS_PER_RANGE = 1_000_000  # of the index; a task merges one key range
+KEYS_PER_RANGE = 50  # sampled to cut the ranges
 END = "\r\n\r\n"
 
 INDEX = ("url_key string, captured_at string, page_id long, record_type string, payload_bytes long, "
          "payload_digest string, refers_to long, archive string, position long")
+COLUMNS = [column.split()[0] for column in INDEX.split(", ")]
+KEY = COLUMNS[:3]  # a range is cut by these
 
 
 def _headers(*pairs: tuple[str, Column]) -> Column:
@@ -99,7 +108,7 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
                                     page(h.get("WARC-Record-ID")), h["WARC-Type"], size, digest,
                                     page(h.get("WARC-Refers-To")), archive, position))
                 run.sort(key=_order)
-                yield pd.DataFrame(run, columns=[c.split()[0] for c in INDEX.split(", ")]).astype(
+                yield pd.DataFrame(run, columns=COLUMNS).astype(
                     {"page_id": "Int64", "refers_to": "Int64"})
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
@@ -108,63 +117,99 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 
 def _order(row: tuple) -> tuple:
     """By key, time, page and place; a missing page comes last."""
-    return row[0], row[1], pd.isna(row[2]), 0 if pd.isna(row[2]) else row[2], row[7], row[8]
-
-
-def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
-    """Merge sorted runs with a loser tree: each inner node keeps the loser of its last match."""
-    k = len(runs)
-    rests = [iter(run) for run in runs]
-    heads = [next(rest, None) for rest in rests]
-    keys = [head and _order(head) for head in heads]
-    losers: list[int | None] = [None] * k
-
-    def beats(a: int, b: int) -> bool:
-        return keys[a] is not None and (keys[b] is None or keys[a] < keys[b])
-
-    winner = 0
-    for leaf in range(k):
-        player, node = leaf, (leaf + k) // 2
-        while node and losers[node] is not None:
-            if beats(losers[node], player):
-                losers[node], player = player, losers[node]
-            node //= 2
-        if node:
-            losers[node] = player
-        else:
-            winner = player
-    while k and heads[winner] is not None:
-        yield heads[winner]
-        heads[winner] = next(rests[winner], None)
-        keys[winner] = heads[winner] and _order(heads[winner])
-        node = (winner + k) // 2
-        while node:
-            if beats(losers[node], winner):
-                losers[node], winner = winner, losers[node]
-            node //= 2
+    return row[0], row[1], row[2] is None, row[2] or 0, row[7], row[8]
+
+
+def _play(keys: list[tuple]) -> tuple[list[int], int]:
+    """The loser of the match at each inner node of the tree over ``keys``, and the winner of all."""
+    k = len(keys)
+    best, losers = [0] * k + list(range(k)), [0] * k
+    for node in range(k - 1, 0, -1):
+        a, b = best[2 * node : 2 * node + 2]
+        best[node], losers[node] = (b, a) if keys[b] < keys[a] else (a, b)
+    return losers, best[1]
+
+
+def merge_runs(runs: Iterable[list[tuple]]) -> Iterator[tuple]:
+    """Merge sorted runs, which come in the order of their first rows, with a loser tree.
+
+    A run takes a leaf of the tree when its first row is next, and gives it back at its end.
+    """
+    done = (1,)  # comes after the key of any row
+    keys, heads, rests, free = [done], [None], [iter(())], [0]
+    losers, winner = _play(keys)
+    for run in itertools.chain(runs, [None]):
+        first = (0, *_order(run[0])) if run else done
+        while keys[winner] < first:
+            yield heads[winner]
+            heads[winner] = next(rests[winner], None)
+            keys[winner] = (0, *_order(heads[winner])) if heads[winner] else done
+            if not heads[winner]:
+                free.append(winner)
+            node = (winner + len(keys)) // 2
+            while node:
+                if keys[losers[node]] < keys[winner]:
+                    losers[node], winner = winner, losers[node]
+                node //= 2
+        if not run:
+            continue
+        if not free:
+            free = list(range(len(keys), 2 * len(keys)))
+            keys, heads, rests = keys + [done] * len(free), heads + [None] * len(free), rests + [iter(())] * len(free)
+            losers, winner = _play(keys)
+        leaf = free.pop()
+        rests[leaf] = iter(run)
+        keys[leaf], heads[leaf] = first, next(rests[leaf])
+        # The new row comes before all others: who won where it now wins is a loser there.
+        loser, winner = winner, leaf
+        while loser != leaf:
+            a, b = loser + len(keys), leaf + len(keys)
+            while a != b:
+                a, b = a // 2, b // 2
+            losers[a], loser = loser, losers[a]
 
 
 def merge_index(index: DataFrame) -> DataFrame:
     """All captures in one global order by URL key and time.
 
     Ranges are cut by key, time and page, so that a URL with very many captures spreads over tasks.
+    Runs are cut at the bounds of ranges and shipped in pieces; only the pieces are brought into order,
+    by their first rows. An index whose rows aren't sorted by archive gives shorter runs and the same result.
+    ``index`` is read three times, so it should be a stored table. An empty one gives no rows.
     """
-
-    def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        runs: dict[str, list[tuple]] = {}
-        columns = None
-        for frame in frames:
-            columns = frame.columns
-            for row in frame.itertuples(index=False, name=None):
-                runs.setdefault(row[7], []).append(row)
-        for run in runs.values():
-            run.sort(key=_order)  # a shuffle may deliver the blocks of a run in any order
-        merged = list(merge_runs(list(runs.values())))
-        if merged:
-            yield pd.DataFrame(merged, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
-
-    ordered = index.repartitionByRange("url_key", "captured_at", F.col("page_id").asc_nulls_last())
-    return ordered.mapInPandas(merge, INDEX)
+    index = index.select(COLUMNS)
+    n = index.count()
+    ranges = max(index.sparkSession.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_RANGE))
+    sample = index.sample(min(1.0, KEYS_PER_RANGE * ranges / max(n, 1)), seed=0).select(*KEY, *[F.lit(0)] * 6)
+    sample = sorted(_order(row)[:4] for row in sample.collect())
+    bounds = [sample[len(sample) * i // ranges] for i in range(1, ranges)] if sample else []
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            orders = [_order(row) for row in zip(*(column.to_pylist() for column in batch.columns))]
+            places = [bisect_right(bounds, order[:4]) for order in orders]
+            starts = [i for i in range(len(orders))
+                      if not i or orders[i] < orders[i - 1] or places[i] != places[i - 1]]
+            if starts:
+                rows = pa.StructArray.from_arrays(batch.columns, names=COLUMNS)
+                firsts = batch.select(KEY).take(pa.array(starts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([places[i] for i in starts], pa.int32()), *firsts.columns,
+                     pa.ListArray.from_arrays(pa.array([*starts, len(orders)], pa.int32()), rows)],
+                    names=["range", *KEY, "rows"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = merge_runs([tuple(row.values()) for row in run.as_py()] for batch in batches for run in batch["rows"])
+        while rows := list(itertools.islice(merged, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], COLUMNS)
+
+    kinds = [pa.string() if column.endswith(" string") else pa.int64() for column in INDEX.split(", ")]
+    layout = T.StructType([T.StructField("range", T.IntegerType()), *index.select(KEY).schema,
+                           T.StructField("rows", T.ArrayType(index.schema))])
+    first = F.element_at("rows", 1)
+    ordered = index.mapInArrow(cut, layout).repartitionByRange(ranges, "range").sortWithinPartitions(
+        "range", "url_key", "captured_at", F.col("page_id").asc_nulls_last(), first["archive"], first["position"])
+    return ordered.select("rows").mapInArrow(merge, INDEX)
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,11 +30,23 @@ def test_archives_round_trip(spark):
 def test_loser_tree_merges_runs():
     rng = random.Random(5)
     row = lambda: (rng.choice("abc"), "t", rng.randrange(9), "", 0, "", None, "f", rng.randrange(99))
-    for k in (0, 1, 2, 5, 8):
-        runs = [sorted((row() for _ in range(rng.randrange(6))), key=warc._order) for _ in range(k)]
+    for k in (0, 1, 2, 5, 8, 200):
+        runs = [sorted((row() for _ in range(rng.randrange(1, 9))), key=warc._order) for _ in range(k)]
+        runs.sort(key=lambda run: warc._order(run[0]))
         assert list(map(warc._order, warc.merge_runs(runs))) == sorted(warc._order(r) for run in runs for r in run)
 
 
+def test_index_is_merged_over_many_ranges(spark):
+    # Made-up captures: one URL holds a third of them, some lack a page, and rows repeat.
+    rng = random.Random(6)
+    rows = [(rng.choice(["org,a)/", f"org,b)/{i % 70}", f"com,ü)/{i}"]), f"2024-01-0{1 + i % 3}", None if i % 50 == 0 else i // 2, "response",
+             5, "d", None, f"archive{i % 7}", i // 7) for i in range(3000)]
+    by_archive = sorted(rows, key=lambda r: (r[7], warc._order(r)))
+    for given in (by_archive, rows, []):
+        merged = [tuple(r) for r in warc.merge_index(spark.createDataFrame(given, warc.INDEX).coalesce(3)).collect()]
+        assert merged == sorted(given, key=warc._order)
+
+
 def test_url_rules_and_templates(spark):
     host, path = url_templates.split_url("url")
     urls = [("HTTP://Www.Example.NET/en/a?b", "example.net/en/", "www.example.net", "/en/a"), ("http://x.net", None, "x.net", ""),
