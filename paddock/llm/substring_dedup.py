@@ -5,7 +5,7 @@ whose names drew a left and a right coin. Names and coins depend on content alon
 passages get equal symbols on every executor, but for a few at their edges. For each window of
 words the parse keeps the highest symbol that nothing outside the window has shaped: two equal
 windows always keep the same one. Only windows whose symbol occurs in several documents can
-repeat, and only those are compared word for word by their fingerprints.
+repeat, and only those are compared, by fingerprints of 128 bits over their words.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from paddock.session import new_work_dir
 
 WINDOW = 50
 ROUNDS = 6
+SECOND_BASE = np.uint64(0xD6E8FEB86659FD93)  # of the second half of a fingerprint
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 ONE = np.uint64(1)
@@ -128,6 +129,7 @@ def _fingerprint(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in slices(texts):
             words = words_of(texts[part])
             prints, start = words.windows(WINDOW)
+            seconds = words.windows(WINDOW, SECOND_BASE)[0]
             wanted = np.zeros(len(words.hashes) + 1, bool)
             for first, last, ranges in zip(words.first, words.first[1:], frame["ranges"].iloc[part]):
                 for r in ranges:
@@ -135,7 +137,8 @@ def _fingerprint(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             keep = wanted[start]
             row = np.searchsorted(words.first, start[keep], side="right") - 1
             ids = frame.iloc[part][["doc_id", "text_key"]].iloc[row]
-            yield ids.assign(print=prints[keep].view(np.int64), start=start[keep] - words.first[row])
+            yield ids.assign(print=prints[keep].view(np.int64), second=seconds[keep].view(np.int64),
+                             start=start[keep] - words.first[row])
 
 
 def _remove(text: str, starts: list[int]) -> tuple[str, int]:
@@ -175,16 +178,16 @@ def find_repeats(documents: DataFrame, work: str) -> DataFrame:
     ranges = parsed.join(firsts, "doc_id", "left_semi").select(
         "doc_id", F.explode(F.arrays_zip("symbols", "starts", "counts")).alias("r")).select(
         "doc_id", F.col("r.symbols").alias("symbol"), F.col("r.starts").alias("start"), F.col("r.counts").alias("count"))
-    several = lambda df, key: df.groupBy(key).agg(
+    several = lambda df, *key: df.groupBy(*key).agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").drop("last")
     shared = table(several(ranges, "symbol").drop("first"), "symbols")
     wanted = table(ranges.join(shared, "symbol").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "count")).alias("ranges")), "ranges")
     asked = mark_candidates(texts, wanted).filter("_candidate").drop("_candidate").join(wanted, "doc_id")
     windows = table(asked.mapInPandas(
-        _fingerprint, "doc_id long, text_key long, print long, start int"), "windows")
-    repeated = table(several(windows, "print"), "repeated")
-    found = windows.join(repeated, "print").filter("first < doc_id").select("doc_id", "text_key", "start")
+        _fingerprint, "doc_id long, text_key long, print long, second long, start int"), "windows")
+    repeated = table(several(windows, "print", "second"), "repeated")
+    found = windows.join(repeated, ["print", "second"]).filter("first < doc_id").select("doc_id", "text_key", "start")
     found = found.groupBy("doc_id", "text_key").agg(F.collect_list("start").alias("window_starts"))
     copies = parsed.join(firsts, "doc_id", "left_anti").select("doc_id", "text_key", F.sequence(
         F.lit(0), F.col("n_words").cast("int") - WINDOW).alias("window_starts")).distinct()

@@ -50,14 +50,17 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hash of each window of ``size`` words inside one text, and the word it starts at."""
+    def windows(self, size: int, base: np.uint64 = BASE) -> tuple[np.ndarray, np.ndarray]:
+        """Hash of each window of ``size`` words inside one text, and the word it starts at.
+
+        Hashes by another odd ``base`` are independent of the first.
+        """
         n = len(self.hashes) - size + 1
         if n <= 0:
             return np.empty(0, np.uint64), np.empty(0, np.int64)
         total = np.zeros(n, np.uint64)
         for j in range(size):
-            total *= BASE
+            total *= base
             total += self.hashes[j : j + n]
         text = np.repeat(np.arange(len(self.counts)), self.counts)
         start = np.flatnonzero(text[:n] == text[size - 1 :])
