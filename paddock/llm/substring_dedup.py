@@ -5,7 +5,7 @@ whose names drew a left and a right coin. Names and coins depend on content alon
 passages get equal symbols on every executor, but for a few at their edges. For each window of
 words the parse keeps the highest symbol that nothing outside the window has shaped: two equal
 windows always keep the same one. Only windows whose symbol occurs in several documents can
-repeat, and only those are compared, by fingerprints of 128 bits over their words.
+repeat, and only those are compared, by fingerprints of 96 bits over their words.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from paddock.session import new_work_dir
 
 WINDOW = 50
 ROUNDS = 6
-SECOND_BASE = np.uint64(0xD6E8FEB86659FD93)  # of the second half of a fingerprint
+SECOND_BASE = np.uint64(0xD6E8FEB86659FD93)  # of the last 32 bits of a fingerprint
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 ONE = np.uint64(1)
@@ -137,7 +137,7 @@ def _fingerprint(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             keep = wanted[start]
             row = np.searchsorted(words.first, start[keep], side="right") - 1
             ids = frame.iloc[part][["doc_id", "text_key"]].iloc[row]
-            yield ids.assign(print=prints[keep].view(np.int64), second=seconds[keep].view(np.int64),
+            yield ids.assign(print=prints[keep].view(np.int64), second=(seconds[keep] >> np.uint64(32)).astype(np.uint32).view(np.int32),
                              start=start[keep] - words.first[row])
 
 
@@ -185,7 +185,7 @@ def find_repeats(documents: DataFrame, work: str) -> DataFrame:
         F.collect_list(F.struct("start", "count")).alias("ranges")), "ranges")
     asked = mark_candidates(texts, wanted).filter("_candidate").drop("_candidate").join(wanted, "doc_id")
     windows = table(asked.mapInPandas(
-        _fingerprint, "doc_id long, text_key long, print long, second long, start int"), "windows")
+        _fingerprint, "doc_id long, text_key long, print long, second int, start int"), "windows")
     repeated = table(several(windows, "print", "second"), "repeated")
     found = windows.join(repeated, ["print", "second"]).filter("first < doc_id").select("doc_id", "text_key", "start")
     found = found.groupBy("doc_id", "text_key").agg(F.collect_list("start").alias("window_starts"))
