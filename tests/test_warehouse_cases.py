@@ -164,3 +164,30 @@ def test_race_keys_survive_a_reload(spark):
     root = tempfile.mkdtemp(prefix="dim-race-")
     first = tables.dim_race(spark, data_dir("sf0.001"), root).collect()
     assert sorted(tables.dim_race(spark, data_dir("sf0.001"), root).collect(), key=str) == sorted(first, key=str)
+
+
+def test_laps_sent_again_are_passed_over_until_their_load_is_backed_out(spark, monkeypatch):
+    t0 = dt.datetime(2000, 3, 5, 14)
+    laps = [(race, driver, lap, 1, "1:20.000", 80000, t0) for race in (100, 101) for driver in (2, 3) for lap in (1, 2, 3)]
+    first = small_sources(spark).replace(lap_times=frame(spark, "lap_times", laps[:9] + laps[:1]))
+    whole = first.replace(lap_times=frame(spark, "lap_times", laps[::-1]))
+    root, compared = tempfile.mkdtemp(prefix="laps-"), []
+    batch = loads.fact_batch
+
+    def watched(name, src, dimensions):
+        if name == "fact_lap_time":
+            compared.append({r.race_id for r in src.lap_times.collect()})
+        return batch(name, src, dimensions)
+
+    def load(src, day):
+        loads.load_incremental(spark, src, root, dt.datetime(2024, 1, day))
+        return loads.Warehouse(spark, root).table("fact_lap_time").count()
+
+    monkeypatch.setattr(loads, "fact_batch", watched)
+    assert [load(first, 1), load(first, 2), load(whole, 3), load(whole, 4)] == [9, 9, 12, 12]
+    # Race 100 came with one lap twice at first, so it is compared once more when it comes without.
+    assert compared == [{100, 101}, {100, 101}]
+    loads.back_out_load(spark, root, 1)
+    assert load(whole, 5) == 12
+    teams = loads.Warehouse(spark, root).table("fact_lap_time").select("race_id", "driver_id", "constructor_id").distinct()
+    assert {tuple(r) for r in teams.collect()} == {(100, 2, 10), (100, 3, 11), (101, 2, None), (101, 3, None)}
