@@ -34,6 +34,22 @@ def test_staging_rejects_a_different_header(spark):
         raise AssertionError("a wrong header was accepted")
 
 
+def test_large_file_is_staged_by_many_tasks_unless_values_hold_line_breaks(spark):
+    root = tempfile.mkdtemp(prefix="csv-")
+    plain = spark.range(2000).selectExpr("id", "concat('a \"quoted\", text ', id) AS t").coalesce(1)
+    broken = plain.withColumn("t", F.when(F.col("id") == 1500, "two\nlines").otherwise(F.col("t")))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        for name, rows in (("plain", plain), ("broken", broken)):
+            write_source_csv(rows, f"{root}/{name}")
+            staged = stage_csv(spark, f"{root}/{name}", ["id", "t"])
+            assert (staged.select(F.spark_partition_id()).distinct().count() > 3) == (name == "plain")
+            assert sorted((int(r.id), r.t) for r in staged.collect()) == [(r.id, r.t) for r in rows.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_export_round_trip(spark):
     df = spark.createDataFrame([(1, "a", dt.date(2024, 1, 2), None), (2, None, None, 1.5)],
                                "id bigint, s string, d date, x double")
