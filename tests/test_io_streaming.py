@@ -5,6 +5,8 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from paddock.operators.storage import list_children
+from paddock.sources import SOURCE_SCHEMAS
 from paddock.sources.files import export_csv, read_export, stage_csv, write_source_csv
 from paddock.sources.jdbc import load_tables, read_partitioned, write_table
 from paddock.streaming.lap_feed import append_lap_feed
@@ -112,6 +114,17 @@ def test_lap_feed_keeps_rows_that_arrive_days_late(spark):
     assert sorted(r.lap for r in out.collect()) == [1, 2]
 
 
+def test_lap_feed_keeps_few_folders_and_drops_resends_beside_parts_of_single_days(spark):
+    rows = [(2, 9, day, 1, "1:20.000", 80000, dt.datetime(2024, 3, day, 14)) for day in range(1, 29)]
+    root = tempfile.mkdtemp(prefix="feed-")
+    old = spark.createDataFrame(rows[:3], SOURCE_SCHEMAS["lap_times"]).withColumn("received_on", F.to_date("received_at"))
+    old.write.partitionBy("received_on").parquet(f"{root}/laps")
+    _feed(spark, rows, f"{root}/feed", 2)
+    out = append_lap_feed(spark, f"{root}/feed", f"{root}/laps", f"{root}/ckpt", 1)
+    assert sorted(r.lap for r in out.collect()) == [*range(1, 29)]
+    assert len([name for name in list_children(spark, f"{root}/laps") if "=" in name]) == 3  # March is the first of them
+
+
 def test_lap_feed_restart_does_not_repeat(spark):
     t0 = dt.datetime(2024, 3, 1, 14, 0, 0)
     rows = [(2, 9, lap, 1, "1:20.000", 80000, t0 + dt.timedelta(seconds=80 * lap)) for lap in range(1, 21)]
