@@ -120,3 +120,15 @@ def test_extracts_late_members_and_removal(spark):
     loads.load_incremental(spark, stops, root, dt.datetime(2024, 1, 4))
     loads.repair_unknown_members(spark, root)
     assert {n: state(n) for n in names} == before
+
+
+def test_enriched_laps_are_stored_by_race_where_they_lie(spark):
+    t0 = dt.datetime(2000, 3, 5, 14)
+    laps = [(race, driver, lap, 1, "1:20.000", 80000, t0) for lap in (2, 1) for driver in (3, 2) for race in (101, 100, 999)]
+    src = small_sources(spark).replace(lap_times=frame(spark, "lap_times", laps + laps[:4]))
+    stored = loads.load_enriched_star(spark, src, tempfile.mkdtemp(prefix="star-"))["fact_lap_time"]
+    assert all("/bucket=" in name for name in stored.inputFiles())
+    rows = stored.select("race_id", "driver_id", "lap", "race_year", F.input_file_name().alias("file")).collect()
+    assert len(rows) == len(laps) and {(r.race_id, r.race_year) for r in rows} == {(100, 2000), (101, 2000), (999, 0)}
+    assert len({(r.race_id, r.file) for r in rows}) == 3
+    assert [(r.driver_id, r.lap) for r in rows if r.race_id == 100] == [(2, 1), (2, 2), (3, 1), (3, 2)]
