@@ -122,6 +122,30 @@ def test_extracts_late_members_and_removal(spark):
     assert {n: state(n) for n in names} == before
 
 
+def test_stored_keys_are_not_broadcast_when_rows_are_appended(spark):
+    new = append_new(numbers(spark, 0, 50), numbers(spark, 25, 75), ["id"], lambda rows: rows)
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in new.collect()) == list(range(50, 75))
+
+
+def test_laps_of_new_races_are_not_compared_with_stored_ones(spark, monkeypatch):
+    t0 = dt.datetime(2000, 3, 5, 14)
+    laps = {race: [(race, driver, lap, 1, "1:20.000", 80000, t0) for driver in (2, 3) for lap in (1, 2)] for race in (100, 101)}
+    root, compared, append = tempfile.mkdtemp(prefix="laps-"), [], loads.append_new
+
+    def watched(stored, rows, grain, write):
+        if "lap_ms" in grain:
+            compared.append(stored is not None)
+        return append(stored, rows, grain, write)
+
+    monkeypatch.setattr(loads, "append_new", watched)
+    for day, sent in enumerate([laps[100], laps[101] * 2, laps[100][:3] + laps[101]], 1):
+        loads.load_incremental(spark, small_sources(spark).replace(lap_times=frame(spark, "lap_times", sent)), root, dt.datetime(2024, 1, day))
+    assert compared == [False, False, True]
+    stored = loads.Warehouse(spark, root).table("fact_lap_time")
+    assert sorted((r.race_id, r.driver_id, r.lap) for r in stored.collect()) == [row[:3] for race in (100, 101) for row in laps[race]]
+
+
 def test_enriched_laps_are_stored_by_race_where_they_lie(spark):
     t0 = dt.datetime(2000, 3, 5, 14)
     laps = [(race, driver, lap, 1, "1:20.000", 80000, t0) for lap in (2, 1) for driver in (3, 2) for race in (101, 100, 999)]
