@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,6 +147,31 @@ def test_laps_of_new_races_are_not_compared_with_stored_ones(spark, monkeypatch)
     assert sorted((r.race_id, r.driver_id, r.lap) for r in stored.collect()) == [row[:3] for race in (100, 101) for row in laps[race]]
 
 
+def test_facts_are_built_only_if_a_delivery_holds_new_keys(spark, monkeypatch):
+    ten, eight = Decimal("10"), Decimal("8")
+    src = small_sources(spark).replace(
+        qualifying=frame(spark, "qualifying", [(1, 100, 2, 10, None, 1, "1:20.000", None, None), (2, None, 3, 11, None, 2, None, None, None)]),
+        driver_standings=frame(spark, "driver_standings", [(1, 100, 2, ten, 1, "1", 1)]),
+        constructor_standings=frame(spark, "constructor_standings", [(1, 100, 10, ten, 1, "1", 1)]))
+    sprint = frame(spark, "sprint_results", [(1, 100, 2, 10, None, 1, 1, "1", 1, eight, 20, None, None, None, None, 1)])
+    # One stop is stored already, but for blanks around its time; the other has no time.
+    stops = frame(spark, "pit_stops", [(100, 3, 22, 41, time, "x", 60001) for time in (" 14:00:00 ", None)])
+    root, built, batch = tempfile.mkdtemp(prefix="keys-"), [], loads.fact_batch
+    names = [name for name in loads.FACT_SOURCES if name != "fact_lap_time"]
+    monkeypatch.setattr(loads, "fact_batch", lambda name, *given: built.append(name) or batch(name, *given))
+
+    def load(day, sent):
+        """The facts that were built, and the rows stored after the load."""
+        built.clear()
+        loads.load_incremental(spark, sent, root, dt.datetime(2024, 1, day))
+        return [name for name in built if name in names], sum(loads.Warehouse(spark, root).table(name).count() for name in names)
+
+    assert load(1, src) == (names, 3 + 2 + 41 + 1 + 1)
+    assert load(2, src) == ([], 48)
+    assert load(3, src.replace(sprint_results=sprint)) == (["fact_race_result"], 49)
+    assert load(4, src.replace(pit_stops=stops)) == (["fact_pit_stop"], 50)
+
+
 def test_enriched_laps_are_stored_by_race_where_they_lie(spark):
     t0 = dt.datetime(2000, 3, 5, 14)
     laps = [(race, driver, lap, 1, "1:20.000", 80000, t0) for lap in (2, 1) for driver in (3, 2) for race in (101, 100, 999)]
